@@ -19,12 +19,12 @@ any size.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from odflow.session import cut_lineage
 
@@ -65,17 +65,6 @@ def standardize(points: DataFrame, cols: Sequence[str] = ("latitude", "longitude
 # k-means
 # ---------------------------------------------------------------------------
 
-_CENTRES_SCHEMA = T.StructType([
-    T.StructField(GROUP, T.StringType(), False),
-    T.StructField("__r", T.IntegerType(), False),
-    T.StructField("__cents", T.ArrayType(T.StructType([
-        T.StructField("l", T.IntegerType(), False),
-        T.StructField("cx", T.DoubleType(), False),
-        T.StructField("cy", T.DoubleType(), False),
-    ])), False),
-])
-
-
 def _uniform(seed: int, restart: F.Column, step: int, ident: F.Column) -> F.Column:
     """A deterministic uniform number in (0, 1) from a 64-bit hash."""
     h = F.xxhash64(F.lit(seed), restart, F.lit(step), ident)
@@ -83,32 +72,44 @@ def _uniform(seed: int, restart: F.Column, step: int, ident: F.Column) -> F.Colu
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
-def _centres_df(spark: SparkSession, centres: dict[tuple[str, int], list[tuple[float, float]]]) -> DataFrame:
-    rows = [(g, r, [(i, float(cx), float(cy)) for i, (cx, cy) in enumerate(cs)])
-            for (g, r), cs in centres.items()]
-    return F.broadcast(spark.createDataFrame(rows, _CENTRES_SCHEMA))
+Centres = dict[tuple[str, int], list[tuple[float, float]]]
+
+
+def _centres_col(centres: Centres) -> F.Column:
+    """The row's centres, array<array<double>> indexed by label, or null.
+
+    The centres travel inside the plan as one JSON literal that Catalyst folds
+    into a constant map keyed by group and restart, so a round needs no join
+    and no broadcast stage.
+    """
+    by_group: dict[str, dict[str, list[list[float]]]] = {}
+    for (g, r), cs in centres.items():
+        by_group.setdefault(g, {})[str(r)] = [[float(cx), float(cy)] for cx, cy in cs]
+    table = F.from_json(F.lit(json.dumps(by_group)),
+                        "map<string,map<string,array<array<double>>>>")
+    return F.element_at(F.element_at(table, F.col(GROUP)), F.col("__r").cast("string"))
 
 
-def _nearest(cents: str = "__cents") -> F.Column:
+def _nearest(cents: F.Column) -> F.Column:
     """struct(d, l) of the nearest centre; ties go to the lower label."""
-    return F.array_min(F.transform(F.col(cents), lambda c: F.struct(
-        ((F.col("x") - c["cx"]) * (F.col("x") - c["cx"])
-         + (F.col("y") - c["cy"]) * (F.col("y") - c["cy"])).alias("d"),
-        c["l"].alias("l"))))
+    return F.array_min(F.transform(cents, lambda c, i: F.struct(
+        ((F.col("x") - c[0]) * (F.col("x") - c[0])
+         + (F.col("y") - c[1]) * (F.col("y") - c[1])).alias("d"),
+        i.alias("l"))))
 
 
-def _kmeanspp(pts: DataFrame, restarts: DataFrame, seed: int,
-              max_k: int) -> dict[tuple[str, int], list[tuple[float, float]]]:
+def _with_nearest(pr: DataFrame, centres: Centres) -> DataFrame:
+    return (pr.withColumn("__c", _centres_col(centres)).where(F.col("__c").isNotNull())
+            .withColumn("__n", _nearest(F.col("__c"))))
+
+
+def _kmeanspp(pr: DataFrame, ks: dict[str, int], seed: int, max_k: int) -> Centres:
     """k-means++ seeding for every (group, restart), one job per centre.
 
     Each step samples a point with probability proportional to weight x D^2
     (weight alone for the first), using exponential keys ln(u) / p and a max.
     """
-    spark = pts.sparkSession
-    pr = pts.join(restarts, GROUP)
-    chosen: dict[tuple[str, int], list[tuple[float, float]]] = {}
-    ks: dict[str, int] = {r[GROUP]: int(r["__k"]) for r in
-                          pts.groupBy(GROUP).agg(F.max("__k").alias("__k")).collect()}
+    chosen: Centres = {}
     for step in range(max_k):
         active = {key: cs for key, cs in chosen.items() if len(cs) < ks[key[0]]}
         if step > 0 and not active:
@@ -118,9 +119,8 @@ def _kmeanspp(pts: DataFrame, restarts: DataFrame, seed: int,
             prob = F.col("__w")
             cand = pr
         else:
-            cdf = _centres_df(spark, active)
-            cand = pr.join(cdf, [GROUP, "__r"], "inner").withColumn("__d2", _nearest()["d"])
-            prob = F.col("__w") * F.col("__d2")
+            cand = _with_nearest(pr, active)
+            prob = F.col("__w") * F.col("__n.d")
         key = F.when(prob > 0, F.log(u) / prob).otherwise(F.lit(-math.inf))
         picks = (cand.withColumn("__key", key)
                  .groupBy(GROUP, "__r")
@@ -131,26 +131,32 @@ def _kmeanspp(pts: DataFrame, restarts: DataFrame, seed: int,
     return chosen
 
 
-def _lloyd(pts: DataFrame, restarts: DataFrame, centres, max_iter: int, tol: float):
-    """Weighted Lloyd rounds until no centre moves more than ``tol`` (squared)."""
-    spark = pts.sparkSession
-    pr = pts.join(restarts, GROUP)
+def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
+    """Weighted Lloyd rounds until no centre moves more than ``tol`` (squared).
+
+    ``pr`` holds every point once per restart; only the restarts named in
+    ``centres`` take part.  Returns the centres and, per (group, restart), the
+    weighted cost of the last assignment.
+    """
+    cost: dict[tuple[str, int], float] = {}
     for _ in range(max_iter):
-        cdf = _centres_df(spark, centres)
-        assigned = pr.join(cdf, [GROUP, "__r"], "inner").withColumn("__n", _nearest())
+        assigned = _with_nearest(pr, centres)
         sums = (assigned.groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
                 .agg(F.sum(F.col("__w") * F.col("x")).alias("sx"),
                      F.sum(F.col("__w") * F.col("y")).alias("sy"),
-                     F.sum("__w").alias("sw"))
+                     F.sum("__w").alias("sw"),
+                     F.sum(F.col("__w") * F.col("__n.d")).alias("cost"))
                 .collect())
         new = {key: list(cs) for key, cs in centres.items()}
+        seen: dict[tuple[str, int], set[int]] = {key: set() for key in centres}
+        cost = {key: 0.0 for key in centres}
         for row in sums:
             key = (row[GROUP], int(row["__r"]))
+            seen[key].add(int(row["l"]))
+            cost[key] += row["cost"]
             if row["sw"] and row["sw"] > 0:
                 new[key][int(row["l"])] = (row["sx"] / row["sw"], row["sy"] / row["sw"])
-        empties = {key: [i for i in range(len(cs))
-                         if not any(row[GROUP] == key[0] and int(row["__r"]) == key[1]
-                                    and int(row["l"]) == i for row in sums)]
+        empties = {key: [i for i in range(len(cs)) if i not in seen[key]]
                    for key, cs in new.items()}
         empties = {k: v for k, v in empties.items() if v}
         if empties:
@@ -160,10 +166,10 @@ def _lloyd(pts: DataFrame, restarts: DataFrame, centres, max_iter: int, tol: flo
         centres = new
         if shift <= tol and not empties:
             break
-    return centres
+    return centres, cost
 
 
-def _reseed_empty(assigned: DataFrame, centres, empties):
+def _reseed_empty(assigned: DataFrame, centres: Centres, empties) -> Centres:
     """Move each empty cluster to the point farthest from its own centre."""
     far = (assigned.groupBy(GROUP, "__r")
            .agg(F.max_by(F.struct("x", "y"), F.struct(F.col("__n.d") * F.col("__w"), "__id"))
@@ -188,50 +194,44 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     by centre (x, then y), and a final round of assignments runs under that
     numbering so ties go to the lower number.
     """
-    spark = points.sparkSession
     kcol = F.col(k) if isinstance(k, str) else F.lit(int(k))
     base = points.select("*", _group_col(by),
                          F.col(id_col).alias("__id"), F.col(x).alias("x"), F.col(y).alias("y"),
                          (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("__w"),
                          kcol.alias("__kreq"))
-    sizes = base.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__n_pts"))
-    base = base.join(sizes, GROUP)
-    base = base.withColumn("__k", F.greatest(F.lit(2), F.least(F.col("__kreq"), F.col("__n_pts"))))
+    sizes = base.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__n_pts"),
+                                    F.max("__kreq").alias("__kmax"))
+    # One row per group (bounded by the number of groups): the driver learns
+    # each group's k, and fails early on a group too small to split.
+    ks: dict[str, int] = {}
+    for row in sizes.collect():
+        if row["__n_pts"] < 2:
+            raise ValueError("k-means needs at least two points in every group")
+        ks[row[GROUP]] = max(2, min(int(row["__kmax"]), int(row["__n_pts"])))
+    if not ks:
+        return points.limit(0).withColumn("cluster", F.lit(None).cast("int")) \
+            .withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))
     pts = cut_lineage(base)
-    too_small = pts.where(F.col("__n_pts") < 2).limit(1).count()
-    if too_small:
-        raise ValueError("k-means needs at least two points in every group")
-    groups = pts.select(GROUP).distinct()
-    restarts = groups.select(GROUP, F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("__r"))
-    restarts = cut_lineage(restarts)
-    max_k = pts.agg(F.max("__k")).first()[0]
-    if max_k is None:
-        return points.limit(0).withColumn("cluster", F.lit(None).cast("int"))
-    core = pts.select(GROUP, "__id", "x", "y", "__w", "__k")
-    centres = _kmeanspp(core, restarts, seed, int(max_k))
-    centres = _lloyd(core, restarts, centres, max_iter, tol)
-    # Pick the best restart per group by weighted cost.
-    cdf = _centres_df(spark, centres)
-    cost = (core.join(restarts, GROUP).join(cdf, [GROUP, "__r"])
-            .groupBy(GROUP, "__r").agg(F.sum(F.col("__w") * _nearest()["d"]).alias("cost"))
-            .collect())
+    restarts = F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("__r")
+    # Every point once per restart, stored once, so each round is a single
+    # map-side aggregation over it.
+    pr = cut_lineage(pts.select(GROUP, "__id", "x", "y", "__w", restarts))
+    centres = _kmeanspp(pr, ks, seed, max(ks.values()))
+    centres, cost = _lloyd(pr, centres, max_iter, tol)
     best: dict[str, tuple[float, int]] = {}
-    for row in cost:
-        cand = (round(row["cost"], 9), int(row["__r"]))
-        if row[GROUP] not in best or cand < best[row[GROUP]]:
-            best[row[GROUP]] = cand
+    for (g, r), c in cost.items():
+        cand = (round(c, 9), r)
+        if g not in best or cand < best[g]:
+            best[g] = cand
     final = {(g, 0): sorted(centres[(g, r)]) for g, (_, r) in best.items()}
-    one = groups.withColumn("__r", F.lit(0))
-    final = _lloyd(core, one, final, max_iter, tol)
+    final, _ = _lloyd(pr, final, max_iter, tol)
     final = {key: sorted(cs) for key, cs in final.items()}
-    cdf = _centres_df(spark, final)
-    labelled = (pts.withColumn("__r", F.lit(0)).join(cdf, [GROUP, "__r"])
-                .withColumn("__nn", _nearest()))
-    lab = F.col("__nn.l")
+    labelled = _with_nearest(pts.withColumn("__r", F.lit(0)), final)
+    lab = F.col("__n.l")
     return (labelled.withColumn("cluster", lab.cast("int"))
-            .withColumn("cx", F.element_at("__cents", lab + 1)["cx"])
-            .withColumn("cy", F.element_at("__cents", lab + 1)["cy"])
-            .drop(GROUP, "__id", "x", "y", "__w", "__kreq", "__n_pts", "__k", "__r", "__cents", "__nn"))
+            .withColumn("cx", F.element_at("__c", lab + 1)[0])
+            .withColumn("cy", F.element_at("__c", lab + 1)[1])
+            .drop(GROUP, "__id", "x", "y", "__w", "__kreq", "__r", "__c", "__n"))
 
 
 def kmeans_counts(points: DataFrame, by: str = "time_period", k_max: int = 10,

@@ -153,13 +153,17 @@ def located_zone_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return volumes.located_zone_volumes(cube(spark, tables_dir), centroids(spark, tables_dir))
 
 
-def side_points(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
-    """Standardised located zones of one side (pickup or dropoff), stored once."""
+def zone_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located zones of both sides, standardised within each side, stored once."""
     def build():
-        pts = (volumes.located_zone_volumes(cube(spark, tables_dir), centroids(spark, tables_dir))
-               .where(F.col("side") == side))
-        return clustering.standardize(pts)
-    return stages.stored_stage(spark, tables_dir, f"points_{side}", build)
+        pts = volumes.located_zone_volumes(cube(spark, tables_dir), centroids(spark, tables_dir))
+        return clustering.standardize(pts, by=["side"])
+    return stages.stored_stage(spark, tables_dir, "zone_points", build)
+
+
+def side_points(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
+    """Standardised located zones of one side (pickup or dropoff)."""
+    return zone_points(spark, tables_dir).where(F.col("side") == side)
 
 
 def standardize_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,47 +180,63 @@ def _in_degrees(fit: DataFrame) -> DataFrame:
             .withColumn("center_lon", F.col("cy") * F.col("longitude_scale") + F.col("longitude_mean")))
 
 
-def side_kmeans(spark: SparkSession, tables_dir: str, side: str, k: int = 15,
-                n_init: int = 10) -> DataFrame:
-    """Volume-weighted k-means of one side's located zones (stored once)."""
+def zone_kmeans_fit(spark: SparkSession, tables_dir: str, k: int = 15,
+                    n_init: int = 10) -> DataFrame:
+    """Volume-weighted k-means of the located zones, each side its own fit (stored once).
+
+    Both sides run in the same jobs, keyed by side, so their label spaces stay
+    separate while the rounds are shared.
+    """
     def build():
-        fit = clustering.kmeans(side_points(spark, tables_dir, side), k=k, weight="volume",
-                                n_init=n_init)
-        return _in_degrees(fit).select("LocationID", "cluster", "center_lat", "center_lon")
-    return stages.stored_stage(spark, tables_dir, f"kmeans_{side}_{k}_{n_init}", build)
+        fit = clustering.kmeans(zone_points(spark, tables_dir), k=k, weight="volume",
+                                by=["side"], n_init=n_init)
+        return _in_degrees(fit).select("side", "LocationID", "cluster", "center_lat", "center_lon")
+    return stages.stored_stage(spark, tables_dir, f"kmeans_{k}_{n_init}", build)
+
+
+def side_kmeans(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
+    """One side's k-means clusters: LocationID, cluster, center_lat, center_lon."""
+    return (zone_kmeans_fit(spark, tables_dir).where(F.col("side") == side)
+            .select("LocationID", "cluster", "center_lat", "center_lon"))
 
 
-def side_dbscan(spark: SparkSession, tables_dir: str, side: str, eps: float = 0.08,
-                min_samples: int = 10) -> DataFrame:
-    """Density clusters of one side's located zones with volume-weighted centres."""
+def zone_dbscan_fit(spark: SparkSession, tables_dir: str, eps: float = 0.08,
+                    min_samples: int = 10) -> DataFrame:
+    """Density clusters of the located zones of both sides (stored once)."""
     def build():
-        pts = side_points(spark, tables_dir, side)
-        return zone_density_clusters(pts, eps, min_samples)
-    return stages.stored_stage(spark, tables_dir, f"dbscan_{side}_{eps}_{min_samples}", build)
+        return zone_density_clusters(zone_points(spark, tables_dir), eps, min_samples, by="side")
+    return stages.stored_stage(spark, tables_dir, f"dbscan_{eps}_{min_samples}", build)
+
+
+def side_dbscan(spark: SparkSession, tables_dir: str, side: str) -> DataFrame:
+    """One side's density clusters: LocationID, cluster, center_lat, center_lon."""
+    return (zone_dbscan_fit(spark, tables_dir).where(F.col("side") == side)
+            .select("LocationID", "cluster", "center_lat", "center_lon"))
 
 
-def zone_density_clusters(pts: DataFrame, eps: float = 0.08, min_samples: int = 10) -> DataFrame:
-    """DBSCAN labels with volume-weighted centres; all-noise falls back to one cluster.
+def zone_density_clusters(pts: DataFrame, eps: float = 0.08, min_samples: int = 10,
+                          by: str = "side") -> DataFrame:
+    """DBSCAN labels per group with volume-weighted centres.
 
-    In the fallback every point joins cluster 0, centred at the unweighted
-    mean position.
+    A group where every point is noise falls back to a single cluster 0 of
+    all its points, centred at their unweighted mean position.
     """
-    labelled = clustering.dbscan(pts, eps=eps, min_samples=min_samples)
-    weighted = (labelled.groupBy("cluster")
+    labelled = clustering.dbscan(pts, eps=eps, min_samples=min_samples, by=[by])
+    weighted = (labelled.groupBy(by, "cluster")
                 .agg(F.try_divide(F.sum(F.col("volume") * F.col("latitude")), F.sum("volume"))
                      .alias("center_lat"),
                      F.try_divide(F.sum(F.col("volume") * F.col("longitude")), F.sum("volume"))
                      .alias("center_lon")))
-    found = labelled.join(F.broadcast(weighted), "cluster").select(
-        "LocationID", "cluster", "center_lat", "center_lon")
-    # Fallback rows exist only when no point was clustered.
-    any_found = labelled.select(F.count(F.lit(1))).scalar()
-    mean_lat = pts.agg(F.avg("latitude")).scalar()
-    mean_lon = pts.agg(F.avg("longitude")).scalar()
-    fb = (pts.where(any_found == 0)
-          .select("LocationID", F.lit(0).alias("cluster"),
-                  mean_lat.alias("center_lat"), mean_lon.alias("center_lon")))
-    return found.unionByName(fb)
+    found = labelled.join(weighted, [by, "cluster"]).select(
+        by, "LocationID", "cluster", "center_lat", "center_lon")
+    # Groups without any clustered point: one row per group, bounded.
+    clustered = labelled.select(by).distinct()
+    empty = (pts.groupBy(by).agg(F.avg("latitude").alias("center_lat"),
+                                 F.avg("longitude").alias("center_lon"))
+             .join(clustered, by, "left_anti"))
+    fallback = pts.select(by, "LocationID").join(empty, by).select(
+        by, "LocationID", F.lit(0).alias("cluster"), "center_lat", "center_lon")
+    return found.unionByName(fallback)
 
 
 def zone_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:

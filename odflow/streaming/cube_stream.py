@@ -49,7 +49,14 @@ def trip_stream(spark: SparkSession, paths: Sequence[str], max_files_per_trigger
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        parts.append(reconcile_trips(reader.parquet(p), p))
+        folder, name = p.rstrip("/").rsplit("/", 1)
+        if name.lower().endswith(".parquet"):
+            # A single file: watch its folder for that name only.
+            reader = reader.option("pathGlobFilter", name)
+            source = folder
+        else:
+            source = p
+        parts.append(reconcile_trips(reader.parquet(source), p))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
