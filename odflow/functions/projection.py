@@ -3,8 +3,8 @@
 Zone boundaries arrive in NAD83 State Plane New York Long Island (a Lambert
 conformal conic with two standard parallels, in US survey feet).  The inverse
 conic and spherical Web Mercator follow Snyder, *Map Projections: A Working
-Manual* (USGS 1987), equations 15-1 to 15-11, 7-1 to 7-5 and the conformal
-latitude series 3-5.  NAD83 is taken as WGS84, an error of a metre or two.
+Manual* (USGS 1987), equations 15-1 to 15-11, 7-1 to 7-5 and the latitude
+iteration 7-9.  NAD83 is taken as WGS84, an error of a metre or two.
 
 Everything is arithmetic on columns, so a vertex table of any size projects
 inside whole-stage code generation with no Python per row.
@@ -25,6 +25,8 @@ GRS80_INV_F = 298.257222101
 MERCATOR_R = 6378137.0
 # US survey foot in metres.
 US_SURVEY_FOOT = 0.3048006096012192
+# Fixed-point steps for the inverse conic's latitude.
+LATITUDE_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -83,8 +85,6 @@ def lambert_to_geographic(x: Column | str, y: Column | str,
                           conic: LambertConic = NY_LONG_ISLAND_FTUS) -> tuple[Column, Column]:
     """Inverse conic: projected (x, y) in the conic's unit -> (longitude, latitude) degrees."""
     n, a_f, rho0 = conic.constants
-    e2 = conic.e ** 2
-    e4, e6, e8 = e2 * e2, e2 ** 3, e2 ** 4
     xm = _col(x) * conic.unit_m - conic.false_easting_m
     ym = rho0 - (_col(y) * conic.unit_m - conic.false_northing_m)
     sign = 1.0 if n > 0 else -1.0
@@ -92,13 +92,18 @@ def lambert_to_geographic(x: Column | str, y: Column | str,
     t = F.pow(rho / a_f, 1.0 / n)
     theta = F.atan2(xm * sign, ym * sign)
     lon = F.degrees(theta / n) + conic.lon0
+    e = conic.e
+    # Snyder 7-9: latitude by fixed-point iteration from the conformal
+    # latitude.  Each step shrinks the error by about e^2 (0.007), so eight
+    # steps reach double precision; ``aggregate`` runs them inside one
+    # expression without copying it per step.
     chi = F.lit(math.pi / 2) - F.atan(t) * 2
-    # Snyder 3-5: geodetic latitude from the conformal latitude.
-    phi = (chi
-           + (e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360) * F.sin(chi * 2)
-           + (7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520) * F.sin(chi * 4)
-           + (7 * e6 / 120 + 81 * e8 / 1120) * F.sin(chi * 6)
-           + (4279 * e8 / 161280) * F.sin(chi * 8))
+
+    def step(phi, _):
+        es = F.sin(phi) * e
+        return F.lit(math.pi / 2) - F.atan(t * F.pow((1 - es) / (1 + es), e / 2)) * 2
+
+    phi = F.aggregate(F.sequence(F.lit(1), F.lit(LATITUDE_STEPS)), chi, step)
     return lon, F.degrees(phi)
 
 

@@ -22,7 +22,7 @@ from odflow.session import scratch_path
 from odflow.sources.tables import read_table, write_table
 from odflow.sources.zones import scan_zone_shapes, zone_coordinates
 
-TRIP_CUBE_SQL = (Path(__file__).parent / "trip_cube.sql").read_text()
+TRIP_CUBE_SQL = (Path(__file__).parent / "sql" / "trip_cube.sql").read_text()
 
 
 # ---------------------------------------------------------------------------

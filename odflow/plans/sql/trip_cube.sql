@@ -1,5 +1,5 @@
 -- The trip cube: cleaned trips of both layouts counted per date, hour and zone pair,
--- with calendar columns.  NaN tests add 0.0 so DuckDB evaluates them after the scan.
+-- with calendar columns.  NaN is tested on the text form, which no scan filter rewrites.
 WITH t AS (
   SELECT tpep_pickup_datetime AS pu, tpep_dropoff_datetime AS dro,
          CAST(PULocationID AS INT) AS PULocationID, CAST(DOLocationID AS INT) AS DOLocationID,
@@ -12,9 +12,9 @@ WITH t AS (
 k AS (
   SELECT CAST(pu AS DATE) AS trip_date, CAST(hour(pu) AS INT) AS pickup_hour, PULocationID, DOLocationID
   FROM t
-  WHERE fare_amount > 0 AND NOT isnan(fare_amount + 0.0)
-    AND trip_distance > 0 AND NOT isnan(trip_distance + 0.0)
-    AND passenger_count > 0 AND NOT isnan(passenger_count + 0.0)
+  WHERE fare_amount > 0 AND NOT CAST(fare_amount AS VARCHAR) IN ('nan', '-nan')
+    AND trip_distance > 0 AND NOT CAST(trip_distance AS VARCHAR) IN ('nan', '-nan')
+    AND passenger_count > 0 AND NOT CAST(passenger_count AS VARCHAR) IN ('nan', '-nan')
     AND dro > pu AND year(pu) BETWEEN 2023 AND 2025
     AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
 c AS (SELECT trip_date, pickup_hour, PULocationID, DOLocationID, COUNT(*) AS count FROM k GROUP BY ALL)
