@@ -93,8 +93,8 @@ def _centres_col(centres: Centres) -> F.Column:
 def _nearest(cents: F.Column) -> F.Column:
     """struct(d, l) of the nearest centre; ties go to the lower label."""
     return F.array_min(F.transform(cents, lambda c, i: F.struct(
-        ((F.col("x") - c[0]) * (F.col("x") - c[0])
-         + (F.col("y") - c[1]) * (F.col("y") - c[1])).alias("d"),
+        ((F.col("__x") - c[0]) * (F.col("__x") - c[0])
+         + (F.col("__y") - c[1]) * (F.col("__y") - c[1])).alias("d"),
         i.alias("l"))))
 
 
@@ -124,7 +124,7 @@ def _kmeanspp(pr: DataFrame, ks: dict[str, int], seed: int, max_k: int) -> Centr
         key = F.when(prob > 0, F.log(u) / prob).otherwise(F.lit(-math.inf))
         picks = (cand.withColumn("__key", key)
                  .groupBy(GROUP, "__r")
-                 .agg(F.max_by(F.struct("x", "y"), F.struct("__key", "__id")).alias("p"))
+                 .agg(F.max_by(F.struct(F.col("__x").alias("x"), F.col("__y").alias("y")), F.struct("__key", "__id")).alias("p"))
                  .collect())
         for row in picks:
             chosen.setdefault((row[GROUP], int(row["__r"])), []).append((row["p"]["x"], row["p"]["y"]))
@@ -142,8 +142,8 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
     for _ in range(max_iter):
         assigned = _with_nearest(pr, centres)
         sums = (assigned.groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
-                .agg(F.sum(F.col("__w") * F.col("x")).alias("sx"),
-                     F.sum(F.col("__w") * F.col("y")).alias("sy"),
+                .agg(F.sum(F.col("__w") * F.col("__x")).alias("sx"),
+                     F.sum(F.col("__w") * F.col("__y")).alias("sy"),
                      F.sum("__w").alias("sw"),
                      F.sum(F.col("__w") * F.col("__n.d")).alias("cost"))
                 .collect())
@@ -172,7 +172,7 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
 def _reseed_empty(assigned: DataFrame, centres: Centres, empties) -> Centres:
     """Move each empty cluster to the point farthest from its own centre."""
     far = (assigned.groupBy(GROUP, "__r")
-           .agg(F.max_by(F.struct("x", "y"), F.struct(F.col("__n.d") * F.col("__w"), "__id"))
+           .agg(F.max_by(F.struct(F.col("__x").alias("x"), F.col("__y").alias("y")), F.struct(F.col("__n.d") * F.col("__w"), "__id"))
                 .alias("p"))
            .collect())
     for row in far:
@@ -196,7 +196,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     """
     kcol = F.col(k) if isinstance(k, str) else F.lit(int(k))
     base = points.select("*", _group_col(by),
-                         F.col(id_col).alias("__id"), F.col(x).alias("x"), F.col(y).alias("y"),
+                         F.col(id_col).alias("__id"), F.col(x).alias("__x"), F.col(y).alias("__y"),
                          (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("__w"),
                          kcol.alias("__kreq"))
     sizes = base.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__n_pts"),
@@ -215,7 +215,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     restarts = F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("__r")
     # Every point once per restart, stored once, so each round is a single
     # map-side aggregation over it.
-    pr = cut_lineage(pts.select(GROUP, "__id", "x", "y", "__w", restarts))
+    pr = cut_lineage(pts.select(GROUP, "__id", "__x", "__y", "__w", restarts))
     centres = _kmeanspp(pr, ks, seed, max(ks.values()))
     centres, cost = _lloyd(pr, centres, max_iter, tol)
     best: dict[str, tuple[float, int]] = {}
@@ -231,7 +231,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     return (labelled.withColumn("cluster", lab.cast("int"))
             .withColumn("cx", F.element_at("__c", lab + 1)[0])
             .withColumn("cy", F.element_at("__c", lab + 1)[1])
-            .drop(GROUP, "__id", "x", "y", "__w", "__kreq", "__r", "__c", "__n"))
+            .drop(GROUP, "__id", "__x", "__y", "__w", "__kreq", "__r", "__c", "__n"))
 
 
 def kmeans_counts(points: DataFrame, by: str = "time_period", k_max: int = 10,
