@@ -37,13 +37,10 @@ def hub_members(assignments: DataFrame) -> DataFrame:
     )
 
 
-HUB_MEMBERS_ORDER = (F.col("time_period").asc(), F.col("cluster_id").asc(),
-                     F.col("total_pickups").desc(), F.col("PULocationID").asc())
-
-
 def sorted_hub_members(members: DataFrame) -> DataFrame:
     """Members in stored order: period, hub, pickups descending, zone."""
-    return members.orderBy(*HUB_MEMBERS_ORDER)
+    return members.orderBy(F.col("time_period").asc(), F.col("cluster_id").asc(),
+                           F.col("total_pickups").desc(), F.col("PULocationID").asc())
 
 
 def hub_strength(members: DataFrame) -> DataFrame:

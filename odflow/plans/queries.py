@@ -107,7 +107,7 @@ def pickup_zone_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date: estimated distinct zone pairs (HyperLogLog++) and exact trips."""
+    """Per date: distinct zone pairs with trips (counted exactly) and trips."""
     return reports.approx_daily_zone_pairs(cube(spark, tables_dir))
 
 
