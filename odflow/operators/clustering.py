@@ -26,7 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.session import cut_lineage
+from odflow.session import cut_lineage, sized_partitions
 
 GROUP = "__g"
 
@@ -98,6 +98,10 @@ def _nearest(cents: F.Column) -> F.Column:
         i.alias("l"))))
 
 
+def _position() -> F.Column:
+    return F.struct(F.col("__x").alias("x"), F.col("__y").alias("y"))
+
+
 def _with_nearest(pr: DataFrame, centres: Centres) -> DataFrame:
     return (pr.withColumn("__c", _centres_col(centres)).where(F.col("__c").isNotNull())
             .withColumn("__n", _nearest(F.col("__c"))))
@@ -124,7 +128,7 @@ def _kmeanspp(pr: DataFrame, ks: dict[str, int], seed: int, max_k: int) -> Centr
         key = F.when(prob > 0, F.log(u) / prob).otherwise(F.lit(-math.inf))
         picks = (cand.withColumn("__key", key)
                  .groupBy(GROUP, "__r")
-                 .agg(F.max_by(F.struct(F.col("__x").alias("x"), F.col("__y").alias("y")), F.struct("__key", "__id")).alias("p"))
+                 .agg(F.max_by(_position(), F.struct("__key", "__id")).alias("p"))
                  .collect())
         for row in picks:
             chosen.setdefault((row[GROUP], int(row["__r"])), []).append((row["p"]["x"], row["p"]["y"]))
@@ -172,8 +176,7 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
 def _reseed_empty(assigned: DataFrame, centres: Centres, empties) -> Centres:
     """Move each empty cluster to the point farthest from its own centre."""
     far = (assigned.groupBy(GROUP, "__r")
-           .agg(F.max_by(F.struct(F.col("__x").alias("x"), F.col("__y").alias("y")), F.struct(F.col("__n.d") * F.col("__w"), "__id"))
-                .alias("p"))
+           .agg(F.max_by(_position(), F.struct(F.col("__n.d") * F.col("__w"), "__id")).alias("p"))
            .collect())
     for row in far:
         key = (row[GROUP], int(row["__r"]))
@@ -211,11 +214,13 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     if not ks:
         return points.limit(0).withColumn("cluster", F.lit(None).cast("int")) \
             .withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))
-    pts = cut_lineage(base)
+    n_points = sum(int(r["__n_pts"]) for r in sizes.collect())
+    pts = cut_lineage(sized_partitions(base, n_points))
     restarts = F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("__r")
     # Every point once per restart, stored once, so each round is a single
     # map-side aggregation over it.
-    pr = cut_lineage(pts.select(GROUP, "__id", "__x", "__y", "__w", restarts))
+    pr = cut_lineage(sized_partitions(pts.select(GROUP, "__id", "__x", "__y", "__w", restarts),
+                                      n_points * n_init))
     centres = _kmeanspp(pr, ks, seed, max(ks.values()))
     centres, cost = _lloyd(pr, centres, max_iter, tol)
     best: dict[str, tuple[float, int]] = {}
@@ -290,14 +295,14 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
     """
     base = points.select("*", _group_col(by), F.col(id_col).cast("long").alias("__id"),
                          F.col(x).alias("__x"), F.col(y).alias("__y"))
-    base = cut_lineage(base)
+    base = cut_lineage(sized_partitions(base, points.count()))
     # Identical positions share every neighbour: keep one representative each.
     reps = (base.groupBy(GROUP, "__x", "__y")
             .agg(F.min("__id").alias("rep"), F.count(F.lit(1)).alias("mult")))
     side = eps / math.sqrt(2.0)
     reps = (reps.withColumn("cx", F.floor(F.col("__x") / side))
             .withColumn("cy", F.floor(F.col("__y") / side)))
-    reps = cut_lineage(reps)
+    reps = cut_lineage(sized_partitions(reps, reps.count()))
     # Each point probes the 5 x 5 block of cells around its own.
     offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
                      for i in range(-2, 3) for j in range(-2, 3)])
@@ -314,6 +319,7 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
              .where(d2 <= eps * eps)
              .select(GROUP, "a", "b", "bm"))
     pairs = cut_lineage(pairs)
+    pairs = cut_lineage(sized_partitions(pairs, pairs.count()))
     counts = pairs.groupBy(GROUP, "a").agg(F.sum("bm").alias("nbrs"))
     core = cut_lineage(counts.where(F.col("nbrs") >= min_samples)
                        .select(GROUP, F.col("a").alias("rep"))

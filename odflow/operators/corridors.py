@@ -98,16 +98,28 @@ def top_corridors(corridors: DataFrame, n: int = 20) -> DataFrame:
             .select("rank", *CORRIDOR_KEY, *STAT_COLUMNS))
 
 
-def corridor_detail(corridors: DataFrame, hub: int, dest: int) -> DataFrame:
+def _one_corridor(corridors: DataFrame, hub, dest) -> DataFrame:
+    """The rows of one corridor: ``hub``/``dest`` as numbers, or ``hub`` as a
+    one-row key table (cluster_id, DOLocationID) and ``dest`` None."""
+    if isinstance(hub, DataFrame):
+        return corridors.join(hub.select(*CORRIDOR_KEY), list(CORRIDOR_KEY))
+    return corridors.where((F.col("cluster_id") == hub) & (F.col("DOLocationID") == dest))
+
+
+def top_corridor_key(corridors: DataFrame) -> DataFrame:
+    """The key of the corridor with the highest ratio (ties by hub, destination)."""
+    return top_corridors(corridors, n=1).select(*CORRIDOR_KEY)
+
+
+def corridor_detail(corridors: DataFrame, hub, dest=None) -> DataFrame:
     """One corridor's keys and four statistics (no row if absent)."""
-    return (corridors.where((F.col("cluster_id") == hub) & (F.col("DOLocationID") == dest))
-            .select(*CORRIDOR_KEY, *STAT_COLUMNS))
+    return _one_corridor(corridors, hub, dest).select(*CORRIDOR_KEY, *STAT_COLUMNS)
 
 
-def corridor_profile(corridors: DataFrame, hub: int, dest: int,
+def corridor_profile(corridors: DataFrame, hub, dest=None,
                      periods: Sequence[str] = TIME_PERIOD_NAMES) -> DataFrame:
     """One corridor's volume per period, largest first (ties by period name)."""
-    one = corridors.where((F.col("cluster_id") == hub) & (F.col("DOLocationID") == dest))
+    one = _one_corridor(corridors, hub, dest)
     long = one.unpivot(list(CORRIDOR_KEY), list(periods), "time_period", "volume")
     w = Window.partitionBy(*CORRIDOR_KEY).orderBy(F.col("volume").desc(), F.col("time_period").asc())
     return long.select(F.row_number().over(w).cast("int").alias("position"),

@@ -58,12 +58,11 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read both trip layouts, clean, count per date/hour/zone pair and store the cube.
 
-    The cube is written as Parquet to a fresh folder (an overwrite, so a rerun
-    after a stop replaces a partial result) and returned as read back.
+    The cube is written as Parquet (an overwrite into a fresh folder, so a
+    rerun after a stop replaces a partial result) and returned as read back;
+    later queries of the same application reuse the stored table.
     """
-    out = scratch_path(spark, "trip-cube")
-    write_table(trip_cube(stages.trips(spark, tables_dir)), out)
-    return read_table(spark, out, "trip_cube")
+    return cube(spark, tables_dir)
 
 
 def trip_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,10 +127,8 @@ def reproject_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_centroids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One area centroid per zone in degrees, written as Parquet."""
-    out = scratch_path(spark, "zone-centroids")
-    write_table(geometry.zone_centroids(shapes(spark, tables_dir)), out)
-    return read_table(spark, out, "zone_centroids")
+    """One area centroid per zone in degrees, written as Parquet and read back."""
+    return centroids(spark, tables_dir)
 
 
 # ---------------------------------------------------------------------------

@@ -57,3 +57,23 @@ def broadcast_checked(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Rows per partition for the small tables that iterative jobs scan each round.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def sized_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Give ``df`` about one partition per ``rows_per_partition`` rows.
+
+    Iterative jobs rescan the same table every round; a few hundred rows in
+    many partitions cost more in task start-up than in work, while a large
+    table keeps enough partitions to spread over the cluster.
+    """
+    target = max(1, -(-int(rows) // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if target < current:
+        return df.coalesce(target)
+    if target > current:
+        return df.repartition(target)
+    return df
