@@ -2,19 +2,24 @@
 
 A ``CubeStore`` is a folder with two Parquet tables:
 
-* ``cube/version=N`` -- the whole cube after the N-th merge
-* ``files``          -- the source files merged, partitioned by ``version``
+* ``cube/version=N/trip_month=M`` -- the cube cells of month M as rewritten
+  by the N-th merge
+* ``manifest``                   -- what each committed merge did, partitioned
+  by ``version``: one row per source file merged (``kind = 'file'``) and one
+  per month rewritten (``kind = 'month'``)
 
-A merge reads the latest committed version, drops incoming rows of files
+A merge reads the latest committed state, drops incoming rows of files
 already merged (so a file delivered or replayed twice counts once), counts the
-new rows into a partial cube, sums it into the stored cells and writes the
-result as the next version.  Only then are the new file names appended to
-``files`` under that version: that append is the commit.  A stop before it
-leaves an uncommitted cube folder that the next merge simply overwrites, so a
-restart never double counts.  Readers always see a complete version.
-
-Older versions are kept for audit and rollback; retention is left to the
-operator of the store.
+new rows into a partial cube and adds it to the stored cells of the months it
+touches -- a delivery touches its own month and the one or two before it
+(late filings), so only those months are rewritten, whatever the length of the
+history.  The new version's months are written first; appending the version's
+manifest rows is the commit.  A stop before that append leaves an uncommitted
+folder that readers never list and the next merge overwrites, so a restart
+never double counts and readers always see a complete version.
+
+Older month versions are kept for audit and rollback; retention is left to
+the operator of the store.
 """
 
 from __future__ import annotations
@@ -27,17 +32,18 @@ from pyspark.sql.utils import AnalysisException
 
 from odflow.functions.calendar import DEFAULT_YEARS
 from odflow.operators.cleaning import clean_trips
-from odflow.operators.cube import CUBE_KEYS, count_cells, merge_cubes
-from odflow.session import broadcast_checked
-from odflow.sources.tables import SCHEMAS, write_table
+from odflow.operators.cube import CUBE_COLUMNS, CUBE_KEYS, count_cells, merge_cubes
+from odflow.session import broadcast_checked, cut_lineage
+from odflow.sources.tables import SCHEMAS
 
 # The number of delivered files stays in the thousands; beyond this the
 # manifest is joined with a shuffle instead of a broadcast.
 MANIFEST_BROADCAST_ROWS = 1_000_000
+MANIFEST_SCHEMA = "kind string, name string"
 
 
 class CubeStore:
-    """A versioned trip cube with a manifest of merged source files."""
+    """A versioned, month-partitioned trip cube with a manifest of merges."""
 
     def __init__(self, spark: SparkSession, root: str, years: Iterable[int] = DEFAULT_YEARS):
         self.spark = spark
@@ -45,15 +51,19 @@ class CubeStore:
         self.years = tuple(years)
 
     @property
-    def files_path(self) -> str:
-        return f"{self.root}/files"
+    def manifest_path(self) -> str:
+        return f"{self.root}/manifest"
+
+    @property
+    def cube_root(self) -> str:
+        return f"{self.root}/cube"
 
     def cube_path(self, version: int) -> str:
-        return f"{self.root}/cube/version={version}"
+        return f"{self.cube_root}/version={version}"
 
     def manifest(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.files_path)
+            return self.spark.read.parquet(self.manifest_path)
         except AnalysisException:
             return None
 
@@ -65,18 +75,34 @@ class CubeStore:
         v = m.agg(F.max("version")).first()[0]
         return int(v or 0)
 
-    def current(self) -> DataFrame:
-        """The cube of the latest committed version (empty before any merge)."""
-        v = self.version()
-        if v == 0:
+    def month_versions(self) -> dict[str, int]:
+        """Each stored month (first day, ISO text) with the version holding it.
+
+        One row per month of history, so the map stays small.
+        """
+        m = self.manifest()
+        if m is None:
+            return {}
+        rows = (m.where(F.col("kind") == "month").groupBy("name")
+                .agg(F.max("version").alias("version")).collect())
+        return {r["name"]: int(r["version"]) for r in rows}
+
+    def _read_months(self, months: dict[str, int]) -> DataFrame:
+        if not months:
             return self.spark.createDataFrame([], SCHEMAS["trip_cube"])
-        return self.spark.read.schema(SCHEMAS["trip_cube"]).parquet(self.cube_path(v))
+        paths = [f"{self.cube_path(v)}/trip_month={m}" for m, v in sorted(months.items())]
+        return (self.spark.read.option("basePath", self.cube_root).schema(SCHEMAS["trip_cube"])
+                .parquet(*paths).select(*CUBE_COLUMNS))
+
+    def current(self) -> DataFrame:
+        """The whole cube as of the latest committed version."""
+        return self._read_months(self.month_versions())
 
     def merged_files(self) -> DataFrame:
         m = self.manifest()
         if m is None:
             return self.spark.createDataFrame([], "source_file string")
-        return m.select("source_file").distinct()
+        return m.where(F.col("kind") == "file").select(F.col("name").alias("source_file")).distinct()
 
     def merge(self, trips: DataFrame) -> int:
         """Merge reconciled trip rows of files not merged yet; returns the new version.
@@ -87,18 +113,22 @@ class CubeStore:
         version = self.version()
         done = broadcast_checked(self.merged_files(), MANIFEST_BROADCAST_ROWS)
         fresh = trips.join(done, "source_file", "left_anti")
-        # File names of one delivery are few; they become the manifest rows.
+        # File names of one delivery are few; they become manifest rows.
         names = [r[0] for r in fresh.select("source_file").distinct().collect()]
         if not names:
             return version
-        new_files = self.spark.createDataFrame([(n,) for n in names], "source_file string")
-        partial = count_cells(clean_trips(fresh, self.years))
-        merged = merge_cubes(self.current(), partial, years=self.years) if version else \
-            merge_cubes(partial, years=self.years)
+        month = F.trunc("trip_date", "month")
+        partial = cut_lineage(count_cells(clean_trips(fresh, self.years)).withColumn("__m", month))
+        touched = sorted(r[0].isoformat() for r in partial.select("__m").distinct().collect())
+        stored = self.month_versions()
+        old = self._read_months({m: stored[m] for m in touched if m in stored})
+        merged = merge_cubes(old, partial.drop("__m"), years=self.years)
         nxt = version + 1
-        write_table(merged, self.cube_path(nxt))
-        (new_files.withColumn("version", F.lit(nxt))
-         .write.mode("append").partitionBy("version").parquet(self.files_path))
+        (merged.withColumn("trip_month", month.cast("string"))
+         .write.mode("overwrite").partitionBy("trip_month").parquet(self.cube_path(nxt)))
+        commit = [("file", n) for n in names] + [("month", m) for m in touched]
+        (self.spark.createDataFrame(commit, MANIFEST_SCHEMA).withColumn("version", F.lit(nxt))
+         .write.mode("append").partitionBy("version").parquet(self.manifest_path))
         return nxt
 
 
