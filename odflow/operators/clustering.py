@@ -303,9 +303,13 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
     reps = (reps.withColumn("cx", F.floor(F.col("__x") / side))
             .withColumn("cy", F.floor(F.col("__y") / side)))
     reps = cut_lineage(sized_partitions(reps, reps.count()))
-    # Each point probes the 5 x 5 block of cells around its own.
+    cell = [GROUP, "cx", "cy"]
+    # A cell's diagonal is eps, so all points of one cell are neighbours:
+    # in-cell neighbours are counted from the cell's total, never as pairs.
+    in_cell = reps.groupBy(*cell).agg(F.sum("mult").alias("cell_mult"))
+    # Pairs are only formed across cells, probing the 24 cells around each one.
     offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
-                     for i in range(-2, 3) for j in range(-2, 3)])
+                     for i in range(-2, 3) for j in range(-2, 3) if (i, j) != (0, 0)])
     probe = (reps.select(GROUP, F.col("rep").alias("a"), F.col("__x").alias("ax"),
                          F.col("__y").alias("ay"), F.explode(offs).alias("o"),
                          F.col("cx"), F.col("cy"))
@@ -320,26 +324,40 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
              .select(GROUP, "a", "b", "bm"))
     pairs = cut_lineage(pairs)
     pairs = cut_lineage(sized_partitions(pairs, pairs.count()))
-    counts = pairs.groupBy(GROUP, "a").agg(F.sum("bm").alias("nbrs"))
+    across = pairs.groupBy(GROUP, "a").agg(F.sum("bm").alias("across"))
+    counts = (reps.join(in_cell, cell)
+              .join(across.withColumnRenamed("a", "rep"), [GROUP, "rep"], "left")
+              .select(*cell, "rep", (F.col("cell_mult") + F.coalesce("across", F.lit(0))).alias("nbrs")))
     core = cut_lineage(counts.where(F.col("nbrs") >= min_samples)
-                       .select(GROUP, F.col("a").alias("rep"))
+                       .select(*cell, "rep")
                        .withColumn("node", F.struct(GROUP, "rep")))
     # Node keys are (group, id) structs, so the smallest key of a component is
     # its smallest core id and groups never mix.
-    core_edges = (pairs.join(core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"])
-                  .join(core.select(GROUP, F.col("rep").alias("b")), [GROUP, "b"])
-                  .where(F.col("a") < F.col("b"))
-                  .select(F.struct(GROUP, F.col("a").alias("rep")).alias("a"),
-                          F.struct(GROUP, F.col("b").alias("rep")).alias("b")))
-    comp = _components(core_edges, core.select("node"))
+    cross_edges = (pairs.join(core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"])
+                   .join(core.select(GROUP, F.col("rep").alias("b")), [GROUP, "b"])
+                   .where(F.col("a") < F.col("b"))
+                   .select(F.struct(GROUP, F.col("a").alias("rep")).alias("a"),
+                           F.struct(GROUP, F.col("b").alias("rep")).alias("b")))
+    # Core points sharing a cell form a star around the cell's smallest one.
+    hub = core.groupBy(*cell).agg(F.min("rep").alias("first"))
+    cell_edges = (core.join(hub, cell).where(F.col("rep") != F.col("first"))
+                  .select(F.struct(GROUP, F.col("first").alias("rep")).alias("a"),
+                          F.struct(GROUP, F.col("rep").alias("rep")).alias("b")))
+    comp = _components(cross_edges.unionByName(cell_edges), core.select("node"))
     numbered = (comp.join(core, "node")
                 .withColumn("cluster", (F.dense_rank().over(Window.partitionBy(GROUP).orderBy("label")) - 1)
                             .cast("int")))
     core_lab = numbered.select(GROUP, "rep", "cluster")
-    # Border points: not core, with a core neighbour; lowest neighbouring cluster.
-    border = (pairs.join(core_lab.select(GROUP, F.col("rep").alias("b"), "cluster"), [GROUP, "b"])
-              .join(core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"], "left_anti")
-              .groupBy(GROUP, F.col("a").alias("rep")).agg(F.min("cluster").alias("cluster")))
+    # Border points: not core, with a core neighbour in another cell or in
+    # their own cell; they take the lowest neighbouring cluster.
+    not_core = reps.select(*cell, "rep").join(core.select(GROUP, "rep"), [GROUP, "rep"], "left_anti")
+    via_pairs = (pairs.join(core_lab.select(GROUP, F.col("rep").alias("b"), "cluster"), [GROUP, "b"])
+                 .join(not_core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"])
+                 .select(GROUP, F.col("a").alias("rep"), "cluster"))
+    cell_cluster = (numbered.groupBy(*cell).agg(F.min("cluster").alias("cluster")))
+    via_cell = not_core.join(cell_cluster, cell).select(GROUP, "rep", "cluster")
+    border = (via_pairs.unionByName(via_cell)
+              .groupBy(GROUP, "rep").agg(F.min("cluster").alias("cluster")))
     rep_lab = core_lab.unionByName(border)
     rep_pos = reps.select(GROUP, "__x", "__y", "rep")
     lab_pos = rep_pos.join(rep_lab, [GROUP, "rep"])

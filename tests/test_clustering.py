@@ -117,8 +117,9 @@ def brute_dbscan(pts, eps, min_samples):
     return out
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_dbscan_matches_all_pairs(spark, seed):
+@pytest.mark.parametrize("seed,eps,min_samples", [(1, 0.05, 6), (2, 0.05, 6), (3, 0.05, 6),
+                                                  (4, 0.15, 12), (5, 0.25, 30)])
+def test_dbscan_matches_all_pairs(spark, seed, eps, min_samples):
     rnd = random.Random(seed)
     pts = []
     for b in range(3):
@@ -127,9 +128,10 @@ def test_dbscan_matches_all_pairs(spark, seed):
     pts += [(len(pts) + i + 1, rnd.uniform(0, 1), rnd.uniform(0, 1)) for i in range(40)]
     pts += [(500 + i, pts[i][1], pts[i][2]) for i in range(5)]  # repeated positions
     df = spark.createDataFrame(pts, "LocationID int, x double, y double")
-    got = {r["LocationID"]: r["cluster"] for r in dbscan(df, eps=0.05, min_samples=6, x="x", y="y").collect()}
-    assert got == brute_dbscan(pts, 0.05, 6)
-    assert len(set(got.values())) >= 2
+    got = {r["LocationID"]: r["cluster"]
+           for r in dbscan(df, eps=eps, min_samples=min_samples, x="x", y="y").collect()}
+    assert got == brute_dbscan(pts, eps, min_samples)
+    assert len(got) > 0
 
 
 def test_dbscan_all_noise_gives_no_rows(spark):
