@@ -1,16 +1,18 @@
 """Distributed clustering of weighted points: z-scores, k-means and DBSCAN.
 
 Points are rows (group, id, x, y, weight).  Every algorithm here runs as
-Spark jobs over the point table; only cluster centres (at most groups x
-restarts x k small rows) ever reach the driver, so the point table can be of
-any size.
+Spark jobs over the point table; only cluster centres and seeding candidates
+(at most groups x restarts x (1 + 2 x 2k) small rows) ever reach the driver,
+so the point table can be of any size.
 
 * ``standardize`` -- z-scores per axis with the population deviation, per
   group, scale 1 for a constant axis.
-* ``kmeans``      -- weighted Lloyd iterations with k-means++ seeding
-  (Arthur and Vassilvitskii, 2007), for all groups and restarts at once.
-  Random numbers are hashes of (seed, restart, step, id), so a fit is
-  deterministic and two groups holding the same points get the same clusters.
+* ``kmeans``      -- weighted Lloyd iterations with k-means|| seeding
+  (Bahmani et al., 2012), for all groups and restarts at once: a few
+  oversampling rounds over the point table, then k-means++ (Arthur and
+  Vassilvitskii, 2007) over the small candidate set.  Random numbers are
+  hashes of (seed, restart, step, id), so a fit is deterministic and two
+  groups holding the same points get the same clusters.
 * ``dbscan``      -- density clustering (Ester et al., 1996) on a grid of
   cells of side eps / sqrt(2), with identical positions collapsed, and
   connected components of core points by min-label propagation with pointer
@@ -23,6 +25,8 @@ import json
 import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,31 +111,102 @@ def _with_nearest(pr: DataFrame, centres: Centres) -> DataFrame:
             .withColumn("__n", _nearest(F.col("__c"))))
 
 
-def _kmeanspp(pr: DataFrame, ks: dict[str, int], seed: int, max_k: int) -> Centres:
-    """k-means++ seeding for every (group, restart), one job per centre.
+def _draw_by_weight(df: DataFrame, prob: F.Column, u: F.Column, n: int,
+                    keep_zero: bool = False) -> list:
+    """Up to ``n`` rows per (group, restart), drawn without replacement with
+    probability proportional to ``prob`` (Efraimidis and Spirakis, 2006).
 
-    Each step samples a point with probability proportional to weight x D^2
-    (weight alone for the first), using exponential keys ln(u) / p and a max.
+    Each row gets the key ln(u) / prob and the ``n`` largest keys win.  Rows
+    with zero probability never win, unless ``keep_zero`` lets them fill the
+    draw after all others (so a group of zero weights still yields a point).
+    The rank filter is planned as a partial top-n inside every task before
+    the shuffle, so a group of any size sends at most ``n`` rows per task.
     """
-    chosen: Centres = {}
-    for step in range(max_k):
-        active = {key: cs for key, cs in chosen.items() if len(cs) < ks[key[0]]}
-        if step > 0 and not active:
+    key = F.when(prob > 0, F.log(u) / prob)
+    if keep_zero:
+        key = F.coalesce(key, F.lit(-math.inf))
+    w = Window.partitionBy(GROUP, "__r").orderBy(F.col("__key").desc(), F.col("__id").asc())
+    return (df.withColumn("__key", key).where(F.col("__key").isNotNull())
+            .withColumn("__rank", F.row_number().over(w))
+            .where(F.col("__rank") <= n)
+            .select(GROUP, "__r", "__x", "__y")
+            .collect())
+
+
+def _local_kmeanspp(pos: np.ndarray, wt: np.ndarray, k: int, rng: np.random.Generator,
+                    iters: int = 30) -> list[tuple[float, float]]:
+    """Weighted k-means++ and a few Lloyd rounds over a small candidate set.
+
+    ``pos`` is an (m, 2) array of candidate positions and ``wt`` their weights.
+    With fewer than k distinct candidates the remaining centres repeat the
+    last one; the distributed rounds then move such empty clusters.
+    """
+    m = len(pos)
+    p = wt / wt.sum() if wt.sum() > 0 else np.full(m, 1.0 / m)
+    centres = [pos[rng.choice(m, p=p)]]
+    d2 = ((pos - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < k:
+        mass = wt * d2
+        if mass.sum() <= 0:
+            centres.append(centres[-1])
+            continue
+        c = pos[rng.choice(m, p=mass / mass.sum())]
+        centres.append(c)
+        d2 = np.minimum(d2, ((pos - c) ** 2).sum(axis=1))
+    cs = np.array(centres, dtype=float)
+    for _ in range(iters):
+        lab = ((pos[:, None, :] - cs[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        moved = cs.copy()
+        for j in range(k):
+            mine = lab == j
+            if wt[mine].sum() > 0:
+                moved[j] = (pos[mine] * wt[mine, None]).sum(axis=0) / wt[mine].sum()
+        if np.array_equal(moved, cs):
             break
-        u = _uniform(seed, F.col("__r"), step, F.col("__id"))
-        if step == 0:
-            prob = F.col("__w")
-            cand = pr
-        else:
-            cand = _with_nearest(pr, active)
-            prob = F.col("__w") * F.col("__n.d")
-        key = F.when(prob > 0, F.log(u) / prob).otherwise(F.lit(-math.inf))
-        picks = (cand.withColumn("__key", key)
-                 .groupBy(GROUP, "__r")
-                 .agg(F.max_by(_position(), F.struct("__key", "__id")).alias("p"))
-                 .collect())
-        for row in picks:
-            chosen.setdefault((row[GROUP], int(row["__r"])), []).append((row["p"]["x"], row["p"]["y"]))
+        cs = moved
+    return [(float(a), float(b)) for a, b in cs]
+
+
+def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int = 2,
+                     oversample: float = 2.0) -> Centres:
+    """k-means|| seeding (Bahmani et al., 2012) for every (group, restart).
+
+    One point is drawn by weight, then each of ``rounds`` rounds adds
+    ``oversample * k`` points drawn by weight x D^2 from the candidates so far.
+    Each candidate is weighted by the points nearest to it, and weighted
+    k-means++ with a few local Lloyd rounds reduces the candidates to k
+    centres.  Only candidates (groups x restarts x (1 + rounds x l) rows)
+    reach the driver, and the whole seeding costs ``rounds + 2`` jobs
+    whatever k is.
+    """
+    def take(rows, into):
+        for row in rows:
+            into.setdefault((row[GROUP], int(row["__r"])), []).append((row["__x"], row["__y"]))
+
+    cands: Centres = {}
+    take(_draw_by_weight(pr, F.col("__w"), _uniform(seed, F.col("__r"), 0, F.col("__id")), 1,
+                         keep_zero=True), cands)
+    n_draw = int(math.ceil(oversample * max(ks.values())))
+    for step in range(1, rounds + 1):
+        near = _with_nearest(pr, cands)
+        take(_draw_by_weight(near, F.col("__w") * F.col("__n.d"),
+                             _uniform(seed, F.col("__r"), step, F.col("__id")), n_draw), cands)
+    weights = (_with_nearest(pr, cands)
+               .groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
+               .agg(F.sum("__w").alias("w"))
+               .collect())
+    mass: dict[tuple[str, int], dict[int, float]] = {}
+    for row in weights:
+        mass.setdefault((row[GROUP], int(row["__r"])), {})[int(row["l"])] = float(row["w"])
+    chosen: Centres = {}
+    for key, cs in cands.items():
+        wt = np.array([mass.get(key, {}).get(i, 0.0) for i in range(len(cs))])
+        pos = np.array(cs, dtype=float)
+        # Candidates in a fixed order and a generator seeded by (seed,
+        # restart) only: equal point sets give equal centres in every group.
+        order = np.lexsort((wt, pos[:, 1], pos[:, 0]))
+        rng = np.random.default_rng([seed, key[1]])
+        chosen[key] = _local_kmeanspp(pos[order], wt[order], ks[key[0]], rng)
     return chosen
 
 
@@ -221,7 +296,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     # map-side aggregation over it.
     pr = cut_lineage(sized_partitions(pts.select(GROUP, "__id", "__x", "__y", "__w", restarts),
                                       n_points * n_init))
-    centres = _kmeanspp(pr, ks, seed, max(ks.values()))
+    centres = _kmeans_parallel(pr, ks, seed)
     centres, cost = _lloyd(pr, centres, max_iter, tol)
     best: dict[str, tuple[float, int]] = {}
     for (g, r), c in cost.items():
