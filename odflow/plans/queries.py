@@ -275,14 +275,18 @@ def cluster_flows_both(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zone_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit both clusterings on both sides and write the stacked cluster flows."""
-    out = scratch_path(spark, "cluster-flows")
-    write_table(cluster_flows_both(spark, tables_dir), out, partition_by=["Clustering"])
-    return read_table(spark, out, "cluster_flows")
+    return stored_cluster_flows(spark, tables_dir)
 
 
 def stored_cluster_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stacked cluster flows, stored once per application and folder.
+
+    Stored partitioned by method, so a slice of one method reads only that
+    method's files.
+    """
     return stages.stored_stage(spark, tables_dir, "cluster_flows",
-                               lambda: cluster_flows_both(spark, tables_dir), "cluster_flows")
+                               lambda: cluster_flows_both(spark, tables_dir), "cluster_flows",
+                               partition_by=["Clustering"])
 
 
 def flow_explorer_session(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ executor never recomputes the stage's lineage.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +46,20 @@ def trips(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 
 
 def stored_stage(spark: SparkSession, tables_dir: str, name: str,
-                 build: Callable[[], DataFrame], schema_name: str | None = None) -> DataFrame:
-    """Compute a stage once per application and folder and keep it as Parquet."""
+                 build: Callable[[], DataFrame], schema_name: str | None = None,
+                 partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute a stage once per application and folder and keep it as Parquet.
+
+    ``partition_by`` names low-cardinality columns that readers filter on, so
+    their filters prune whole folders.
+    """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
     with _lock:
         cached = _stages.get(key)
     if cached is not None:
         return cached
     path = scratch_path(spark, f"stage-{name}")
-    write_table(build(), path)
+    write_table(build(), path, partition_by=partition_by)
     df = read_table(spark, path, schema_name)
     with _lock:
         _stages.setdefault(key, df)
