@@ -14,9 +14,10 @@ so the point table can be of any size.
   hashes of (seed, restart, step, id), so a fit is deterministic and two
   groups holding the same points get the same clusters.
 * ``dbscan``      -- density clustering (Ester et al., 1996) on a grid of
-  cells of side eps / sqrt(2), with identical positions collapsed, and
-  connected components of core points by min-label propagation with pointer
-  jumping, checkpointing every round.
+  cells of side eps / sqrt(2), with identical positions collapsed: a cell
+  with min_samples points is all core, only points of sparser cells probe
+  their neighbours, and connected components of core points come from
+  min-label propagation with pointer jumping, checkpointing every round.
 """
 
 from __future__ import annotations
@@ -380,37 +381,59 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
     reps = cut_lineage(sized_partitions(reps, reps.count()))
     cell = [GROUP, "cx", "cy"]
     # A cell's diagonal is eps, so all points of one cell are neighbours:
-    # in-cell neighbours are counted from the cell's total, never as pairs.
+    # in-cell neighbours are counted from the cell's total, never as pairs,
+    # and every point of a cell holding min_samples points is core.
     in_cell = reps.groupBy(*cell).agg(F.sum("mult").alias("cell_mult"))
+    reps = cut_lineage(reps.join(in_cell, cell)
+                       .withColumn("dense", F.col("cell_mult") >= min_samples))
     # Pairs are only formed across cells, probing the 24 cells around each one.
     offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
                      for i in range(-2, 3) for j in range(-2, 3) if (i, j) != (0, 0)])
-    probe = (reps.select(GROUP, F.col("rep").alias("a"), F.col("__x").alias("ax"),
-                         F.col("__y").alias("ay"), F.explode(offs).alias("o"),
-                         F.col("cx"), F.col("cy"))
-             .select(GROUP, "a", "ax", "ay", (F.col("cx") + F.col("o.i")).alias("ncx"),
-                     (F.col("cy") + F.col("o.j")).alias("ncy")))
-    other = reps.select(GROUP, F.col("rep").alias("b"), F.col("__x").alias("bx"),
-                        F.col("__y").alias("by_"), F.col("mult").alias("bm"),
-                        F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
+
+    def probe(src: DataFrame) -> DataFrame:
+        return (src.select(GROUP, F.col("rep").alias("a"), F.col("__x").alias("ax"),
+                           F.col("__y").alias("ay"), F.explode(offs).alias("o"),
+                           F.col("cx").alias("acx"), F.col("cy").alias("acy"))
+                .select(GROUP, "a", "ax", "ay", "acx", "acy",
+                        (F.col("acx") + F.col("o.i")).alias("ncx"),
+                        (F.col("acy") + F.col("o.j")).alias("ncy")))
+
+    def targets(dst: DataFrame) -> DataFrame:
+        return dst.select(GROUP, F.col("rep").alias("b"), F.col("__x").alias("bx"),
+                          F.col("__y").alias("by_"), F.col("mult").alias("bm"),
+                          F.col("dense").alias("b_dense"),
+                          F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
+
     d2 = (F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by_")) ** 2
-    pairs = (probe.join(other, [GROUP, "ncx", "ncy"])
+    # Points of sparse cells (fewer than min_samples each) probe every
+    # neighbouring point: these pairs give their counts, their core links and
+    # border assignments, and number under min_samples x 24 per probed point.
+    sparse = reps.where(~F.col("dense"))
+    pairs = (probe(sparse).join(targets(reps), [GROUP, "ncx", "ncy"])
              .where(d2 <= eps * eps)
-             .select(GROUP, "a", "b", "bm"))
+             .select(GROUP, "a", "b", "bm", "b_dense"))
     pairs = cut_lineage(pairs)
     pairs = cut_lineage(sized_partitions(pairs, pairs.count()))
     across = pairs.groupBy(GROUP, "a").agg(F.sum("bm").alias("across"))
-    counts = (reps.join(in_cell, cell)
-              .join(across.withColumnRenamed("a", "rep"), [GROUP, "rep"], "left")
+    counts = (sparse.join(across.withColumnRenamed("a", "rep"), [GROUP, "rep"], "left")
               .select(*cell, "rep", (F.col("cell_mult") + F.coalesce("across", F.lit(0))).alias("nbrs")))
-    core = cut_lineage(counts.where(F.col("nbrs") >= min_samples)
-                       .select(*cell, "rep")
+    core = cut_lineage(counts.where(F.col("nbrs") >= min_samples).select(*cell, "rep")
+                       .unionByName(reps.where(F.col("dense")).select(*cell, "rep"))
                        .withColumn("node", F.struct(GROUP, "rep")))
     # Node keys are (group, id) structs, so the smallest key of a component is
     # its smallest core id and groups never mix.
-    cross_edges = (pairs.join(core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"])
-                   .join(core.select(GROUP, F.col("rep").alias("b")), [GROUP, "b"])
-                   .where(F.col("a") < F.col("b"))
+    sparse_edges = (pairs.join(core.select(GROUP, F.col("rep").alias("a")), [GROUP, "a"])
+                    .join(core.select(GROUP, F.col("rep").alias("b")), [GROUP, "b"])
+                    .select(F.struct(GROUP, F.least("a", "b").alias("rep")).alias("a"),
+                            F.struct(GROUP, F.greatest("a", "b").alias("rep")).alias("b"))
+                    .distinct())
+    # Two neighbouring dense cells are one component as soon as any pair of
+    # their points is within eps; one edge per cell pair is kept.
+    dense = reps.where(F.col("dense"))
+    dense_edges = (probe(dense).join(targets(dense), [GROUP, "ncx", "ncy"])
+                   .where(d2 <= eps * eps)
+                   .groupBy(GROUP, "acx", "acy", "ncx", "ncy")
+                   .agg(F.min("a").alias("a"), F.min("b").alias("b"))
                    .select(F.struct(GROUP, F.col("a").alias("rep")).alias("a"),
                            F.struct(GROUP, F.col("b").alias("rep")).alias("b")))
     # Core points sharing a cell form a star around the cell's smallest one.
@@ -418,10 +441,16 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
     cell_edges = (core.join(hub, cell).where(F.col("rep") != F.col("first"))
                   .select(F.struct(GROUP, F.col("first").alias("rep")).alias("a"),
                           F.struct(GROUP, F.col("rep").alias("rep")).alias("b")))
-    comp = _components(cross_edges.unionByName(cell_edges), core.select("node"))
-    numbered = (comp.join(core, "node")
-                .withColumn("cluster", (F.dense_rank().over(Window.partitionBy(GROUP).orderBy("label")) - 1)
-                            .cast("int")))
+    comp = _components(sparse_edges.unionByName(dense_edges).unionByName(cell_edges),
+                       core.select("node"))
+    # Clusters are numbered by ranking the distinct labels (one row per
+    # cluster), never a window over all points of a group.
+    ranks = (comp.select("label").distinct()
+             .withColumn(GROUP, F.col("label")[GROUP])
+             .withColumn("cluster", (F.row_number().over(Window.partitionBy(GROUP).orderBy("label")) - 1)
+                         .cast("int"))
+             .drop(GROUP))
+    numbered = comp.join(ranks, "label").join(core, "node")
     core_lab = numbered.select(GROUP, "rep", "cluster")
     # Border points: not core, with a core neighbour in another cell or in
     # their own cell; they take the lowest neighbouring cluster.

@@ -137,3 +137,22 @@ def test_dbscan_matches_all_pairs(spark, seed, eps, min_samples):
 def test_dbscan_all_noise_gives_no_rows(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0), (2, 10.0, 0.0)], "LocationID int, x double, y double")
     assert dbscan(df, eps=0.08, min_samples=10, x="x", y="y").count() == 0
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13, 14])
+def test_dbscan_dense_cells_match_all_pairs(spark, seed):
+    # Tight blobs fill whole grid cells (every point there is core without
+    # counting), two of them close enough to touch across a cell border, with
+    # sparse points around them that become border points or noise.
+    rnd = random.Random(seed)
+    eps, min_samples = 0.05, 8
+    pts = []
+    centres = [(0.3, 0.3), (0.3 + 0.055, 0.3 + rnd.uniform(-0.01, 0.01)), (0.7, 0.6)]
+    for cx, cy in centres:
+        pts += [(len(pts) + i + 1, cx + rnd.gauss(0, 0.006), cy + rnd.gauss(0, 0.006))
+                for i in range(60)]
+    pts += [(len(pts) + i + 1, rnd.uniform(0.2, 0.8), rnd.uniform(0.2, 0.7)) for i in range(80)]
+    df = spark.createDataFrame(pts, "LocationID int, x double, y double")
+    got = {r["LocationID"]: r["cluster"]
+           for r in dbscan(df, eps=eps, min_samples=min_samples, x="x", y="y").collect()}
+    assert got == brute_dbscan(pts, eps, min_samples)
