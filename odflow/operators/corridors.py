@@ -67,6 +67,33 @@ def variable_corridors(stats: DataFrame, min_periods: int = 2, min_ratio: float
         & (F.col("max_volume") >= min_peak))
 
 
+# The peak threshold as a share of all trips in the routes: 5000 trips of a
+# history of about 100 million, so a sample or a longer history keeps the
+# same notion of a heavy corridor.
+DEFAULT_PEAK_SHARE = 5e-5
+
+
+def variable_corridors_by_share(stats: DataFrame, min_periods: int = 2, min_ratio: float = 3.0,
+                                peak_share: float = DEFAULT_PEAK_SHARE) -> DataFrame:
+    """The corridor filter with the peak threshold scaled to the data size.
+
+    The threshold is ceil(peak_share x all trips of the corridors), computed
+    as a scalar subquery over the corridor table (one row per hub and
+    destination) and kept as ``peak_threshold``; the other two thresholds are
+    those of ``variable_corridors``.
+    """
+    if not 0 <= peak_share <= 1:
+        raise ValueError("peak_share must lie in 0..1")
+    periods = [c for c in stats.columns if c in TIME_PERIOD_NAMES]
+    total = stats.agg(F.sum(sum((F.col(p) for p in periods), F.lit(0)))).scalar()
+    threshold = F.ceil(total.cast("double") * F.lit(float(peak_share))).cast("long")
+    kept = stats.withColumn("peak_threshold", threshold)
+    return (kept.where((F.col("periods_with_flow") >= min_periods)
+                       & F.coalesce(F.col("volume_ratio") >= min_ratio, F.lit(False))
+                       & (F.col("max_volume") >= F.col("peak_threshold")))
+            .select(*CORRIDOR_KEY, *periods, *STAT_COLUMNS, "peak_threshold"))
+
+
 def attach_hub_centers(routes: DataFrame, centers: DataFrame) -> DataFrame:
     """Routes with their hub's centre; num_trips becomes total_trips."""
     c = broadcast_checked(centers.select("time_period", "cluster_id", "center_lat", "center_lon")

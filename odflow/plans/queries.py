@@ -368,3 +368,14 @@ def top_variable_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     stats = corridors.corridor_stats(hub_routes_kmeans(spark, tables_dir))
     return corridors.top_corridors(corridors.variable_corridors(stats, min_peak=0))
+
+
+def variable_corridors_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variable corridors over the k-means hubs with the peak threshold scaled to the data.
+
+    The peak must reach a fixed share of all hub-route trips instead of a
+    fixed count, so the filter means the same on a month, a sample or the
+    whole history.
+    """
+    stats = corridors.corridor_stats(hub_routes_kmeans(spark, tables_dir))
+    return corridors.variable_corridors_by_share(stats)

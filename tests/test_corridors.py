@@ -2,7 +2,8 @@ import pytest
 
 from odflow.functions.calendar import TIME_PERIOD_NAMES
 from odflow.operators.corridors import (corridor_profile, corridor_stats, ranked_routes,
-                                        top_corridors, variable_corridors)
+                                        top_corridors, variable_corridors,
+                                        variable_corridors_by_share)
 
 ROUTE_SCHEMA = "time_period string, cluster_id int, DOLocationID int, num_trips long"
 
@@ -63,3 +64,20 @@ def test_top_corridors_ties_and_profile(spark):
     assert prof[0] == (1, "morning_rush", 10000)
     assert [p for _, p, _ in prof[1:]] == sorted(TIME_PERIOD_NAMES[1:])
     assert corridor_profile(v, 1, 77).count() == 0
+
+
+def test_peak_threshold_scales_with_all_trips(spark):
+    vols = {1: [60] + [20] * 6, 2: [59] + [10] * 6, 3: [40] + [20] * 6, 4: [90] + [50] * 6}
+    routes = routes_for(spark, vols)
+    total = sum(sum(v) for v in vols.values())
+    stats = corridor_stats(routes)
+    for share in (0.0, 0.05, 0.1, 0.2):
+        threshold = -(-total * share // 1)
+        got = {r["DOLocationID"]: r["peak_threshold"]
+               for r in variable_corridors_by_share(stats, peak_share=share).collect()}
+        want = {d for d, v in vols.items()
+                if max(v) / min(x for x in v if x) >= 3.0 and max(v) >= threshold}
+        assert set(got) == want
+        assert all(t == threshold for t in got.values())
+    with pytest.raises(ValueError):
+        variable_corridors_by_share(stats, peak_share=1.5)
