@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from odflow.functions.calendar import TIME_PERIOD_NAMES
 from odflow.session import broadcast_checked
 
 HUB_KEY = ("time_period", "cluster_id")
@@ -83,3 +84,62 @@ def unassigned_demand(cube: DataFrame, members: DataFrame) -> DataFrame:
                      & (cube["PULocationID"] == keys["__zone"]), "left_anti")
     return lost.agg(F.count(F.lit(1)).cast("long").alias("cube_rows"),
                     F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("trips"))
+
+
+def _pairs_of(n: F.Column) -> F.Column:
+    return n * (n - 1) / 2
+
+
+def hub_stability(members: DataFrame, periods=TIME_PERIOD_NAMES) -> DataFrame:
+    """How much the hubs of each period agree with those of the next one.
+
+    Hubs are fitted per period, so hub 3 at lunch and hub 3 in the afternoon
+    are the same place only if the two clusterings agree.  For every pair of
+    consecutive periods (``periods`` in daily order, the last followed by
+    the first), over the zones active in both, this gives the adjusted Rand
+    index of the two assignments (Hubert and Arabie, 1985), the mean Jaccard
+    overlap of each zone's hub members in the two periods, and the share of
+    zones that keep their hub number.
+
+    Everything comes from the contingency table of (hub before, hub after)
+    zone counts, so no pair of zones is ever formed; the tables are bounded
+    by periods x hubs^2.
+    """
+    names = list(periods)
+    follow = F.create_map(*[x for i, p in enumerate(names)
+                            for x in (F.lit(p), F.lit(names[(i + 1) % len(names)]))])
+    m = members.select("time_period", "PULocationID", "cluster_id").distinct()
+    before = m.select(F.col("time_period").alias("from_period"), "PULocationID",
+                      F.col("cluster_id").alias("from_hub"),
+                      follow[F.col("time_period")].alias("to_period"))
+    after = m.select(F.col("time_period").alias("to_period"), "PULocationID",
+                     F.col("cluster_id").alias("to_hub"))
+    pair = ["from_period", "to_period"]
+    cells = (before.where(F.col("to_period").isNotNull())
+             .join(after, ["to_period", "PULocationID"])
+             .groupBy(*pair, "from_hub", "to_hub").agg(F.count(F.lit(1)).alias("n")))
+    rows = cells.groupBy(*pair, "from_hub").agg(F.sum("n").alias("a"))
+    cols = cells.groupBy(*pair, "to_hub").agg(F.sum("n").alias("b"))
+    per_pair = (cells.join(rows, [*pair, "from_hub"]).join(cols, [*pair, "to_hub"])
+                .groupBy(*pair)
+                .agg(F.sum("n").alias("zones"),
+                     F.sum(_pairs_of(F.col("n"))).alias("index"),
+                     F.sum(F.col("n") * F.col("n") / (F.col("a") + F.col("b") - F.col("n")))
+                     .alias("jaccard_sum"),
+                     F.sum(F.when(F.col("from_hub") == F.col("to_hub"), F.col("n")).otherwise(0))
+                     .alias("same_hub")))
+    sa = rows.groupBy(*pair).agg(F.sum(_pairs_of(F.col("a"))).alias("sa"))
+    sb = cols.groupBy(*pair).agg(F.sum(_pairs_of(F.col("b"))).alias("sb"))
+    t = per_pair.join(sa, pair).join(sb, pair)
+    expected = F.col("sa") * F.col("sb") / _pairs_of(F.col("zones"))
+    best = (F.col("sa") + F.col("sb")) / 2
+    # Identical trivial partitions (all in one hub, or every zone alone)
+    # agree perfectly; the formula is 0/0 there.
+    ari = F.when(best == expected, F.lit(1.0)).otherwise(
+        (F.col("index") - expected) / (best - expected))
+    order = F.create_map(*[x for i, p in enumerate(names) for x in (F.lit(p), F.lit(i))])
+    return (t.select(*pair, F.col("zones").cast("long").alias("zones"),
+                     ari.alias("adjusted_rand_index"),
+                     (F.col("jaccard_sum") / F.col("zones")).alias("mean_jaccard"),
+                     (F.col("same_hub") / F.col("zones")).alias("same_hub_share"))
+            .orderBy(order[F.col("from_period")]))

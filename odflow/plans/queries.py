@@ -379,3 +379,8 @@ def variable_corridors_scaled(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     stats = corridors.corridor_stats(hub_routes_kmeans(spark, tables_dir))
     return corridors.variable_corridors_by_share(stats)
+
+
+def hub_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of the k-means hubs of each period with those of the next period."""
+    return hubs.hub_stability(period_hub_kmeans(spark, tables_dir))
