@@ -282,11 +282,12 @@ def stored_cluster_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stacked cluster flows, stored once per application and folder.
 
     Stored partitioned by method, so a slice of one method reads only that
-    method's files.
+    method's files, and sorted by date and hour within each file, so a slice
+    of a few days skips the other row groups.
     """
     return stages.stored_stage(spark, tables_dir, "cluster_flows",
                                lambda: cluster_flows_both(spark, tables_dir), "cluster_flows",
-                               partition_by=["Clustering"])
+                               partition_by=["Clustering"], sort_within=["trip_date", "pickup_hour"])
 
 
 def flow_explorer_session(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,11 +47,13 @@ def trips(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 
 def stored_stage(spark: SparkSession, tables_dir: str, name: str,
                  build: Callable[[], DataFrame], schema_name: str | None = None,
-                 partition_by: Sequence[str] = ()) -> DataFrame:
+                 partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> DataFrame:
     """Compute a stage once per application and folder and keep it as Parquet.
 
     ``partition_by`` names low-cardinality columns that readers filter on, so
-    their filters prune whole folders.
+    their filters prune whole folders; ``sort_within`` orders the rows of each
+    file (a local sort, no shuffle) so range filters on those columns skip
+    row groups by their min/max statistics.
     """
     key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
     with _lock:
@@ -59,7 +61,7 @@ def stored_stage(spark: SparkSession, tables_dir: str, name: str,
     if cached is not None:
         return cached
     path = scratch_path(spark, f"stage-{name}")
-    write_table(build(), path, partition_by=partition_by)
+    write_table(build(), path, partition_by=partition_by, sort_within=sort_within)
     df = read_table(spark, path, schema_name)
     with _lock:
         _stages.setdefault(key, df)
