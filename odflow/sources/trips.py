@@ -67,7 +67,9 @@ def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[s
 
     Each path (a Parquet file, a folder of files of one layout, or a glob) is
     read with its own footer schema, so integer and floating columns never
-    meet in one reader.  Folders are read non-recursively.
+    meet in one reader.  Folders are read non-recursively and only their
+    ``*.parquet`` files are taken, so notes or manifests delivered beside the
+    data are ignored.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -75,7 +77,8 @@ def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[s
         raise ValueError("no trip inputs given")
     parts = []
     for path in paths:
-        raw = spark.read.option("recursiveFileLookup", "false").parquet(path)
+        raw = (spark.read.option("recursiveFileLookup", "false")
+               .option("pathGlobFilter", "*.parquet").parquet(path))
         parts.append(reconcile_trips(raw, path, keep))
     out = parts[0]
     for p in parts[1:]:

@@ -1,5 +1,7 @@
 import datetime as dt
 import math
+import os
+import shutil
 
 import duckdb
 import pytest
@@ -117,3 +119,14 @@ def test_odd_tables_keep_every_copy(spark, data_root):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
     want = con.sql(f"SELECT SUM(count) FROM ({reference_sql.statement('trip_cube')})").fetchall()[0][0]
     assert total == want
+
+
+def test_folder_scan_takes_only_parquet_files(spark, small_dir, scratch):
+    one = spark.read.parquet(f"{small_dir}/taxi_trips_early.parquet")
+    os.makedirs(f"{scratch}/delivery")
+    shutil.copy(f"{small_dir}/taxi_trips_early.parquet", f"{scratch}/delivery/part.parquet")
+    with open(f"{scratch}/delivery/README.txt", "w") as fh:
+        fh.write("made-up delivery note for the test\n")
+    got = scan_trips(spark, f"{scratch}/delivery/part.parquet").count()
+    from_folder = scan_trips(spark, f"{scratch}/delivery").count()
+    assert from_folder == got == one.count()
