@@ -31,7 +31,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.session import cut_lineage, sized_partitions
+from odflow.session import broadcast_checked, cut_lineage, sized_partitions
 
 GROUP = "__g"
 
@@ -59,7 +59,9 @@ def standardize(points: DataFrame, cols: Sequence[str] = ("latitude", "longitude
         sd = F.stddev_pop(c)
         aggs += [F.avg(c).alias(f"{c}_mean"),
                  F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd).alias(f"{c}_scale")]
-    stats = keyed.groupBy(GROUP).agg(*aggs)
+    # One row per group: broadcast after a size check, so the points are not
+    # shuffled by group (a large group would land in one task).
+    stats = broadcast_checked(keyed.groupBy(GROUP).agg(*aggs))
     joined = keyed.join(stats, GROUP, "inner")
     for c, o in zip(cols, out):
         joined = joined.withColumn(o, (F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_scale"))
@@ -464,6 +466,8 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
               .groupBy(GROUP, "rep").agg(F.min("cluster").alias("cluster")))
     rep_lab = core_lab.unionByName(border)
     rep_pos = reps.select(GROUP, "__x", "__y", "rep")
-    lab_pos = rep_pos.join(rep_lab, [GROUP, "rep"])
+    # One row per distinct position, stored once; broadcast when small, so
+    # many copies of one position never meet in a single shuffle task.
+    lab_pos = broadcast_checked(cut_lineage(rep_pos.join(rep_lab, [GROUP, "rep"])))
     return (base.join(lab_pos, [GROUP, "__x", "__y"])
             .drop(GROUP, "__id", "__x", "__y", "rep"))
