@@ -109,9 +109,16 @@ def _position() -> F.Column:
     return F.struct(F.col("__x").alias("x"), F.col("__y").alias("y"))
 
 
-def _with_nearest(pr: DataFrame, centres: Centres) -> DataFrame:
+def _with_nearest(pr: DataFrame, centres: Centres, near: F.Column | None = None) -> DataFrame:
+    """Rows with their centres (``__c``) and nearest centre (``__n``).
+
+    ``near`` is ``_nearest(F.col("__c"))`` built once by the caller: it does
+    not depend on the centres, and building the higher-order expression
+    costs as much as a small job, so iterative callers reuse it every round.
+    """
+    near = _nearest(F.col("__c")) if near is None else near
     return (pr.withColumn("__c", _centres_col(centres)).where(F.col("__c").isNotNull())
-            .withColumn("__n", _nearest(F.col("__c"))))
+            .withColumn("__n", near))
 
 
 def _draw_by_weight(df: DataFrame, prob: F.Column, u: F.Column, n: int,
@@ -171,7 +178,7 @@ def _local_kmeanspp(pos: np.ndarray, wt: np.ndarray, k: int, rng: np.random.Gene
 
 
 def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int = 2,
-                     oversample: float = 2.0) -> Centres:
+                     oversample: float = 2.0, near: F.Column | None = None) -> Centres:
     """k-means|| seeding (Bahmani et al., 2012) for every (group, restart).
 
     One point is drawn by weight, then each of ``rounds`` rounds adds
@@ -191,10 +198,10 @@ def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int =
                          keep_zero=True), cands)
     n_draw = int(math.ceil(oversample * max(ks.values())))
     for step in range(1, rounds + 1):
-        near = _with_nearest(pr, cands)
-        take(_draw_by_weight(near, F.col("__w") * F.col("__n.d"),
+        assigned = _with_nearest(pr, cands, near)
+        take(_draw_by_weight(assigned, F.col("__w") * F.col("__n.d"),
                              _uniform(seed, F.col("__r"), step, F.col("__id")), n_draw), cands)
-    weights = (_with_nearest(pr, cands)
+    weights = (_with_nearest(pr, cands, near)
                .groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
                .agg(F.sum("__w").alias("w"))
                .collect())
@@ -213,7 +220,8 @@ def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int =
     return chosen
 
 
-def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
+def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
+           near: F.Column | None = None):
     """Weighted Lloyd rounds until no centre moves more than ``tol`` (squared).
 
     ``pr`` holds every point once per restart; only the restarts named in
@@ -221,14 +229,15 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float):
     weighted cost of the last assignment.
     """
     cost: dict[tuple[str, int], float] = {}
+    near = _nearest(F.col("__c")) if near is None else near
+    keys = [F.col(GROUP), F.col("__r"), F.col("__n.l").alias("l")]
+    sums_of = [F.sum(F.col("__w") * F.col("__x")).alias("sx"),
+               F.sum(F.col("__w") * F.col("__y")).alias("sy"),
+               F.sum("__w").alias("sw"),
+               F.sum(F.col("__w") * F.col("__n.d")).alias("cost")]
     for _ in range(max_iter):
-        assigned = _with_nearest(pr, centres)
-        sums = (assigned.groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
-                .agg(F.sum(F.col("__w") * F.col("__x")).alias("sx"),
-                     F.sum(F.col("__w") * F.col("__y")).alias("sy"),
-                     F.sum("__w").alias("sw"),
-                     F.sum(F.col("__w") * F.col("__n.d")).alias("cost"))
-                .collect())
+        assigned = _with_nearest(pr, centres, near)
+        sums = assigned.groupBy(*keys).agg(*sums_of).collect()
         new = {key: list(cs) for key, cs in centres.items()}
         seen: dict[tuple[str, int], set[int]] = {key: set() for key in centres}
         cost = {key: 0.0 for key in centres}
@@ -299,17 +308,18 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     # map-side aggregation over it.
     pr = cut_lineage(sized_partitions(pts.select(GROUP, "__id", "__x", "__y", "__w", restarts),
                                       n_points * n_init))
-    centres = _kmeans_parallel(pr, ks, seed)
-    centres, cost = _lloyd(pr, centres, max_iter, tol)
+    near = _nearest(F.col("__c"))
+    centres = _kmeans_parallel(pr, ks, seed, near=near)
+    centres, cost = _lloyd(pr, centres, max_iter, tol, near)
     best: dict[str, tuple[float, int]] = {}
     for (g, r), c in cost.items():
         cand = (round(c, 9), r)
         if g not in best or cand < best[g]:
             best[g] = cand
     final = {(g, 0): sorted(centres[(g, r)]) for g, (_, r) in best.items()}
-    final, _ = _lloyd(pr, final, max_iter, tol)
+    final, _ = _lloyd(pr, final, max_iter, tol, near)
     final = {key: sorted(cs) for key, cs in final.items()}
-    labelled = _with_nearest(pts.withColumn("__r", F.lit(0)), final)
+    labelled = _with_nearest(pts.withColumn("__r", F.lit(0)), final, near)
     lab = F.col("__n.l")
     return (labelled.withColumn("cluster", lab.cast("int"))
             .withColumn("cx", F.element_at("__c", lab + 1)[0])
