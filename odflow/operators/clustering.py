@@ -201,6 +201,10 @@ def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int =
         assigned = _with_nearest(pr, cands, near)
         take(_draw_by_weight(assigned, F.col("__w") * F.col("__n.d"),
                              _uniform(seed, F.col("__r"), step, F.col("__id")), n_draw), cands)
+    # Candidates in a fixed order (by position), so exact ties in distance
+    # resolve the same way in every run and in every group holding the same
+    # points.
+    cands = {key: sorted(cs) for key, cs in cands.items()}
     weights = (_with_nearest(pr, cands, near)
                .groupBy(GROUP, "__r", F.col("__n.l").alias("l"))
                .agg(F.sum("__w").alias("w"))
@@ -211,12 +215,10 @@ def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int =
     chosen: Centres = {}
     for key, cs in cands.items():
         wt = np.array([mass.get(key, {}).get(i, 0.0) for i in range(len(cs))])
-        pos = np.array(cs, dtype=float)
-        # Candidates in a fixed order and a generator seeded by (seed,
-        # restart) only: equal point sets give equal centres in every group.
-        order = np.lexsort((wt, pos[:, 1], pos[:, 0]))
+        # A generator seeded by (seed, restart) only: equal point sets give
+        # equal centres in every group.
         rng = np.random.default_rng([seed, key[1]])
-        chosen[key] = _local_kmeanspp(pos[order], wt[order], ks[key[0]], rng)
+        chosen[key] = _local_kmeanspp(np.array(cs, dtype=float), wt, ks[key[0]], rng)
     return chosen
 
 
