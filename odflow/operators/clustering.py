@@ -31,7 +31,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.session import broadcast_checked, cut_lineage, sized_partitions
+from odflow.session import DEFAULT_BROADCAST_ROWS, broadcast_checked, cut_lineage, sized_partitions
 
 GROUP = "__g"
 
@@ -45,13 +45,19 @@ def _group_col(cols: Sequence[str]) -> F.Column:
 
 
 def standardize(points: DataFrame, cols: Sequence[str] = ("latitude", "longitude"),
-                by: Sequence[str] = (), out: Sequence[str] = ("z_lat", "z_lon")) -> DataFrame:
+                by: Sequence[str] = (), out: Sequence[str] = ("z_lat", "z_lon"),
+                max_groups: int | None = None) -> DataFrame:
     """Add z-scores of ``cols`` per group of ``by`` (or globally).
 
     Unweighted mean and population deviation; an axis with deviation 0 (or a
     single point) uses scale 1.  The means and scales are kept as
     ``<col>_mean`` and ``<col>_scale`` so centres can be mapped back.  The
-    statistics are one row per group, joined back on the group key.
+    statistics are one row per group, broadcast back on the group key so the
+    points are never shuffled by group (a large group would land in one
+    task).  ``max_groups`` is the number of groups when the caller's columns
+    fix it (two sides, seven periods); without it, and with ``by`` given,
+    the statistics are counted before they are broadcast, at the cost of one
+    more pass over ``points``.
     """
     keyed = points.withColumn(GROUP, _group_col(by))
     aggs = []
@@ -59,9 +65,11 @@ def standardize(points: DataFrame, cols: Sequence[str] = ("latitude", "longitude
         sd = F.stddev_pop(c)
         aggs += [F.avg(c).alias(f"{c}_mean"),
                  F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd).alias(f"{c}_scale")]
-    # One row per group: broadcast after a size check, so the points are not
-    # shuffled by group (a large group would land in one task).
-    stats = broadcast_checked(keyed.groupBy(GROUP).agg(*aggs))
+    stats = keyed.groupBy(GROUP).agg(*aggs)
+    if not by or (max_groups is not None and max_groups <= DEFAULT_BROADCAST_ROWS):
+        stats = F.broadcast(stats)
+    else:
+        stats = broadcast_checked(stats)
     joined = keyed.join(stats, GROUP, "inner")
     for c, o in zip(cols, out):
         joined = joined.withColumn(o, (F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_scale"))
@@ -296,14 +304,15 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     # One row per group (bounded by the number of groups): the driver learns
     # each group's k, and fails early on a group too small to split.
     ks: dict[str, int] = {}
-    for row in sizes.collect():
+    size_rows = sizes.collect()
+    for row in size_rows:
         if row["__n_pts"] < 2:
             raise ValueError("k-means needs at least two points in every group")
         ks[row[GROUP]] = max(2, min(int(row["__kmax"]), int(row["__n_pts"])))
     if not ks:
         return points.limit(0).withColumn("cluster", F.lit(None).cast("int")) \
             .withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))
-    n_points = sum(int(r["__n_pts"]) for r in sizes.collect())
+    n_points = sum(int(r["__n_pts"]) for r in size_rows)
     pts = cut_lineage(sized_partitions(base, n_points))
     restarts = F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("__r")
     # Every point once per restart, stored once, so each round is a single

@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.functions.calendar import TIME_PERIOD_NAMES
 from odflow.operators import clustering, corridors, explore, geometry, hubs, reports, volumes
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows, stack_methods
@@ -154,7 +155,8 @@ def zone_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Located zones of both sides, standardised within each side, stored once."""
     def build():
         pts = volumes.located_zone_volumes(cube(spark, tables_dir), centroids(spark, tables_dir))
-        return clustering.standardize(pts, by=["side"])
+        # Two groups by construction: the pickup and the dropoff side.
+        return clustering.standardize(pts, by=["side"], max_groups=2)
     return stages.stored_stage(spark, tables_dir, "zone_points", build)
 
 
@@ -310,7 +312,9 @@ def period_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         pts = volumes.located_period_volumes(cube(spark, tables_dir), centroids(spark, tables_dir))
         ks = clustering.kmeans_counts(pts)
         eligible = pts.join(F.broadcast(ks.select("time_period", "k")), "time_period")
-        return clustering.standardize(eligible, by=["time_period"])
+        # One group per named time period of the day.
+        return clustering.standardize(eligible, by=["time_period"],
+                                      max_groups=len(TIME_PERIOD_NAMES))
     return stages.stored_stage(spark, tables_dir, "period_points", build)
 
 
