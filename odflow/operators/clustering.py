@@ -368,14 +368,16 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> Dat
         via = (both.join(labels.withColumnRenamed("node", "src"), "src")
                .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nl")))
         step = (labels.join(via, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("nl", "label")).alias("label")))
         parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("pl", "label")).alias("label")))
-        jumped = cut_lineage(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        # The previous label rides along, so the change test below is a scan
+        # of the stored round, not another join.
+        jumped = cut_lineage(step.join(parent, "label", "left")
+                             .select("node", "old",
+                                     F.least("label", F.coalesce("pl", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if not changed:
             return labels
     raise RuntimeError("connected components did not converge")
