@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from odflow.functions.calendar import DEFAULT_YEARS
 from odflow.operators.cleaning import keep_rule
@@ -110,7 +111,8 @@ class HourlyPickupStore:
     def current(self) -> DataFrame:
         try:
             parts = self.spark.read.schema(HOURLY_SCHEMA).parquet(f"{self.root}/batches/*")
-        except Exception:
+        except AnalysisException:
+            # No batch written yet: the path does not exist.
             return self.spark.createDataFrame([], HOURLY_SCHEMA)
         return (parts.groupBy("window_start", "PULocationID")
                 .agg(F.sum("trips").cast("long").alias("trips")))

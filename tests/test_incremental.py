@@ -53,3 +53,9 @@ def test_hourly_stream_counts_kept_trips(spark, scratch):
     got = HourlyPickupStore(spark, f"{scratch}/hourly").current()
     assert got.agg(F.sum("trips")).first()[0] == 12
     assert got.where(F.hour("window_start") != 8).count() == 0
+
+
+def test_hourly_store_without_batches_is_empty(spark, scratch):
+    got = HourlyPickupStore(spark, f"{scratch}/never-written").current()
+    assert got.count() == 0
+    assert got.columns == ["window_start", "PULocationID", "trips"]
