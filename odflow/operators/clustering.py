@@ -245,12 +245,20 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
                F.sum(F.col("__w") * F.col("__y")).alias("sy"),
                F.sum("__w").alias("sw"),
                F.sum(F.col("__w") * F.col("__n.d")).alias("cost")]
+    # A (group, restart) whose centres stopped moving would recompute the
+    # same centres every round, so it leaves the rounds: its rows are dropped
+    # right after the centre lookup, before any distance is computed.
+    done: Centres = {}
+    active = dict(centres)
     for _ in range(max_iter):
-        assigned = _with_nearest(pr, centres, near)
+        if not active:
+            break
+        assigned = _with_nearest(pr, active, near)
         sums = assigned.groupBy(*keys).agg(*sums_of).collect()
-        new = {key: list(cs) for key, cs in centres.items()}
-        seen: dict[tuple[str, int], set[int]] = {key: set() for key in centres}
-        cost = {key: 0.0 for key in centres}
+        new = {key: list(cs) for key, cs in active.items()}
+        seen: dict[tuple[str, int], set[int]] = {key: set() for key in active}
+        for key in active:
+            cost[key] = 0.0
         for row in sums:
             key = (row[GROUP], int(row["__r"]))
             seen[key].add(int(row["l"]))
@@ -262,12 +270,16 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
         empties = {k: v for k, v in empties.items() if v}
         if empties:
             new = _reseed_empty(assigned, new, empties)
-        shift = max((cx - ox) ** 2 + (cy - oy) ** 2
-                    for key in new for (cx, cy), (ox, oy) in zip(new[key], centres[key]))
-        centres = new
-        if shift <= tol and not empties:
-            break
-    return centres, cost
+        moving: Centres = {}
+        for key, cs in new.items():
+            shift = max((cx - ox) ** 2 + (cy - oy) ** 2
+                        for (cx, cy), (ox, oy) in zip(cs, active[key]))
+            if shift <= tol and key not in empties:
+                done[key] = cs
+            else:
+                moving[key] = cs
+        active = moving
+    return {**done, **active}, cost
 
 
 def _reseed_empty(assigned: DataFrame, centres: Centres, empties) -> Centres:
