@@ -235,8 +235,9 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
     """Weighted Lloyd rounds until no centre moves more than ``tol`` (squared).
 
     ``pr`` holds every point once per restart; only the restarts named in
-    ``centres`` take part.  Returns the centres and, per (group, restart), the
-    weighted cost of the last assignment.
+    ``centres`` take part, and each (group, restart) stops on its own once
+    its centres hold still.  Returns the centres and, per (group, restart),
+    the weighted cost of its last assignment.
     """
     cost: dict[tuple[str, int], float] = {}
     near = _nearest(F.col("__c")) if near is None else near
