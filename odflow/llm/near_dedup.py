@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from odflow.llm.tables import connected_components, stored, texts
 
 WORDS_PER_SHINGLE = 5
-TREES, DEPTH = 16, 4
+TREES, DEPTH = 24, 4
 SIGNATURE = 128  # minwise values per document; the first TREES * DEPTH choose the paths
-NODE_DOCUMENTS = 1_000
+# Larger nodes branch on, which parts documents that only share a passage.  What
+# is still together after the last level is dealt into larger parts.
+NODE_DOCUMENTS, DEALT_DOCUMENTS = 40, 1_000
 # A node proposes pairs whose signatures agree this much less than the
 # threshold: over four standard deviations of 128 minwise values.
 SLACK = 0.17
@@ -89,7 +91,7 @@ def _nodes(documents: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         deeper = (F.xxhash64("tree", F.substring("path", 1, 4 * level)) if level <= DEPTH else
-                  F.xxhash64("node", F.pmod(F.xxhash64("tree", "doc_id"), F.ceil(F.col("n") / NODE_DOCUMENTS))))
+                  F.xxhash64("node", F.pmod(F.xxhash64("tree", "doc_id"), F.ceil(F.col("n") / DEALT_DOCUMENTS))))
         open_ = open_.join(large, "node").withColumn("node", deeper).drop("n")
     else:  # near copies stay together on every path: deal them out, differently in each tree
         leaves.append(open_.select("node", "doc_id"))
