@@ -2,13 +2,14 @@
 
 Prefix-free parsing adapted to partitions.  A trigger is the 16-byte string
 with the smallest hash within reach, so every window of the text holds one and
-equal windows hold the same.  Windows with the same trigger occurrence form a
-phrase.  The corpus becomes a parse (phrases per document) over a dictionary
-(distinct phrases), which is small where text repeats.
+equal windows hold the same.  A window also holds the half window after or
+before its trigger, and windows that agree in both form a phrase.  The corpus
+becomes a parse (phrases per document) over a dictionary (distinct phrases),
+which is small where text repeats.
 
 How often a phrase occurs in the parse already settles phrases that repeat as a
-whole.  Only distinct phrases that share a trigger can share a part, and only
-they are suffix-sorted, trigger by trigger.
+whole.  Only distinct phrases with the same half window at their trigger can
+share a part, and only they are suffix-sorted, trigger by trigger.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from odflow.llm.tables import stored
 
 WINDOW = 400
 TRIGGER = 16
-SORTED_BYTES = 4 << 20
+SORTED_BYTES = 2 << 20
 
 _A, _B, _C = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -36,7 +37,7 @@ def _words(data: bytes, order: str) -> np.ndarray:
 
 
 def parse(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of a text: trigger hash, phrase hash, first window, windows."""
+    """Phrases of a text: hash at the trigger, phrase hash, first window, windows."""
     if len(data) < window:
         none = np.zeros(0, np.int64)
         return none, none, none, none
@@ -52,13 +53,16 @@ def parse(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np
     ahead = np.minimum.accumulate(keyed[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(keyed, axis=1).ravel()
     windows = places - reach + 1
-    trigger = np.minimum(ahead[:windows], behind[reach - 1:reach - 1 + windows]) & np.uint64(0xFFFFFFFF)
-    starts = np.concatenate([[0], np.flatnonzero(trigger[1:] != trigger[:-1]) + 1])
+    trigger = (np.minimum(ahead[:windows], behind[reach - 1:reach - 1 + windows]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    half = window // 2
+    after = trigger < np.arange(windows) + half
+    starts = np.concatenate([[0], np.flatnonzero((trigger[1:] != trigger[:-1]) | (after[1:] != after[:-1])) + 1])
     counts = np.diff(starts, append=windows)
-    view = memoryview(data)
-    phrases = np.array([xxhash.xxh3_64_intdigest(view[a:a + n + window - 1])
-                        for a, n in zip(starts.tolist(), counts.tolist())], np.uint64)
-    return hashes[trigger[starts].astype(np.int64)].view(np.int64), phrases.view(np.int64), starts, counts
+    view, digest = memoryview(data), xxhash.xxh3_64_intdigest
+    triggers = [digest(view[t:t + half]) if side else digest(view[t - half:t], 1)
+                for t, side in zip(trigger[starts].tolist(), after[starts].tolist())]
+    phrases = [digest(view[a:a + n + window - 1]) for a, n in zip(starts.tolist(), counts.tolist())]
+    return np.array(triggers, np.uint64).view(np.int64), np.array(phrases, np.uint64).view(np.int64), starts, counts
 
 
 def repeated_windows(phrases: list[bytes], copies: np.ndarray, window: int = WINDOW) -> list[np.ndarray]:
