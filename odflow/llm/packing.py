@@ -7,6 +7,7 @@ more tightly.  Full-length pieces are sequences of their own.
 
 from __future__ import annotations
 
+import os
 import struct
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -30,18 +31,35 @@ SEQUENCE_TOKENS = 2048
 PIECES_PER_TASK = 200_000
 REMEMBERED = 500_000
 _WIDE = regex.compile(r"[ \n]+").split
+# Letters and the ASCII signs after them, which the tokenizer always parts.
+_PLAIN = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class _Words(dict):
-    """Ids of words between blanks, as little-endian 32-bit numbers."""
+    """Ids of words between blanks, as little-endian 32-bit numbers.
+
+    Words that differ only in capitals or in the signs after them share their
+    letters' ids.
+    """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
+        self.parts: dict[str, bytes] = {}
 
     def learn(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(encoding.ids, "<u4").tobytes()
+        parts = self.parts
+        if len(parts) > 2 * REMEMBERED:
+            parts.clear()
+        cuts = []
+        for word in words:
+            plain = None if "\u03a3" in word else _PLAIN(word)  # the case of a sigma depends on its place
+            cuts.append((plain[1].lower(), plain[2]) if plain else (word, ""))
+        new = list({part for cut in cuts for part in cut if part not in parts})
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            parts[part] = np.array(encoding.ids, "<u4").tobytes()
+        for word, (letters, signs) in zip(words, cuts):
+            self[word] = parts[letters] + parts[signs]
 
     def encode(self, text: str) -> bytes:
         words = _WIDE(text)
@@ -73,6 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length:
     end, step = struct.pack("<I", end_id), 4 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already fill the cores
         words = _words(model.value)
         for batch in batches:
             rows = [(doc_id, at // step, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
