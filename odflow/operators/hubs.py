@@ -131,12 +131,13 @@ def hub_stability(members: DataFrame, periods=TIME_PERIOD_NAMES) -> DataFrame:
     sa = rows.groupBy(*pair).agg(F.sum(_pairs_of(F.col("a"))).alias("sa"))
     sb = cols.groupBy(*pair).agg(F.sum(_pairs_of(F.col("b"))).alias("sb"))
     t = per_pair.join(sa, pair).join(sb, pair)
-    expected = F.col("sa") * F.col("sb") / _pairs_of(F.col("zones"))
+    # A single shared zone makes no pair: the two periods agree trivially.
+    expected = F.coalesce(F.try_divide(F.col("sa") * F.col("sb"), _pairs_of(F.col("zones"))), F.lit(0.0))
     best = (F.col("sa") + F.col("sb")) / 2
     # Identical trivial partitions (all in one hub, or every zone alone)
     # agree perfectly; the formula is 0/0 there.
     ari = F.when(best == expected, F.lit(1.0)).otherwise(
-        (F.col("index") - expected) / (best - expected))
+        F.try_divide(F.col("index") - expected, best - expected))
     order = F.create_map(*[x for i, p in enumerate(names) for x in (F.lit(p), F.lit(i))])
     return (t.select(*pair, F.col("zones").cast("long").alias("zones"),
                      ari.alias("adjusted_rand_index"),

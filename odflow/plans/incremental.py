@@ -104,15 +104,24 @@ class CubeStore:
             return self.spark.createDataFrame([], "source_file string")
         return m.where(F.col("kind") == "file").select(F.col("name").alias("source_file")).distinct()
 
-    def merge(self, trips: DataFrame) -> int:
-        """Merge reconciled trip rows of files not merged yet; returns the new version.
-
-        ``trips`` must carry ``source_file``.  Rows of already merged files are
-        ignored.  Returns the unchanged version when nothing is new.
+    def merge(self, trips: DataFrame, batch: str | None = None) -> int:
+        """Merge reconciled trip rows that are new to the store; returns the new version.
+
+        ``trips`` must carry ``source_file``.  Without ``batch``, rows of
+        already merged files are ignored.  A stream names its ``batch``: all
+        its rows are merged, also further rows of a known file, unless that
+        very batch has been merged before.  Returns the unchanged version when
+        nothing is new.
         """
         version = self.version()
-        done = broadcast_checked(self.merged_files(), MANIFEST_BROADCAST_ROWS)
-        fresh = trips.join(done, "source_file", "left_anti")
+        if batch is None:
+            done = broadcast_checked(self.merged_files(), MANIFEST_BROADCAST_ROWS)
+            fresh = trips.join(done, "source_file", "left_anti")
+        else:
+            known = self.manifest()
+            if known is not None and not known.where((F.col("kind") == "batch") & (F.col("name") == batch)).isEmpty():
+                return version
+            fresh = trips
         # File names of one delivery are few; they become manifest rows.
         names = [r[0] for r in fresh.select("source_file").distinct().collect()]
         if not names:
@@ -124,10 +133,12 @@ class CubeStore:
         old = self._read_months({m: stored[m] for m in touched if m in stored})
         merged = merge_cubes(old, partial.drop("__m"), years=self.years)
         nxt = version + 1
-        (merged.withColumn("trip_month", month.cast("string"))
+        (merged.withColumn("trip_month", month.cast("string")).repartition("trip_month")
          .write.mode("overwrite").partitionBy("trip_month").parquet(self.cube_path(nxt)))
         commit = [("file", n) for n in names] + [("month", m) for m in touched]
-        (self.spark.createDataFrame(commit, MANIFEST_SCHEMA).withColumn("version", F.lit(nxt))
+        commit += [("batch", batch)] if batch is not None else []
+        # One file, so that a stop leaves either the whole commit or none of it.
+        (self.spark.createDataFrame(commit, MANIFEST_SCHEMA).withColumn("version", F.lit(nxt)).coalesce(1)
          .write.mode("append").partitionBy("version").parquet(self.manifest_path))
         return nxt
 

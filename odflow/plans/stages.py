@@ -45,17 +45,28 @@ def trips(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return scan_trips(spark, trip_paths(tables_dir), keep)
 
 
+def _inputs_now(spark: SparkSession, tables_dir: str) -> str:
+    """The folder with the size and time of each input, so new input means new stages."""
+    marks = []
+    for name in (*TRIP_TABLES, LOOKUP_TABLE, SHAPES_TABLE):
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            marks.append(f"{name} {files.getContentSummary(path).getLength()} {files.getFileStatus(path).getModificationTime()}")
+    return "\n".join([tables_dir.rstrip("/"), *marks])
+
+
 def stored_stage(spark: SparkSession, tables_dir: str, name: str,
                  build: Callable[[], DataFrame], schema_name: str | None = None,
                  partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()) -> DataFrame:
-    """Compute a stage once per application and folder and keep it as Parquet.
+    """Compute a stage once per application and state of the inputs; keep it as Parquet.
 
     ``partition_by`` names low-cardinality columns that readers filter on, so
     their filters prune whole folders; ``sort_within`` orders the rows of each
     file (a local sort, no shuffle) so range filters on those columns skip
     row groups by their min/max statistics.
     """
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, _inputs_now(spark, tables_dir), name)
     with _lock:
         cached = _stages.get(key)
     if cached is not None:

@@ -32,6 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def file_status(spark: SparkSession, path: str):
+    """What the path's own file system says of it (size, time, file or folder)."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target)
+
+
 def scratch_path(spark: SparkSession, tag: str) -> str:
     """A fresh, unique folder name below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/odflow-{tag}-{uuid.uuid4().hex[:12]}"

@@ -10,9 +10,11 @@ so the Parquet scan reads nothing else.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Columns every trip file must carry, with the type each is cast to.
 REQUIRED_TRIP_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -62,24 +64,50 @@ def reconcile_trips(df: DataFrame, where: str, keep: Sequence[str] = ()) -> Data
     return df.select(*cols)
 
 
+def _file_layouts(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
+    """The files of an input, grouped by schema.
+
+    Footers are read side by side, so a folder of many files takes little
+    longer than one.
+    """
+    def read(files: Sequence[str]) -> DataFrame:
+        return spark.read.option("recursiveFileLookup", "false").option("pathGlobFilter", "*.parquet").parquet(*files)
+
+    files = sorted(read([path]).inputFiles())
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda f: read([f]).schema, files)) if len(files) > 1 else [read([path]).schema for _ in files]
+    layouts: dict[str, tuple[StructType, list[str]]] = {}
+    for file, schema in zip(files, schemas):
+        layouts.setdefault(schema.json(), (schema, []))[1].append(file)
+    return list(layouts.values())
+
+
 def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Read every trip input and union them in one layout.
 
-    Each path (a Parquet file, a folder of files of one layout, or a glob) is
-    read with its own footer schema, so integer and floating columns never
-    meet in one reader.  Folders are read non-recursively and only their
-    ``*.parquet`` files are taken, so notes or manifests delivered beside the
-    data are ignored.
+    Each path is a Parquet file, a folder of files, or a glob.  Files are read
+    with their own schema, so integer and floating columns never meet in one
+    reader and a column that one file lacks is not taken for null.  An error
+    names every file without a required column and what it lacks.  Folders are
+    read non-recursively and only their ``*.parquet`` files are taken.
     """
     if isinstance(paths, str):
         paths = [paths]
     if not paths:
         raise ValueError("no trip inputs given")
-    parts = []
+    parts, faults = [], []
     for path in paths:
-        raw = (spark.read.option("recursiveFileLookup", "false")
-               .option("pathGlobFilter", "*.parquet").parquet(path))
-        parts.append(reconcile_trips(raw, path, keep))
+        for schema, files in _file_layouts(spark, path):
+            present = {f.name.lower() for f in schema.fields}
+            missing = [c for c, _ in REQUIRED_TRIP_COLUMNS if c.lower() not in present]
+            if missing:
+                faults += [f"{file}: {missing}" for file in files]
+            else:
+                parts.append(reconcile_trips(spark.read.schema(schema).parquet(*files), path, keep))
+    if faults:
+        raise MissingColumnsError("Missing columns in " + "; ".join(faults))
+    if not parts:
+        raise ValueError(f"no Parquet files in {list(paths)}")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

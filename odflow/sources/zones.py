@@ -81,6 +81,10 @@ def zone_coordinates(lookup: DataFrame, centers: dict[str, tuple[float, float]]
     return out.dropna(subset=["LocationID", "lat", "lon"]).dropDuplicates(["LocationID"])
 
 
+GEOJSON_SCHEMA = ("features array<struct<properties: struct<LocationID: string>, "
+                  "geometry: struct<type: string, coordinates: string>>>")
+
+
 def scan_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
     """Read boundary vertices: feature_id, LocationID, ring, is_hole, seq, x, y.
 
@@ -90,13 +94,14 @@ def scan_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path.lower().endswith((".json", ".geojson")):
         return spark.read.parquet(path)
-    raw = spark.read.option("multiLine", True).json(path)
+    # Coordinates nest one level deeper in a MultiPolygon, so they are read as text first.
+    raw = spark.read.option("multiLine", True).schema(GEOJSON_SCHEMA).json(path)
     feats = raw.select(F.posexplode("features").alias("feature_id", "f"))
     geom = F.col("f.geometry")
     polys = feats.select(
         "feature_id", F.col("f.properties.LocationID").cast("int").alias("LocationID"),
-        F.when(geom["type"] == "Polygon", F.array(geom["coordinates"]))
-        .otherwise(geom["coordinates"]).alias("polys"))
+        F.when(geom["type"] == "Polygon", F.array(F.from_json(geom["coordinates"], "array<array<array<double>>>")))
+        .otherwise(F.from_json(geom["coordinates"], "array<array<array<array<double>>>>")).alias("polys"))
     rings = (polys.select("feature_id", "LocationID", F.posexplode("polys").alias("part", "poly"))
              .select("feature_id", "LocationID", "part", F.posexplode("poly").alias("pring", "coords")))
     verts = rings.select(

@@ -26,7 +26,7 @@ from odflow.functions.calendar import DEFAULT_YEARS
 from odflow.operators.cleaning import keep_rule
 from odflow.plans import stages
 from odflow.plans.incremental import CubeStore
-from odflow.session import scratch_path
+from odflow.session import file_status, scratch_path
 from odflow.sources.tables import write_table
 from odflow.sources.trips import reconcile_trips
 
@@ -51,7 +51,7 @@ def trip_stream(spark: SparkSession, paths: Sequence[str], max_files_per_trigger
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         folder, name = p.rstrip("/").rsplit("/", 1)
-        if name.lower().endswith(".parquet"):
+        if file_status(spark, p).isFile():
             # A single file: watch its folder for that name only.
             reader = reader.option("pathGlobFilter", name)
             source = folder
@@ -74,7 +74,7 @@ def run_cube_stream(spark: SparkSession, paths: Sequence[str], store_root: str,
     store = CubeStore(spark, store_root, years)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        store.merge(batch)
+        store.merge(batch, batch=f"{checkpoint}#{batch_id}")
 
     writer = (trip_stream(spark, paths).writeStream
               .foreachBatch(merge_batch)
@@ -121,8 +121,11 @@ class HourlyPickupStore:
 def hourly_pickups(trips: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     """Kept trips per (pickup hour window, pickup zone)."""
     kept = trips.where(keep_rule(years))
-    return (kept.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
-                         .alias("window_start"), "PULocationID")
+    # Subtracting keeps the wall-clock time; truncating would pass through the
+    # session's time zone and shift hours that a clock change skips.
+    hour = F.expr("tpep_pickup_datetime - make_dt_interval(0, 0, minute(tpep_pickup_datetime), "
+                  "extract(second from tpep_pickup_datetime))")
+    return (kept.groupBy(hour.alias("window_start"), "PULocationID")
             .agg(F.count(F.lit(1)).cast("long").alias("trips")))
 
 
