@@ -144,3 +144,32 @@ def hub_stability(members: DataFrame, periods=TIME_PERIOD_NAMES) -> DataFrame:
                      (F.col("jaccard_sum") / F.col("zones")).alias("mean_jaccard"),
                      (F.col("same_hub") / F.col("zones")).alias("same_hub_share"))
             .orderBy(order[F.col("from_period")]))
+
+
+def match_hubs(members: DataFrame, names=TIME_PERIOD_NAMES) -> DataFrame:
+    """Number the hubs alike in all periods: (time_period, cluster_id, hub, hub_zones).
+
+    Hub numbers of a fit mean nothing outside their period.  Going through the
+    day, the pair of hubs from neighbouring periods that shares most zones gets
+    one number, then the next such pair, and hubs left over get new numbers;
+    the lowest zone breaks ties.  The member table has at most one row per
+    period and zone, so it is matched where the job starts.
+    """
+    zones: dict[str, dict[int, set[int]]] = {}
+    for r in members.select("time_period", "cluster_id", "PULocationID").distinct().collect():
+        zones.setdefault(r.time_period, {}).setdefault(r.cluster_id, set()).add(r.PULocationID)
+    rows, before, unused = [], {}, 0
+    for period in (n for n in names if n in zones):
+        here = zones[period]
+        pairs = sorted((-len(old & new), min(old), min(new), hub, cluster)
+                       for hub, old in before.items() for cluster, new in here.items() if old & new)
+        number: dict[int, int] = {}
+        for *_, hub, cluster in pairs:
+            if cluster not in number and hub not in number.values():
+                number[cluster] = hub
+        for cluster in sorted(here.keys() - number.keys(), key=lambda c: min(here[c])):
+            number[cluster] = unused
+            unused += 1
+        before = {number[c]: found for c, found in here.items()}
+        rows += [(period, c, number[c], sorted(found)) for c, found in here.items()]
+    return members.sparkSession.createDataFrame(rows, "time_period string, cluster_id int, hub int, hub_zones array<int>")

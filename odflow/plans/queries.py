@@ -389,3 +389,24 @@ def variable_corridors_scaled(spark: SparkSession, tables_dir: str) -> DataFrame
 def hub_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Agreement of the k-means hubs of each period with those of the next period."""
     return hubs.hub_stability(period_hub_kmeans(spark, tables_dir))
+
+
+def matched_hub_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per period from each hub to each zone, with hubs matched across periods.
+
+    A corridor keeps its origin through the day, so its swing is one of demand
+    and not of how the fits numbered their hubs.
+    """
+    matched = F.broadcast(hubs.match_hubs(period_hub_kmeans(spark, tables_dir)))
+    routes = (hub_routes_kmeans(spark, tables_dir).join(matched, ["time_period", "cluster_id"])
+              .select("time_period", F.col("hub").alias("cluster_id"), "DOLocationID", "num_trips", "hub_zones"))
+    root = scratch_path(spark, "matched-routes")
+    write_table(routes, root)
+    routes = read_table(spark, root)
+    stats = corridors.corridor_stats(routes.drop("hub_zones"))
+    key = ["cluster_id", "DOLocationID"]
+    passing = corridors.variable_corridors(stats).select(*key, F.lit(True).alias("passes"))
+    measures = ["max_volume", "min_nonzero_volume", "volume_ratio", "periods_with_flow"]
+    return (routes.join(stats.select(*key, *measures), key).join(passing, key, "left")
+            .select("time_period", F.col("cluster_id").alias("hub"), "DOLocationID", "hub_zones",
+                    F.col("num_trips").alias("trips"), *measures, F.coalesce("passes", F.lit(False)).alias("is_variable")))

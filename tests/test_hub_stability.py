@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from odflow.operators.hubs import hub_stability
+from odflow.operators.hubs import hub_stability, match_hubs
 
 MEMBER_SCHEMA = "time_period string, PULocationID int, cluster_id int"
 PERIODS = ("a", "b", "c")
@@ -77,3 +77,14 @@ def test_random_hubs_match_pair_counting(spark, seed):
 def test_trivial_partitions_count_as_agreeing(spark):
     members = [(p, z, 0) for p in PERIODS for z in (1, 2, 3)]
     check(spark, members)
+
+
+def test_matched_hubs_ignore_how_a_period_numbers_them(spark):
+    schema = "time_period string, PULocationID int, cluster_id int"
+    rows = [("morning_rush", z, z // 5) for z in range(1, 15)] + [("lunch", z, (z + 1) // 5) for z in range(1, 18)]
+    again = [(p, z, 9 - c if p == "lunch" else c) for p, z, c in rows]
+    found, renumbered = ({(r.time_period, r.hub): r.hub_zones for r in match_hubs(spark.createDataFrame(x, schema)).collect()}
+                         for x in (rows, again))
+    assert found == renumbered
+    assert found["morning_rush", 0] == [1, 2, 3, 4] and found["lunch", 0] == [1, 2, 3]
+    assert found["lunch", 2] == [9, 10, 11, 12, 13] and found["lunch", 3] == [14, 15, 16, 17]
