@@ -113,10 +113,6 @@ def _nearest(cents: F.Column) -> F.Column:
         i.alias("l"))))
 
 
-def _position() -> F.Column:
-    return F.struct(F.col("__x").alias("x"), F.col("__y").alias("y"))
-
-
 def _with_nearest(pr: DataFrame, centres: Centres, near: F.Column | None = None) -> DataFrame:
     """Rows with their centres (``__c``) and nearest centre (``__n``).
 
@@ -237,7 +233,8 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
     ``pr`` holds every point once per restart; only the restarts named in
     ``centres`` take part, and each (group, restart) stops on its own once
     its centres hold still.  Returns the centres and, per (group, restart),
-    the weighted cost of its last assignment.
+    the weighted cost of its last assignment; raises an error if some centres
+    still move after ``max_iter`` rounds.
     """
     cost: dict[tuple[str, int], float] = {}
     near = _nearest(F.col("__c")) if near is None else near
@@ -280,18 +277,23 @@ def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
             else:
                 moving[key] = cs
         active = moving
-    return {**done, **active}, cost
+    if active:
+        raise RuntimeError(f"k-means centres still move after {max_iter} rounds")
+    return done, cost
 
 
 def _reseed_empty(assigned: DataFrame, centres: Centres, empties) -> Centres:
-    """Move each empty cluster to the point farthest from its own centre."""
-    far = (assigned.groupBy(GROUP, "__r")
-           .agg(F.max_by(_position(), F.struct(F.col("__n.d") * F.col("__w"), "__id")).alias("p"))
+    """Move each empty cluster to a position of its own, the costliest ones first."""
+    costliest = Window.partitionBy(GROUP, "__r").orderBy(F.desc("cost"), F.desc("d"), "__x", "__y")
+    far = (assigned.groupBy(GROUP, "__r", "__x", "__y")
+           .agg(F.sum(F.col("__n.d") * F.col("__w")).alias("cost"), F.max("__n.d").alias("d"))
+           .withColumn("rank", F.row_number().over(costliest))
+           .where(F.col("rank") <= max(map(len, empties.values())))
            .collect())
     for row in far:
         key = (row[GROUP], int(row["__r"]))
-        for i in empties.get(key, []):
-            centres[key][i] = (row["p"]["x"], row["p"]["y"])
+        if row["rank"] <= len(empties.get(key, [])):
+            centres[key][empties[key][row["rank"] - 1]] = (row["__x"], row["__y"])
     return centres
 
 
@@ -301,7 +303,8 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     """Weighted k-means per group; returns the points with ``cluster`` and centre (cx, cy).
 
     ``k`` is a number or the name of a per-group column; each group uses
-    max(2, min(k, n)) clusters and needs at least two points.  All groups and
+    max(2, min(k, n)) clusters, but no more than it has distinct positions,
+    and needs at least two points.  All groups and
     ``n_init`` restarts are fitted together; each group keeps the restart with
     the lowest weighted within-cluster sum of squares.  Clusters are numbered
     by centre (x, then y), and a final round of assignments runs under that
@@ -312,8 +315,9 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
                          F.col(id_col).alias("__id"), F.col(x).alias("__x"), F.col(y).alias("__y"),
                          (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("__w"),
                          kcol.alias("__kreq"))
-    sizes = base.groupBy(GROUP).agg(F.count(F.lit(1)).alias("__n_pts"),
-                                    F.max("__kreq").alias("__kmax"))
+    sizes = (base.groupBy(GROUP, "__x", "__y").agg(F.count(F.lit(1)).alias("n"), F.max("__kreq").alias("k"))
+             .groupBy(GROUP).agg(F.sum("n").alias("__n_pts"), F.max("k").alias("__kmax"),
+                                 F.count(F.lit(1)).alias("__places")))
     # One row per group (bounded by the number of groups): the driver learns
     # each group's k, and fails early on a group too small to split.
     ks: dict[str, int] = {}
@@ -321,7 +325,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
     for row in size_rows:
         if row["__n_pts"] < 2:
             raise ValueError("k-means needs at least two points in every group")
-        ks[row[GROUP]] = max(2, min(int(row["__kmax"]), int(row["__n_pts"])))
+        ks[row[GROUP]] = min(max(2, int(row["__kmax"])), int(row["__places"]))
     if not ks:
         return points.limit(0).withColumn("cluster", F.lit(None).cast("int")) \
             .withColumn("cx", F.lit(None).cast("double")).withColumn("cy", F.lit(None).cast("double"))

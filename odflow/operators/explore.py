@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.calendar import weekday_name
 from odflow.operators.flows import flows_for_method
+from odflow.session import cut_lineage
 
 DEFAULT_DATES = ("2023-01-01", "2025-09-30")
 DEFAULT_HOURS = (0, 23)
@@ -262,37 +264,41 @@ def explorer_views(flows: DataFrame, dates=DEFAULT_DATES, hours=DEFAULT_HOURS,
                    method: str = "kmeans", holiday_only: bool = False,
                    origins: Sequence[int] | None = None, min_count: int = 50,
                    top_n: int = 150, pct: float | None = None) -> dict[str, DataFrame]:
-    """Every view of the explorer for one setting, as lazily planned DataFrames."""
+    """Every view of the explorer for one setting.
+
+    Only the views by date read the slice itself.  The others start from its
+    trips per cluster pair, hour and weekday, which are stored first: at most
+    168 rows per pair, however long the slice is.
+    """
     s = slice_flows(flows, dates, hours, method, holiday_only)
-    routes = filter_routes(route_totals(s), origins, min_count)
+    week = cut_lineage(s.groupBy("pickup", "dropoff", *COORDS, "pickup_hour", F.weekday("trip_date").alias("weekday"))
+                       .agg(F.min("trip_date").alias("trip_date"), F.sum("count").alias("count")))
+    routes = filter_routes(route_totals(week), origins, min_count)
     chosen = routes_above_percentile(routes, pct) if pct is not None else routes
     top = top_routes(chosen, top_n)
     return {
         "slice": s,
         "kpis": flow_kpis(s, dates),
         "daily_demand": daily_demand(s),
-        "hourly_demand": hourly_demand(s),
-        "od_matrix": od_matrix(s),
-        "share_of_peak": share_of_peak(od_matrix(s)),
-        "weekday_hour_grid": weekday_hour_grid(s),
-        "top_od_pairs": top_od_pairs(s),
-        "coverage_curve": coverage_curve(s),
-        "top_hourly_flows": top_hourly_flows(s),
+        "hourly_demand": hourly_demand(week),
+        "od_matrix": od_matrix(week),
+        "share_of_peak": share_of_peak(od_matrix(week)),
+        "weekday_hour_grid": weekday_hour_grid(week),
+        "top_od_pairs": top_od_pairs(week),
+        "coverage_curve": coverage_curve(week),
+        "top_hourly_flows": top_hourly_flows(week),
         "route_filter_domain": route_filter_domain(s),
         "top_routes": top,
         "rescale_flows": rescale_flows(top),
         "route_endpoints": route_endpoints(top),
         "route_paths": route_paths(top),
         "route_midpoints": route_midpoints(top),
-        "cluster_presence": cluster_presence(s),
+        "cluster_presence": cluster_presence(week),
     }
 
 
-def explorer_overview(views: dict[str, DataFrame]) -> DataFrame:
-    """One row per view of a session with its row count, in a single job."""
-    parts = [df.agg(F.lit(name).alias("view"), F.count(F.lit(1)).cast("long").alias("rows"))
+def explorer_rows(views: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all views but the slice: (view, row), each row a JSON object with every column."""
+    parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in views.items() if name != "slice"]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

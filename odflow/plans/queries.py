@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.calendar import TIME_PERIOD_NAMES
-from odflow.operators import clustering, corridors, explore, geometry, hubs, reports, volumes
+from odflow.operators import clustering, corridors, explore, geometry, hubs, network, reports, volumes
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows, stack_methods
 from odflow.plans import stages
@@ -59,9 +59,9 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read both trip layouts, clean, count per date/hour/zone pair and store the cube.
 
-    The cube is written as Parquet (an overwrite into a fresh folder, so a
-    rerun after a stop replaces a partial result) and returned as read back;
-    later queries of the same application reuse the stored table.
+    The cube is written as Parquet into a fresh folder, so a rerun never meets
+    a partial result, and returned as read back; later queries of the same
+    application reuse the stored table.
     """
     return cube(spark, tables_dir)
 
@@ -295,11 +295,10 @@ def stored_cluster_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_explorer_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every explorer view for the default setting, over the real cluster flows.
 
-    Returns one row per view with its row count; ``explore.explorer_views``
-    gives the views themselves.
+    Returns the rows of all views; ``explore.explorer_views`` gives the views
+    as tables of their own.
     """
-    views = explore.explorer_views(stored_cluster_flows(spark, tables_dir))
-    return explore.explorer_overview(views)
+    return explore.explorer_rows(explore.explorer_views(stored_cluster_flows(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -344,7 +343,7 @@ def period_hubs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     members = period_hub_kmeans(spark, tables_dir)
     root = scratch_path(spark, "period-hubs")
-    write_table(hubs.sorted_hub_members(members).coalesce(1), f"{root}/hub_members")
+    write_table(hubs.sorted_hub_members(members), f"{root}/hub_members")
     write_table(hub_centers(spark, tables_dir), f"{root}/hub_centers")
     write_table(hubs.hub_strength(members), f"{root}/hub_strength")
     return read_table(spark, f"{root}/hub_strength", "hub_strength")
@@ -410,3 +409,36 @@ def matched_hub_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (routes.join(stats.select(*key, *measures), key).join(passing, key, "left")
             .select("time_period", F.col("cluster_id").alias("hub"), "DOLocationID", "hub_zones",
                     F.col("num_trips").alias("trips"), *measures, F.coalesce("passes", F.lit(False)).alias("is_variable")))
+
+
+# ---------------------------------------------------------------------------
+# All result tables in one folder
+# ---------------------------------------------------------------------------
+
+def write_results(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
+    """Write every result table over the fitted clusters and hubs below ``out_dir``.
+
+    Later applications read them with ``read_table(spark, f"{out_dir}/{name}",
+    name)``.  Returns the names.  ``out_dir`` should be new for each run: a
+    table that is there already stops the run instead of being replaced.
+    """
+    flows, members = stored_cluster_flows(spark, tables_dir), period_hub_kmeans(spark, tables_dir)
+    strength = hubs.hub_strength(members)
+
+    def write(name: str, table: DataFrame, **layout) -> DataFrame:
+        write_table(table, f"{out_dir.rstrip('/')}/{name}", **layout)
+        return read_table(spark, f"{out_dir.rstrip('/')}/{name}", name)
+
+    write("trip_cube", cube(spark, tables_dir))
+    write("zone_centroids", centroids(spark, tables_dir))
+    write("cluster_flows", flows, partition_by=["Clustering"], sort_within=["trip_date", "pickup_hour"])
+    write("od_network", network.od_network(flows))
+    write("od_profile", network.od_profile(flows))
+    write("hub_members", hubs.sorted_hub_members(members))
+    write("hub_centers", hub_centers(spark, tables_dir))
+    write("hub_strength", strength)
+    routes = write("hub_routes", hub_routes_kmeans(spark, tables_dir))
+    write("variable_corridors", corridors.variable_corridors(corridors.corridor_stats(routes)))
+    write("ranked_routes", corridors.ranked_routes(routes, strength))
+    return ["trip_cube", "zone_centroids", "cluster_flows", "od_network", "od_profile", "hub_members", "hub_centers",
+            "hub_strength", "hub_routes", "variable_corridors", "ranked_routes"]

@@ -1,7 +1,6 @@
 """Stage tables: typed schemas, Parquet writes and reads.
 
-Each stage writes its result as a Parquet folder, replacing any earlier
-result, and later stages read it back with a declared schema so a drifted
+Each stage writes its result as a new Parquet folder, and later stages read it back with a declared schema so a drifted
 file fails loudly instead of being reinterpreted.
 """
 
@@ -56,16 +55,16 @@ SCHEMAS: dict[str, T.StructType] = {
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier result.
+    """Write ``df`` as Parquet at ``path``, which must not exist yet.
 
-    A rerun after a failed write replaces the partial output, so the stored
-    table always equals one complete run.  ``sort_within`` orders rows inside
-    each output file (the stored order of a table that promises one).
+    Nothing is ever replaced, so a stored table always equals one complete
+    run.  ``sort_within`` orders rows inside each output file (the stored
+    order of a table that promises one).
     """
     w = df
     if sort_within:
-        w = w.sortWithinPartitions(*sort_within)
-    writer = w.write.mode("overwrite")
+        w = w.sortWithinPartitions(*partition_by, *sort_within)
+    writer = w.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

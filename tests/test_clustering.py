@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from odflow.operators.clustering import dbscan, kmeans, kmeans_counts, standardize
+from odflow.operators.clustering import _lloyd, dbscan, kmeans, kmeans_counts, standardize
 
 
 def test_standardize_population_deviation(spark):
@@ -156,3 +156,24 @@ def test_dbscan_dense_cells_match_all_pairs(spark, seed):
     got = {r["LocationID"]: r["cluster"]
            for r in dbscan(df, eps=eps, min_samples=min_samples, x="x", y="y").collect()}
     assert got == brute_dbscan(pts, eps, min_samples)
+
+
+def test_kmeans_has_no_more_clusters_than_positions(spark):
+    df = spark.createDataFrame([(i, float(i % 3), 0.0, 1.0) for i in range(12)], "LocationID int, x double, y double, w double")
+    got = kmeans(df, k=5, x="x", y="y", weight="w", n_init=3, max_iter=20).collect()
+    assert {(r["cluster"], r["cx"]) for r in got} == {(0, 0.0), (1, 1.0), (2, 2.0)}
+
+
+def test_kmeans_tells_when_it_does_not_converge(spark):
+    df = spark.createDataFrame([(i, float(i * i % 37), float(i % 7), 1.0) for i in range(60)],
+                               "LocationID int, x double, y double, w double")
+    with pytest.raises(RuntimeError, match="still move"):
+        kmeans(df, k=6, x="x", y="y", weight="w", n_init=2, max_iter=1)
+
+
+def test_empty_clusters_move_to_different_positions(spark):
+    rows = spark.createDataFrame([("", 0, i, float(i), 0.0, 1.0) for i in range(5)],
+                                 "__g string, __r int, __id int, __x double, __y double, __w double")
+    centres = {("", 0): [(0.0, 0.0)] * 3}
+    found, _ = _lloyd(rows, centres, max_iter=20, tol=1e-12)
+    assert len(set(found[("", 0)])) == 3

@@ -1,6 +1,8 @@
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from odflow.operators import explore, network
 
@@ -69,3 +71,18 @@ def test_weekday_grid_nulls_and_order(spark):
     grid = explore.weekday_hour_grid(slice_rows(spark, rows)).collect()
     assert [r["pickup_day"] for r in grid] == ["Monday", "Tuesday"]
     assert grid[0]["h5"] == 3 and grid[0]["h7"] is None
+
+
+def test_explorer_rows_hold_the_values_of_every_view(spark):
+    flows = slice_rows(spark, [(dt.date(2024, 1, 2), 8, 1, 2, False, 60), (dt.date(2024, 1, 9), 8, 1, 2, False, 40),
+                               (dt.date(2024, 1, 3), 9, 2, 1, False, 70)]).withColumn("Clustering", F.lit("kmeans"))
+    views = explore.explorer_views(flows, dates=("2024-01-01", "2024-01-10"))
+    rows = explore.explorer_rows(views).collect()
+    found = {name: [json.loads(r["row"]) for r in rows if r["view"] == name] for name in views if name != "slice"}
+    assert found["kpis"] == [{"total_trips": 170, "mean_trips_per_day": 56, "span_days": 10}]
+    assert sorted(r["count"] for r in found["daily_demand"]) == [40, 60, 70]
+    assert {(r["pickup_hour"], r["count"]) for r in found["hourly_demand"]} == {(8, 100), (9, 70)}
+    assert [(r["rank"], r["pickup"], r["count"]) for r in sorted(found["top_routes"], key=lambda r: r["rank"])] == [(1, 1, 100), (2, 2, 70)]
+    assert {r["pickup_day"]: (r["h8"], r["h9"]) for r in found["weekday_hour_grid"]} == {"Tuesday": (100, None), "Wednesday": (None, 70)}
+    assert found["route_filter_domain"] == [{"clusters": [1, 2], "max_count": 70}]
+    assert all(found.values())

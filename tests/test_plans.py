@@ -4,8 +4,14 @@ tables are broadcast, and no Python runs per row."""
 import contextlib
 import io
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows
+from odflow.plans import queries
+from odflow.sources.tables import read_table
 from odflow.sources.trips import scan_trips
 
 
@@ -36,3 +42,15 @@ def test_cluster_labels_are_broadcast(spark, small_dir):
     plan = plan_of(cluster_flows(cube, labels, labels, centres, centres, "kmeans"))
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
+
+
+def test_result_tables_are_readable_from_their_folder(spark, small_dir, scratch):
+    names = queries.write_results(spark, small_dir, f"{scratch}/results")
+    tables = {name: read_table(spark, f"{scratch}/results/{name}", name) for name in names}
+    trips = tables["trip_cube"].agg(F.sum("count")).first()[0]
+    assert trips > 0
+    assert 0 < tables["od_network"].agg(F.sum("total_trips")).first()[0] <= trips
+    assert 0 < tables["hub_routes"].agg(F.sum("num_trips")).first()[0] <= trips
+    assert tables["hub_strength"].count() == tables["hub_centers"].count() > 0
+    with pytest.raises(AnalysisException):
+        queries.write_results(spark, small_dir, f"{scratch}/results")
