@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -23,14 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from odflow.llm.tables import stored, texts
+from odflow.llm.tables import joined_words, stored, texts
 
 SEQUENCE_TOKENS = 2048
 # Pieces packed together: enough that the last, partly filled sequences do not
 # count, few enough for one task.
 PIECES_PER_TASK = 200_000
 REMEMBERED = 500_000
-_WIDE = regex.compile(r"[ \n]+").split
 # Letters and the ASCII signs after them, which the tokenizer always parts.
 _PLAIN = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
@@ -61,13 +61,16 @@ class _Words(dict):
         for word, (letters, signs) in zip(words, cuts):
             self[word] = parts[letters] + parts[signs]
 
-    def encode(self, text: str) -> bytes:
-        words = _WIDE(text)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text, looking each distinct word up once."""
         if len(self) > REMEMBERED:
             self.clear()
-        if new := [word for word in set(words) if word not in self]:
+        return joined_words(pc.split_pattern_regex(texts, "[ \n]+"), self.known)
+
+    def known(self, words: list[str]) -> Iterator[bytes]:
+        if new := [word for word in words if word not in self]:
             self.learn(new)
-        return b"".join(map(self.__getitem__, words))
+        return map(self.__getitem__, words)
 
 
 @lru_cache(maxsize=2)
@@ -95,8 +98,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, length:
         words = _words(model.value)
         for batch in batches:
             rows = [(doc_id, at // step, at // 4, len(ids[at:at + step]) // 4, ids[at:at + step])
-                    for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for ids in [words.encode(text) + end] for at in range(0, len(ids), step)]
+                    for doc_id, found in zip(batch.column(0).to_pylist(), words.encode(batch.column(1)))
+                    for ids in [found + end] for at in range(0, len(ids), step)]
             if rows:
                 doc_id, *numbers, tokens = zip(*rows)
                 yield pa.RecordBatch.from_arrays(

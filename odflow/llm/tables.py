@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +30,18 @@ def stored(df: DataFrame, tag: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_words(split: pa.ListArray, encode: Callable[[list[str]], Iterable[bytes]], skip: int = 0) -> list[bytes]:
+    """The encoded words of each text side by side, without its first ``skip``.
+
+    ``encode`` gets every distinct word of the batch once.
+    """
+    words = split.flatten().dictionary_encode()
+    _, ends, data = pa.array(encode(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices).buffers()
+    ends, data = np.frombuffer(ends, np.int64), memoryview(data or b"")
+    bounds = np.cumsum([0, *pc.list_value_length(split).to_pylist()])
+    return [bytes(data[start:end]) for start, end in zip(ends[bounds[:-1] + skip].tolist(), ends[bounds[1:]].tolist())]
+
+
 def connected_components(links: DataFrame, a: str, b: str, max_rounds: int = 50) -> DataFrame:
     """The smallest id that each linked id reaches: rows (id, component).
 
