@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from odflow.llm.tables import connected_components, stored, texts
 
 WORDS_PER_SHINGLE = 5
-TREES, DEPTH = 24, 4
+# Trees start with three minwise shingles: a common passage then keeps fewer
+# documents together, and the deepest level decides the recall anyway.
+TREES, FIRST, DEPTH = 24, 3, 4
 SIGNATURE = 128  # minwise values per document; the first TREES * DEPTH choose the paths
 # Larger nodes branch on, which parts documents that only share a passage.  What
 # is still together after the last level is dealt into larger parts.
@@ -84,15 +86,15 @@ def _nodes(documents: DataFrame) -> DataFrame:
     step = 4 * DEPTH
     paths = documents.select("doc_id", F.posexplode(F.array(
         *(F.substring("minwise", 1 + step * tree, step) for tree in range(TREES)))).alias("tree", "path"))
-    open_, leaves = paths.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 4))), []
-    for level in range(2, DEPTH + 2):
+    open_, leaves = paths.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 4 * FIRST))), []
+    for level in range(FIRST + 1, DEPTH + 2):
         large = stored(open_.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > NODE_DOCUMENTS), "nodes")
         leaves.append(open_.join(large, "node", "left_anti").select("node", "doc_id"))
         if large.isEmpty():
             break
         deeper = (F.xxhash64("tree", F.substring("path", 1, 4 * level)) if level <= DEPTH else
                   F.xxhash64("node", F.pmod(F.xxhash64("tree", "doc_id"), F.ceil(F.col("n") / DEALT_DOCUMENTS))))
-        open_ = open_.join(large, "node").withColumn("node", deeper).drop("n")
+        open_ = stored(open_.join(large, "node").withColumn("node", deeper).drop("n"), "open")
     else:  # near copies stay together on every path: deal them out, differently in each tree
         leaves.append(open_.select("node", "doc_id"))
     together = leaves[0]
