@@ -16,15 +16,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from odflow.llm.tables import texts
+from odflow.llm.tables import joined_words, texts
 
 # The public split pattern of the rank files this module reads.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A space at either end of a text or beside other white space of any script.
+WIDE_GAP = r"^ | $| [\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
+
 # Pieces and token pairs remembered per Python worker; beyond it the memory is
 # emptied and fills again, which costs time but changes no result.
 REMEMBERED = 500_000
@@ -133,13 +137,13 @@ class TextEncoder:
     def __init__(self, pairs: BytePairs, pattern: str = SPLIT):
         self.pairs = pairs
         self.first, self.later = _Words(pairs, pattern, ""), _Words(pairs, pattern, " ")
-        self.wide = regex.compile(r"^ | $| \s|\s ").search
 
-    def encode(self, text: str) -> bytes:
-        if self.wide(text):
-            return b"".join(map(self.first.__getitem__, self.first.find(text)))
-        first, *later = text.split(" ")
-        return self.first[first] + b"".join(map(self.later.__getitem__, later))
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        wide = pc.match_substring_regex(texts, WIDE_GAP)
+        split = pc.split_pattern(pc.if_else(wide, "", texts), " ")
+        later = joined_words(split, lambda words: map(self.later.__getitem__, words), skip=1)
+        return [b"".join(map(self.first.__getitem__, self.first.find(text))) if gaps else self.first[text.partition(" ")[0]] + rest
+                for text, gaps, rest in zip(texts.to_pylist(), wide.to_pylist(), later)]
 
 
 @lru_cache(maxsize=2)
@@ -166,7 +170,7 @@ def encode(docs: DataFrame, rank_path: str, pattern: str = SPLIT,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, pattern)
         for batch in batches:
-            ids = [encoder.encode(text) for text in batch.column(1).to_pylist()]
+            ids = encoder.encode(batch.column(1))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             lists = pa.ListArray.from_arrays(pa.array(ends.astype("i4")), values)
