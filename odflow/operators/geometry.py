@@ -23,8 +23,9 @@ from odflow.functions.projection import (
 )
 
 VERTEX_KEY = ("feature_id", "ring", "seq")
-# Rings whose absolute area (square metres) is below this are degenerate.
-MIN_AREA_M2 = 1e-3
+# Relative rounding error of a projected coordinate, with a margin for the
+# trigonometric steps of the projection.
+COORDINATE_ERROR = 2.0 ** -48
 
 
 def dedupe_vertices(vertices: DataFrame) -> DataFrame:
@@ -32,9 +33,13 @@ def dedupe_vertices(vertices: DataFrame) -> DataFrame:
     return vertices.dropDuplicates(list(VERTEX_KEY))
 
 
-def reproject_vertices(vertices: DataFrame, conic: LambertConic = NY_LONG_ISLAND_FTUS) -> DataFrame:
-    """Add geographic degrees and Web Mercator metres to State Plane vertices."""
-    lon, lat = lambert_to_geographic("x", "y", conic)
+def reproject_vertices(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS) -> DataFrame:
+    """Add geographic degrees and Web Mercator metres to the vertices.
+
+    ``x`` and ``y`` are in the projection ``conic``, or longitude and latitude
+    in degrees when it is None.
+    """
+    lon, lat = lambert_to_geographic("x", "y", conic) if conic else (F.col("x"), F.col("y"))
     v = vertices.withColumn("longitude", lon).withColumn("latitude", lat)
     mx, my = geographic_to_mercator("longitude", "latitude")
     return v.withColumn("merc_x", mx).withColumn("merc_y", my)
@@ -44,7 +49,8 @@ def ring_moments(projected: DataFrame, x: str = "merc_x", y: str = "merc_y") ->
     """Signed area and centroid of every ring, from consecutive vertex pairs.
 
     Returns LocationID, feature_id, ring, is_hole, area (signed by role:
-    shells positive, holes negative), cx, cy.
+    shells positive, holes negative), cx, cy, and area_error: how far rounded
+    coordinates alone can move the area.
     """
     w = Window.partitionBy("feature_id", "ring").orderBy("seq")
     first_x = F.first(x).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -60,6 +66,7 @@ def ring_moments(projected: DataFrame, x: str = "merc_x", y: str = "merc_y") ->
              .agg(F.sum(cross).alias("a2"),
                   F.sum((F.col("px") + F.col("qx")) * cross).alias("mx"),
                   F.sum((F.col("py") + F.col("qy")) * cross).alias("my"),
+                  F.sum(F.abs("px") + F.abs("py") + F.abs("qx") + F.abs("qy")).alias("reach"),
                   F.bool_or("is_hole").alias("is_hole"),
                   F.first("ox").alias("ox"), F.first("oy").alias("oy")))
     area = F.abs(F.col("a2")) / 2
@@ -68,24 +75,26 @@ def ring_moments(projected: DataFrame, x: str = "merc_x", y: str = "merc_y") ->
         F.when(F.col("is_hole"), -area).otherwise(area).alias("area"),
         (F.col("ox") + F.try_divide(F.col("mx"), F.col("a2") * 3)).alias("cx"),
         (F.col("oy") + F.try_divide(F.col("my"), F.col("a2") * 3)).alias("cy"),
+        ((F.abs("ox") + F.abs("oy")) * F.col("reach") * COORDINATE_ERROR).alias("area_error"),
     )
 
 
-def zone_centroids(vertices: DataFrame, conic: LambertConic = NY_LONG_ISLAND_FTUS,
+def zone_centroids(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS,
                    out: str = "degrees") -> DataFrame:
     """One area centroid per zone: LocationID, latitude, longitude.
 
-    All rings of all features of a zone form one shape.  Zones whose total
-    area is zero have no row.  ``out="mercator"`` returns Web Mercator metres
+    All rings of all features of a zone form one shape, however small they
+    are.  Zones whose total area is zero, up to the rounding of their
+    coordinates, have no row.  Boundaries in degrees, as GeoJSON files hold
+    them, take ``conic=None``.  ``out="mercator"`` returns Web Mercator metres
     in the same two columns instead of degrees.
     """
     rings = ring_moments(reproject_vertices(dedupe_vertices(vertices), conic))
-    rings = rings.where(F.abs("area") >= MIN_AREA_M2)
     zones = (rings.groupBy("LocationID")
-             .agg(F.sum("area").alias("area"),
+             .agg(F.sum("area").alias("area"), F.sum("area_error").alias("area_error"),
                   F.sum(F.col("area") * F.col("cx")).alias("wx"),
                   F.sum(F.col("area") * F.col("cy")).alias("wy"))
-             .where(F.col("area") >= MIN_AREA_M2))
+             .where(F.col("area") > F.col("area_error")))
     mx = F.col("wx") / F.col("area")
     my = F.col("wy") / F.col("area")
     if out == "mercator":

@@ -62,9 +62,13 @@ class CubeStore:
         return f"{self.cube_root}/version={version}"
 
     def manifest(self) -> DataFrame | None:
+        """What has been committed, or None before the first commit."""
         try:
             return self.spark.read.parquet(self.manifest_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            # No folder yet, or one without files after a stop in the first commit.
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     def version(self) -> int:

@@ -111,8 +111,10 @@ class HourlyPickupStore:
     def current(self) -> DataFrame:
         try:
             parts = self.spark.read.schema(HOURLY_SCHEMA).parquet(f"{self.root}/batches/*")
-        except AnalysisException:
-            # No batch written yet: the path does not exist.
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No batch written yet.
             return self.spark.createDataFrame([], HOURLY_SCHEMA)
         return (parts.groupBy("window_start", "PULocationID")
                 .agg(F.sum("trips").cast("long").alias("trips")))

@@ -73,6 +73,21 @@ def test_concave_shape(spark):
     assert a == pytest.approx(3) and x == pytest.approx(5 / 6) and y == pytest.approx(5 / 6)
 
 
+@pytest.mark.parametrize("side", [0.01, 1e-7])
+def test_boundaries_in_degrees_of_any_size(spark, side):
+    # A box of 1e-7 degrees covers about a square centimetre; zone 2 is a line there and back.
+    west, south = -74.0, 40.7
+    box = [(west, south), (west + side, south), (west + side, south + side), (west, south + side), (west, south)]
+    line = [(west, south), (west + side, south), (west + 2 * side, south), (west + side, south), (west, south)]
+    rows = [(zone, zone, 0, False, i, x, y) for zone, ring in ((1, box), (2, line)) for i, (x, y) in enumerate(ring)]
+    df = spark.createDataFrame(rows, "feature_id int, LocationID int, ring int, is_hole boolean, "
+                                     "seq int, x double, y double")
+    (found,) = zone_centroids(df, conic=None).collect()
+    assert found["LocationID"] == 1
+    assert found["longitude"] == pytest.approx(west + side / 2, abs=side / 100)
+    assert found["latitude"] == pytest.approx(south + side / 2, abs=side / 100)
+
+
 def test_zero_area_zone_and_copies(spark):
     # Zone 7 is a sliver with no area; zone 8's vertex rows are all given twice.
     square = [(990000.0, 190000.0), (991000.0, 190000.0), (991000.0, 191000.0), (990000.0, 191000.0)]
