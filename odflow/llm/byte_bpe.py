@@ -32,6 +32,8 @@ WIDE_GAP = r"^ | $| [\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 # Pieces and token pairs remembered per Python worker; beyond it the memory is
 # emptied and fills again, which costs time but changes no result.
 REMEMBERED = 500_000
+# Texts encoded together: enough to share their words, few enough for the memory.
+ROWS_AT_ONCE = 2_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -169,7 +171,7 @@ def encode(docs: DataFrame, rank_path: str, pattern: str = SPLIT,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, pattern)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             ids = encoder.encode(batch.column(1))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
