@@ -3,16 +3,39 @@
 Each stage takes (spark, docs, sf_dir) and works on all documents that the
 stage before it kept.  ``run`` writes every stage's result as Parquet and
 reads it again, so a stage never recomputes an earlier one.
+
+``docs`` has to come straight from Parquet files.  The dedup stages know a row
+by its file and its place there, because ids may be missing or repeated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odflow.llm import exact_dedup, near_dedup, passage_dedup, quality, queries
+from odflow.llm.tables import stored
 from odflow.session import scratch_path
 
+ROWS_PER_FILE = 1 << 40
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, the same on each read."""
+    file = F.col("_metadata.file_path").alias("__file")
+    files = stored(docs.select(file).distinct().withColumn("__first", (F.row_number().over(Window.orderBy("__file")) - 1) * F.lit(ROWS_PER_FILE)),
+                   "files")
+    return (docs.select("*", file, F.col("_metadata.row_index").alias("__index")).join(F.broadcast(files), "__file")
+            .select(*docs.columns, (F.col("__first") + F.col("__index")).alias("__row")))
+
+
+def _first_of_each(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """The row of each group (doc_id, group) that comes first by ``order``, then by id; missing ids come last."""
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "__row")
+    first = (rows.select("__row", place.alias("place")).join(groups.select(F.col("doc_id").alias("__row"), "group"), "__row")
+             .groupBy("group").agg(F.min("place").alias("place")).select("place.__row"))
+    return rows.join(first, "__row", "left_semi").drop("__row")
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that the line field scores as good, learned from ``labels``."""
@@ -22,12 +45,16 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of texts that are equal but for blanks."""
-    return docs.join(exact_dedup.exact_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    groups = exact_dedup.exact_duplicates(rows, id_col="__row").withColumn("group", F.col("keep_id"))
+    return _first_of_each(rows, groups, -F.char_length(F.coalesce("text", F.lit("")))).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return docs.join(near_dedup.near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    groups = near_dedup.near_duplicates(rows, id_col="__row").withColumn("group", F.col("component_id"))
+    return _first_of_each(rows, groups).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +62,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A character cut in half at the edge of a passage goes with the passage.
     """
-    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    found = passage_dedup.remove_repeats(docs, carry=rest)
+    rest = [c for c in docs.columns if c not in ("text", "n_chars")]
+    found = passage_dedup.remove_repeats(_numbered(docs), id_col="__row", carry=rest)
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return (found.select("doc_id", text.alias("text"), "carried.*")
+    return (found.select(text.alias("text"), "carried.*")
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
