@@ -75,7 +75,18 @@ def test_shards_are_even_and_keep_groups(documents):
     for r in rows:
         if 300 <= r.doc_id < 600:
             shards[r.doc_id % 50].add(r["shard"])
-    assert sum(len(s) == 1 for s in shards.values()) >= 40
+    assert all(len(s) == 1 for s in shards.values())
+    assert len({r["shard"] for r in rows if r.doc_id < 300}) == 3
+
+
+def test_only_groups_that_fit_no_shard_are_cut():
+    runs, cut = sharding.allot([(60, 0, 3), (2, 1, 40), (250, 1, 1), (7, 1, 10)], [100] * 6)
+    assert [sorted(n for n, _ in pieces) for pieces in cut] == [[50, 100, 100]]
+    assert {kind: sum(n for n, _ in found) for kind, found in runs.items()} == {(60, 0): 3, (2, 1): 40, (250, 1): 1, (7, 1): 10}
+    used = [0] * 6
+    for n, shard in [(n * size, shard) for (size, _), found in runs.items() for n, shard in found if shard < 6] + cut[0]:
+        used[shard] += n
+    assert max(used) <= 100 and sum(used) == 580
 
 
 def test_licence_phrases_with_positions(documents):
