@@ -10,11 +10,17 @@ which is small where text repeats.
 How often a phrase occurs in the parse already settles phrases that repeat as a
 whole.  Only distinct phrases with the same half window at their trigger can
 share a part, and only they are suffix-sorted, trigger by trigger.
+
+At the edges of a very common passage every text adds a phrase of its own to
+the same trigger.  Where these are too many for one sort, the range of windows
+around the trigger is halved: the windows of a half share a longer string, and
+phrases that differ there part.  A range of one window holds equal ones only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +42,25 @@ def _words(data: bytes, order: str) -> np.ndarray:
     return np.ndarray((len(data) - 7,), f"{order}u8", data, strides=(1,))
 
 
+def _hashes(data: bytes) -> np.ndarray:
+    """A hash of the ``TRIGGER`` bytes from every position."""
+    eight = _words(data, "<")
+    hashes = eight[:-8] * _A ^ (eight[8:] * _B)
+    hashes ^= hashes >> np.uint64(31)
+    hashes *= _C
+    return hashes & np.uint64(0xFFFFFFFF00000000)
+
+
 def parse(data: bytes, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of a text: hash at the trigger, phrase hash, first window, windows."""
     if len(data) < window:
         none = np.zeros(0, np.int64)
         return none, none, none, none
-    eight = _words(data, "<")
-    hashes = eight[:-8] * _A ^ (eight[8:] * _B)
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= _C
+    hashes = _hashes(data)
     reach, places = window - TRIGGER + 1, len(hashes)
     blocks = -(-places // reach)
     keyed = np.full(blocks * reach, np.iinfo(np.uint64).max, np.uint64)
-    keyed[:places] = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(places, dtype=np.uint64)
+    keyed[:places] = hashes | np.arange(places, dtype=np.uint64)
     keyed = keyed.reshape(blocks, reach)
     ahead = np.minimum.accumulate(keyed[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(keyed, axis=1).ravel()
@@ -133,6 +145,67 @@ def _partly_repeated(dictionary: DataFrame, window: int) -> DataFrame:
             .sortWithinPartitions("trigger").mapInArrow(run, f"doc_id {kind}, first long, end long"))
 
 
+def halves(content: bytes, top: int, low: int, high: int, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int, bytes]]:
+    """The two parts of a phrase: key, first window, ``top``, ``low``, ``high``, content.
+
+    ``top`` is how far the trigger lies behind the start of the phrase; -1 if
+    not known yet.  The phrase has windows with distances from ``low`` to
+    ``high`` to the trigger.  Equal windows have the same distance and key.
+    """
+    if top < 0:
+        reach, half = window - TRIGGER + 1, window // 2
+        top = int(_hashes(content[:window]).argmin())
+        low, high = (0, half - 1) if top < half else (half, reach - 1)
+    last, middle = top - (len(content) - window), (low + high) // 2
+    for a, b in ((low, middle), (middle + 1, high)):
+        far, near = min(b, top), max(a, last)
+        if far >= near:
+            key = xxhash.xxh3_64_intdigest(content[top - a:top - b + window], b << 16 | a)
+            yield key, top - far, far, a, b, content[top - far:top - near + window]
+
+
+def _halved(phrases: DataFrame, window: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies, starts, *phrase = (column.to_pylist() for column in batch.columns[1:])
+            parts = [(i, key, xxhash.xxh3_64_intdigest(content), copies[i], starts[i] + skip, top, low, high, content)
+                     for i, row in enumerate(zip(*phrase)) for key, skip, top, low, high, content in halves(*row, window)]
+            if parts:
+                at, key, piece, *others, content = zip(*parts)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(at)), *(pa.array(np.array(side, np.uint64).view(np.int64)) for side in (key, piece)),
+                     *(pa.array(side, pa.int64()) for side in others), pa.array(content, pa.binary())],
+                    ["doc_id", "key", "piece", "copies", "start", "top", "low", "high", "content"])
+
+    kind = phrases.schema["doc_id"].dataType.simpleString()
+    return (phrases.select("doc_id", "copies", "start", "content", "top", "low", "high")
+            .mapInArrow(run, f"doc_id {kind}, key long, piece long, copies long, start long, top long, low long, high long, content binary"))
+
+
+def _parted(phrases: DataFrame, window: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Part the phrases of triggers too large for one sort.
+
+    Returns the covered bytes (doc_id, first, end) of parts that repeat as a
+    whole, and a dictionary of the other parts by keys of bounded size.
+    """
+    covered, dictionaries = [], []
+    open_ = phrases.withColumns({"top": F.lit(-1), "low": F.lit(0), "high": F.lit(0)})
+    while True:
+        parts = stored(_halved(open_, window), "parts")
+        pieces = stored(parts.groupBy("key", "piece").agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "start")).alias("place"),
+                                                          F.max(F.length("content")).alias("size")), "pieces")
+        keys = stored(pieces.groupBy("key").agg((F.sum("size") > SORTED_BYTES).alias("large"), (F.min("piece") < F.max("piece")).alias("differ"))
+                      .where("differ").drop("differ"), "keys")
+        covered.append(parts.where("copies = 1").join(pieces.where("total > 1").select("key", "piece"), ["key", "piece"])
+                       .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.length("content")).alias("end")))
+        one = pieces.join(keys, "key").select("key", "piece", "total", "large", "place.*")
+        known = stored(parts.drop("copies").join(one, ["key", "piece", "doc_id", "start"]).withColumnRenamed("total", "copies"), "known")
+        dictionaries.append(known.where("not large").select(F.col("key").alias("trigger"), "copies", "doc_id", "start", "content"))
+        open_ = known.where("large")
+        if open_.isEmpty():
+            return covered, dictionaries
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
                    carry: Sequence[str] = ()) -> DataFrame:
     """Rows (doc_id, n_bytes, spans, kept, carried) for every text.
@@ -153,15 +226,25 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     distinct = stored(shared.where("not alike").groupBy("trigger", "phrase")
                       .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("place"))
                       .select("trigger", "phrase", "copies", "place.*"), "dictionary")
-    wanted = distinct.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "copies", "start", "windows")).alias("wanted"))
-    dictionary = (rows.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
-                  .select("doc_id", "w.trigger", "w.copies", "w.start",
-                          F.substring("text", (F.col("w.start") + 1).cast("int"), (F.col("w.windows") + window - 1).cast("int")).alias("content")))
+    large = stored(distinct.groupBy("trigger").agg(F.sum(F.col("windows") + window - 1).alias("size"))
+                   .where(F.col("size") > SORTED_BYTES).select("trigger"), "large")
+
+    def with_content(places: DataFrame) -> DataFrame:
+        wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "copies", "start", "windows")).alias("wanted"))
+        return (rows.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
+                .select("doc_id", "w.trigger", "w.copies", "w.start",
+                        F.substring("text", (F.col("w.start") + 1).cast("int"), (F.col("w.windows") + window - 1).cast("int")).alias("content")))
+
+    if large.isEmpty():
+        dictionary, parted = with_content(distinct), []
+    else:
+        parted, dictionaries = _parted(with_content(distinct.join(large, "trigger", "left_semi")), window)
+        dictionary = reduce(DataFrame.unionByName, dictionaries, with_content(distinct.join(large, "trigger", "left_anti")))
     whole = (shared.where("alike").select("doc_id", "start", "windows")
              .unionByName(shared.where("not alike").join(distinct.where("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"])
                           .select("doc_id", "start", "windows"))
              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + window - 1).alias("end")))
-    covered = (whole.unionByName(_partly_repeated(dictionary, window)).groupBy("doc_id")
+    covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(_partly_repeated(dictionary, window)).groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("covered")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

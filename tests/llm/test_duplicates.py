@@ -83,13 +83,10 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, block):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
-def test_repeated_passages_match_every_window(documents):
-    shared = " ".join(words(3, 120))
-    texts = [(1, " ".join(words(4, 60)) + shared + "x"), (2, shared[100:700] + " ".join(words(5, 90))), (3, "y" + shared[:399]),
-             (4, "a" * 1000), (5, None), (6, ""), (7, "é" * 150), (8, "ab cd " * 100), (9, " ".join(words(6, 400)))]
-    data, window = {i: (t or "").encode() for i, t in texts}, 400
+def check_passages(found, texts, window=400):
+    data = {i: (t or "").encode() for i, t in texts}
     times = Counter(d[i:i + window] for d in data.values() for i in range(len(d) - window + 1))
-    for r in passage_dedup.remove_repeats(documents(texts), window, carry=["kept"]).collect():
+    for r in found.collect():
         d = data[r.doc_id]
         gone = np.zeros(len(d), bool)
         for i in range(len(d) - window + 1):
@@ -100,6 +97,27 @@ def test_repeated_passages_match_every_window(documents):
         assert r.carried["kept"] == "x"
 
 
+def test_repeated_passages_match_every_window(documents):
+    shared = " ".join(words(3, 120))
+    texts = [(1, " ".join(words(4, 60)) + shared + "x"), (2, shared[100:700] + " ".join(words(5, 90))), (3, "y" + shared[:399]),
+             (4, "a" * 1000), (5, None), (6, ""), (7, "é" * 150), (8, "ab cd " * 100), (9, " ".join(words(6, 400)))]
+    check_passages(passage_dedup.remove_repeats(documents(texts), carry=["kept"]), texts)
+
+
+def test_a_very_common_passage_is_sorted_in_small_parts(documents, monkeypatch):
+    whole_sort = passage_dedup.repeated_windows
+
+    def small_sort(phrases, copies, window):
+        assert sum(map(len, phrases)) <= 2 * 20_000 + 1_000
+        return whole_sort(phrases, copies, window)
+
+    monkeypatch.setattr(passage_dedup, "SORTED_BYTES", 20_000)
+    monkeypatch.setattr(passage_dedup, "repeated_windows", small_sort)
+    shared = " ".join(words(3, 150))
+    texts = [(i, " ".join(words(100 + i, 40)) + shared[i % 3:] + " ".join(words(900 + i // 2, 40))) for i in range(300)]
+    check_passages(passage_dedup.remove_repeats(documents(texts), carry=["kept"]), texts)
+
+
 @pytest.mark.parametrize("tile_rows", [2048, 20])
 def test_similar_vectors_match_all_pairs(spark, tile_rows):
     rng = np.random.default_rng(1)
