@@ -12,6 +12,7 @@ Each module holds one operator as a function from DataFrames to DataFrames:
 * ``packing``          -- documents packed into fixed-length sequences
 * ``sharding``         -- balanced shards that keep linked documents together
 * ``licenses``         -- licence notices by rare words and their positions
+* ``collocations``     -- word pairs and triples that stand together more often than by chance
 
 ``queries`` applies them to the tables of a folder.
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, licenses, near_dedup, packing,
+from odflow.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, language_id, licenses, near_dedup, packing,
                         passage_dedup, quality, sharding)
 
 GOOD = 0.3
@@ -110,3 +110,8 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("phrase_hits").cast("long").alias("n_base"),
                         F.array_min("phrase_hits.start").alias("first_word"), F.array_max("phrase_hits.start").alias("last_word"),
                         joined("phrase_hits").alias("base_labels"), joined("hits").alias("labels"), "score")
+
+
+def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest two- and three-word phrases of every language."""
+    return collocations.collocations(_read(spark, tables_dir, "documents"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,13 @@ def stored(df: DataFrame, tag: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sliced(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose texts in ``column`` hold about ``size`` bytes; one longer text is a slice."""
+    block = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64)) // size
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def joined_words(split: pa.ListArray, encode: Callable[[list[str]], Iterable[bytes]], skip: int = 0) -> list[bytes]:
     """The encoded words of each text side by side, without its first ``skip``.
 
