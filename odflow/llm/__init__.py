@@ -13,6 +13,8 @@ Each module holds one operator as a function from DataFrames to DataFrames:
 * ``sharding``         -- balanced shards that keep linked documents together
 * ``licenses``         -- licence notices by rare words and their positions
 * ``collocations``     -- word pairs and triples that stand together more often than by chance
+* ``ranked_search``    -- the best documents for many queries, sharing their common words
+* ``vector_search``    -- approximate nearest neighbours with learned partitions
 
 ``queries`` applies them to the tables of a folder.
 """

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ INSIDE_PERCENT = 50
 # One word in 32 starts a chunk.
 CHUNK_BITS = 5
 # Text parsed or counted at once, and text whose phrases share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 8 << 20
+BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 8 << 20
 
 _UPPER, _ENDS = bytes(range(65, 91)), b".,;:!?\x0b\x0c\r"
 _NORMAL = bytes.maketrans(_UPPER + _ENDS + b"\t", _UPPER.lower() + b"\n" * len(_ENDS) + b" ")
@@ -129,9 +130,9 @@ def _blocks(dictionary: DataFrame, buckets: int, longest: int) -> DataFrame:
         ends, data, counts = np.frombuffer(ends, np.int64), memoryview(data), memoryview(counts.tobytes())
         edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
         pairs = list(zip(edges, edges[1:]))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(bucket[edges[:-1]]), pa.array([lang] * len(pairs)), pa.array([data[ends[a]:ends[b]] for a, b in pairs], pa.binary()),
-             pa.array([counts[8 * a:8 * b] for a, b in pairs], pa.binary())], ["bucket", "lang", "phrases", "counts"])
+        packed = ([zstandard.compress(data[ends[a]:ends[b]], 1) for a, b in pairs], [zstandard.compress(counts[8 * a:8 * b], 1) for a, b in pairs])
+        return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array([lang] * len(pairs)), *(pa.array(side, pa.binary()) for side in packed)],
+                                          ["bucket", "lang", "phrases", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[list, list]] = {}
@@ -155,11 +156,11 @@ def _frequent(table: pa.Table, min_count: int) -> pa.Table:
     parts = []
     for lang in table.column("lang").unique():
         rows = table.filter(pc.equal(table.column("lang"), lang))
-        letters = np.frombuffer(b"".join(rows.column("phrases").to_pylist()), np.uint8)
+        letters, counts = (b"".join(map(zstandard.decompress, rows.column(side).to_pylist())) for side in ("phrases", "counts"))
+        letters = np.frombuffer(letters, np.uint8)
         end = letters == 10
         phrases = _strings(letters[~end], np.diff(np.flatnonzero(end), prepend=-1) - 1)
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int64)
-        total = pa.table({"phrase": phrases, "f": counts}).group_by("phrase", use_threads=False).aggregate([("f", "sum")])
+        total = pa.table({"phrase": phrases, "f": np.frombuffer(counts, np.int64)}).group_by("phrase", use_threads=False).aggregate([("f", "sum")])
         total = total.filter(pc.or_(pc.greater_equal(total.column("f_sum"), min_count), pc.equal(total.column("phrase"), "")))
         parts.append(pa.table({"lang": pa.array([lang.as_py()] * len(total), pa.string()), "phrase": total.column("phrase"),
                                "f": total.column("f_sum")}))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, language_id, licenses, near_dedup, packing,
-                        passage_dedup, quality, sharding)
+                        passage_dedup, quality, ranked_search, sharding, vector_search)
 
 GOOD = 0.3
 
@@ -115,3 +115,14 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 strongest two- and three-word phrases of every language."""
     return collocations.collocations(_read(spark, tables_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return ranked_search.search(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _read(spark, tables_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
