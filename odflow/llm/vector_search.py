@@ -37,9 +37,9 @@ PAIRS_AT_ONCE = 1 << 18
 def neighbours(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` vectors with the largest inner product for each query, but not its ``own``."""
     found = []
-    for at in range(0, len(queries), 1024):
-        product = queries[at:at + 1024] @ vectors.T
-        product[np.arange(len(product)), own[at:at + 1024]] = -np.inf
+    for at in range(0, len(queries), 128):
+        product = queries[at:at + 128] @ vectors.T
+        product[np.arange(len(product)), own[at:at + 128]] = -np.inf
         found.append(np.argpartition(-product, count - 1, axis=1)[:, :count])
     return np.concatenate(found)
 
