@@ -77,6 +77,12 @@ NY_LONG_ISLAND_FTUS = LambertConic(
 )
 
 
+# Coordinate systems that boundaries may come in, by EPSG code; None for
+# longitude and latitude in degrees.
+DEGREES = "EPSG:4326"
+COORDINATE_SYSTEMS: dict[str, LambertConic | None] = {DEGREES: None, "EPSG:4269": None, "EPSG:2263": NY_LONG_ISLAND_FTUS}
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -11,10 +11,11 @@ coordinates (millions of metres) would otherwise cancel catastrophically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.functions.projection import (
+    COORDINATE_SYSTEMS,
     NY_LONG_ISLAND_FTUS,
     LambertConic,
     geographic_to_mercator,
@@ -36,11 +37,23 @@ def dedupe_vertices(vertices: DataFrame) -> DataFrame:
 def reproject_vertices(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS) -> DataFrame:
     """Add geographic degrees and Web Mercator metres to the vertices.
 
-    ``x`` and ``y`` are in the projection ``conic``, or longitude and latitude
-    in degrees when it is None.
+    ``x`` and ``y`` are in the coordinate system that the column ``crs`` names.
+    Tables without it are in the projection ``conic``, or hold longitude and
+    latitude in degrees when that is None.  An unknown system is an error.
     """
-    lon, lat = lambert_to_geographic("x", "y", conic) if conic else (F.col("x"), F.col("y"))
-    v = vertices.withColumn("longitude", lon).withColumn("latitude", lat)
+    def degrees(system: LambertConic | None) -> Column:
+        return F.struct(*(c.alias(n) for c, n in zip(lambert_to_geographic("x", "y", system) if system else (F.col("x"), F.col("y")),
+                                                     ("lon", "lat"))))
+
+    if "crs" in vertices.columns:
+        place = F.when(F.lit(False), degrees(None))
+        for name, system in COORDINATE_SYSTEMS.items():
+            place = place.when(F.col("crs") == name, degrees(system))
+        place = place.otherwise(F.raise_error(F.concat(F.lit("unknown coordinate system: "), F.coalesce("crs", F.lit("none")))))
+    else:
+        place = degrees(conic)
+    v = (vertices.withColumn("__place", place).withColumn("longitude", F.col("__place.lon")).withColumn("latitude", F.col("__place.lat"))
+         .drop("__place"))
     mx, my = geographic_to_mercator("longitude", "latitude")
     return v.withColumn("merc_x", mx).withColumn("merc_y", my)
 
@@ -79,27 +92,32 @@ def ring_moments(projected: DataFrame, x: str = "merc_x", y: str = "merc_y") ->
     )
 
 
-def zone_centroids(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS,
-                   out: str = "degrees") -> DataFrame:
-    """One area centroid per zone: LocationID, latitude, longitude.
+def zone_outlines(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS,
+                  out: str = "degrees") -> DataFrame:
+    """Area centroid and rings of every zone: LocationID, latitude, longitude, outer_rings, holes.
 
     All rings of all features of a zone form one shape, however small they
     are.  Zones whose total area is zero, up to the rounding of their
-    coordinates, have no row.  Boundaries in degrees, as GeoJSON files hold
-    them, take ``conic=None``.  ``out="mercator"`` returns Web Mercator metres
-    in the same two columns instead of degrees.
+    coordinates, have no row.  ``conic`` is the projection of tables that do
+    not name their coordinate system, see ``reproject_vertices``.
+    ``out="mercator"`` returns Web Mercator metres in the same two columns
+    instead of degrees.
     """
     rings = ring_moments(reproject_vertices(dedupe_vertices(vertices), conic))
     zones = (rings.groupBy("LocationID")
              .agg(F.sum("area").alias("area"), F.sum("area_error").alias("area_error"),
                   F.sum(F.col("area") * F.col("cx")).alias("wx"),
-                  F.sum(F.col("area") * F.col("cy")).alias("wy"))
+                  F.sum(F.col("area") * F.col("cy")).alias("wy"),
+                  F.count_if(~F.col("is_hole")).cast("int").alias("outer_rings"),
+                  F.count_if("is_hole").cast("int").alias("holes"))
              .where(F.col("area") > F.col("area_error")))
-    mx = F.col("wx") / F.col("area")
-    my = F.col("wy") / F.col("area")
-    if out == "mercator":
-        return zones.select(F.col("LocationID").cast("int").alias("LocationID"),
-                            my.alias("latitude"), mx.alias("longitude"))
-    lon, lat = mercator_to_geographic(mx, my)
-    return zones.select(F.col("LocationID").cast("int").alias("LocationID"),
-                        lat.alias("latitude"), lon.alias("longitude"))
+    x, y = F.col("wx") / F.col("area"), F.col("wy") / F.col("area")
+    lon, lat = (x, y) if out == "mercator" else mercator_to_geographic(x, y)
+    return zones.select(F.col("LocationID").cast("int").alias("LocationID"), lat.alias("latitude"), lon.alias("longitude"),
+                        "outer_rings", "holes")
+
+
+def zone_centroids(vertices: DataFrame, conic: LambertConic | None = NY_LONG_ISLAND_FTUS,
+                   out: str = "degrees") -> DataFrame:
+    """One area centroid per zone: LocationID, latitude, longitude (see ``zone_outlines``)."""
+    return zone_outlines(vertices, conic, out).select("LocationID", "latitude", "longitude")

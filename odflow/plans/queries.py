@@ -9,17 +9,20 @@ are stored once per application and folder, see ``odflow.plans.stages``.
 
 from __future__ import annotations
 
+from functools import reduce
+from hashlib import md5
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odflow.functions.calendar import TIME_PERIOD_NAMES
+from odflow.functions.calendar import DAYPART_NAMES, TIME_PERIOD_NAMES
 from odflow.operators import clustering, corridors, explore, geometry, hubs, network, reports, volumes
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows, stack_methods
 from odflow.plans import stages
-from odflow.session import scratch_path
+from odflow.session import checkpoint_root, scratch_path
+from odflow.sources.published import ResultFolder
 from odflow.sources.tables import read_table, write_table
 from odflow.sources.zones import scan_zone_shapes, zone_coordinates
 
@@ -59,11 +62,13 @@ def lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_cube_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read both trip layouts, clean, count per date/hour/zone pair and store the cube.
 
-    The cube is written as Parquet into a fresh folder, so a rerun never meets
-    a partial result, and returned as read back; later queries of the same
-    application reuse the stored table.
+    The cube is published as Parquet in place of the one of an earlier run and
+    returned as read back.  A run that stops midway leaves the earlier one.
     """
-    return cube(spark, tables_dir)
+    results = ResultFolder(spark, results_of(spark, tables_dir, "trip-cube"))
+    results.write("trip_cube", cube(spark, tables_dir))
+    results.publish()
+    return results.read("trip_cube")
 
 
 def trip_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +297,24 @@ def stored_cluster_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                                partition_by=["Clustering"], sort_within=["trip_date", "pickup_hour"])
 
 
+def clustered_od_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per daypart between the fitted zone clusters, with the zones of each.
+
+    Publishes the network (``od_network``) and its six-hour profile
+    (``od_profile``) in place of those of an earlier run.
+    """
+    results = ResultFolder(spark, results_of(spark, tables_dir, "clustered-network"))
+    flows = stored_cluster_flows(spark, tables_dir)
+    results.write("od_profile", network.od_profile(flows))
+    net = results.write("od_network", network.od_network(flows))
+    results.publish()
+    for side in ("pickup", "dropoff"):
+        zones = (side_kmeans(spark, tables_dir, side).groupBy(F.col("cluster").alias(side))
+                 .agg(F.sort_array(F.collect_list("LocationID")).alias(f"{side}_zones")))
+        net = net.join(F.broadcast(zones), side)  # one row per cluster
+    return net.select("pickup", "dropoff", "pickup_zones", "dropoff_zones", *DAYPART_NAMES, "total_trips")
+
+
 def flow_explorer_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every explorer view for the default setting, over the real cluster flows.
 
@@ -415,30 +438,56 @@ def matched_hub_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # All result tables in one folder
 # ---------------------------------------------------------------------------
 
-def write_results(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
-    """Write every result table over the fitted clusters and hubs below ``out_dir``.
-
-    Later applications read them with ``read_table(spark, f"{out_dir}/{name}",
-    name)``.  Returns the names.  ``out_dir`` should be new for each run: a
-    table that is there already stops the run instead of being replaced.
+# What the trips of each table add up to, where a table accounts for trips.
+RESULT_TRIPS = {
+    "trip_cube": "coalesce(sum(count), 0)",
+    "cluster_flows": "coalesce(sum(count) filter (where Clustering = 'kmeans'), 0)",
+    "hub_members": "coalesce(sum(total_pickups), 0)",
+    "hub_centers": "null",
+    "hub_strength": "coalesce(sum(total_pickups), 0)",
+    "od_network": "coalesce(sum(total_trips), 0)",
+    "od_profile": "coalesce(sum(trip_count), 0)",
+    "hub_routes": "coalesce(sum(num_trips), 0)",
+    "variable_corridors": "null",
+    "ranked_routes": "null",
+}
+
+
+def write_results(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Publish the ten result tables in ``out_dir``, in place of those of an earlier run.
+
+    Everything runs over the fitted clusters and hubs.  Later applications read
+    the tables with ``ResultFolder(spark, out_dir).read(name)``.  Returns one
+    row per table: table_name, rows, and the trips that it accounts for.
     """
+    results = ResultFolder(spark, out_dir)
     flows, members = stored_cluster_flows(spark, tables_dir), period_hub_kmeans(spark, tables_dir)
-    strength = hubs.hub_strength(members)
-
-    def write(name: str, table: DataFrame, **layout) -> DataFrame:
-        write_table(table, f"{out_dir.rstrip('/')}/{name}", **layout)
-        return read_table(spark, f"{out_dir.rstrip('/')}/{name}", name)
-
-    write("trip_cube", cube(spark, tables_dir))
-    write("zone_centroids", centroids(spark, tables_dir))
-    write("cluster_flows", flows, partition_by=["Clustering"], sort_within=["trip_date", "pickup_hour"])
-    write("od_network", network.od_network(flows))
-    write("od_profile", network.od_profile(flows))
-    write("hub_members", hubs.sorted_hub_members(members))
-    write("hub_centers", hub_centers(spark, tables_dir))
-    write("hub_strength", strength)
-    routes = write("hub_routes", hub_routes_kmeans(spark, tables_dir))
-    write("variable_corridors", corridors.variable_corridors(corridors.corridor_stats(routes)))
-    write("ranked_routes", corridors.ranked_routes(routes, strength))
-    return ["trip_cube", "zone_centroids", "cluster_flows", "od_network", "od_profile", "hub_members", "hub_centers",
-            "hub_strength", "hub_routes", "variable_corridors", "ranked_routes"]
+    results.write("trip_cube", cube(spark, tables_dir))
+    results.write("cluster_flows", flows, partition_by=["Clustering"], sort_within=["trip_date", "pickup_hour"])
+    results.write("hub_members", hubs.sorted_hub_members(members))
+    results.write("hub_centers", hub_centers(spark, tables_dir))
+    strength = results.write("hub_strength", hubs.hub_strength(members))
+    results.write("od_network", network.od_network(flows))
+    results.write("od_profile", network.od_profile(flows))
+    routes = results.write("hub_routes", hub_routes_kmeans(spark, tables_dir))
+    results.write("variable_corridors", corridors.variable_corridors(corridors.corridor_stats(routes)))
+    results.write("ranked_routes", corridors.ranked_routes(routes, strength))
+    results.publish()
+    return result_summary(results)
+
+
+def result_summary(results: ResultFolder) -> DataFrame:
+    """Rows and trips of each published table."""
+    parts = [results.read(name).agg(F.count("*").alias("rows"), F.expr(trips).cast("long").alias("trips"))
+             .select(F.lit(name).alias("table_name"), "rows", "trips") for name, trips in RESULT_TRIPS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def results_of(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder where a job keeps its results for these inputs, from one run to the next."""
+    return f"{checkpoint_root(spark)}/odflow-results/{job}-{md5(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def publish_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole analysis and publish its ten tables where later applications find them."""
+    return write_results(spark, tables_dir, results_of(spark, tables_dir, "analysis"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,12 @@ class MissingColumnsError(ValueError):
     """A trip input lacks required columns."""
 
 
+def missing_columns(schema: StructType) -> list[str]:
+    """The required columns that a trip file of this schema lacks."""
+    present = {f.name.lower() for f in schema.fields}
+    return [c for c, _ in REQUIRED_TRIP_COLUMNS if c.lower() not in present]
+
+
 def require_columns(df: DataFrame, names: Iterable[str], where: str) -> None:
     """Raise naming the input and every required column it lacks.
 
@@ -45,26 +51,40 @@ def require_columns(df: DataFrame, names: Iterable[str], where: str) -> None:
         raise MissingColumnsError(f"Missing columns in {where}: {missing}")
 
 
+def source_file(df: DataFrame) -> Column:
+    """The name of the delivered file: its own column, or the name of the file read."""
+    for field in df.schema.fields:
+        if field.name.lower() == SOURCE_FILE:
+            return F.col(field.name).cast("string").alias(SOURCE_FILE)
+    return F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias(SOURCE_FILE)
+
+
 def reconcile_trips(df: DataFrame, where: str, keep: Sequence[str] = ()) -> DataFrame:
     """Select the required columns, cast to the common layout.
 
     ``source_file`` is kept when present (else filled from the input file
-    name), plus any extra ``keep`` columns that exist.
+    name), plus any extra ``keep`` columns that exist.  A number that is NaN
+    where an id belongs is a missing id; times may come as text.
     """
     require_columns(df, [c for c, _ in REQUIRED_TRIP_COLUMNS], where)
-    cols = [F.col(c).cast(t).alias(c) for c, t in REQUIRED_TRIP_COLUMNS]
     present = {f.name.lower(): f.name for f in df.schema.fields}
-    if SOURCE_FILE in present:
-        cols.append(F.col(present[SOURCE_FILE]).cast("string").alias(SOURCE_FILE))
-    else:
-        cols.append(F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias(SOURCE_FILE))
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("float", "double")}
+
+    def cast(name: str, kind: str) -> Column:
+        given = F.col(present[name.lower()])
+        if kind == "int" and present[name.lower()] in floating:
+            given = F.when(~F.isnan(given), given)
+        return given.cast(kind).alias(name)
+
+    cols = [cast(c, t) for c, t in REQUIRED_TRIP_COLUMNS]
+    cols.append(source_file(df))
     for extra in keep:
         if extra.lower() in present and extra != SOURCE_FILE:
             cols.append(F.col(present[extra.lower()]).alias(extra))
     return df.select(*cols)
 
 
-def _file_layouts(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
+def file_layouts(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
     """The files of an input, grouped by schema.
 
     Footers are read side by side, so a folder of many files takes little
@@ -97,9 +117,8 @@ def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[s
         raise ValueError("no trip inputs given")
     parts, faults = [], []
     for path in paths:
-        for schema, files in _file_layouts(spark, path):
-            present = {f.name.lower() for f in schema.fields}
-            missing = [c for c, _ in REQUIRED_TRIP_COLUMNS if c.lower() not in present]
+        for schema, files in file_layouts(spark, path):
+            missing = missing_columns(schema)
             if missing:
                 faults += [f"{file}: {missing}" for file in files]
             else:

@@ -8,9 +8,10 @@ borough's centre, matched exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odflow.functions.projection import DEGREES
 from odflow.session import broadcast_checked
 
 # Accepted spellings (lower case) of each lookup column.
@@ -81,34 +82,51 @@ def zone_coordinates(lookup: DataFrame, centers: dict[str, tuple[float, float]]
     return out.dropna(subset=["LocationID", "lat", "lon"]).dropDuplicates(["LocationID"])
 
 
-GEOJSON_SCHEMA = ("features array<struct<properties: struct<LocationID: string>, "
-                  "geometry: struct<type: string, coordinates: string>>>")
+# Coordinates nest one level deeper in a MultiPolygon, so they are read as text first.
+FEATURE_SCHEMA = "struct<properties: struct<LocationID: string>, geometry: struct<type: string, coordinates: string>>"
+COLLECTION_SCHEMA = f"crs struct<properties: struct<name: string>>, features array<{FEATURE_SCHEMA}>"
+# Files with one feature a line, which Spark reads in parts.
+FEATURE_LINES = (".geojsonl", ".geojsonseq", ".ndjson")
 
 
-def scan_zone_shapes(spark: SparkSession, path: str) -> DataFrame:
-    """Read boundary vertices: feature_id, LocationID, ring, is_hole, seq, x, y.
+def _named_crs(name: Column) -> Column:
+    """"EPSG:<code>" from the ways in which boundary files write a coordinate system."""
+    return (F.when(name.isNull() | name.contains("CRS84"), DEGREES)
+            .otherwise(F.concat(F.lit("EPSG:"), F.regexp_extract(name, r"(\d+)$", 1))))
 
-    Parquet vertex tables are read as they are; a GeoJSON FeatureCollection of
-    Polygon / MultiPolygon features (properties ``LocationID``) is exploded to
-    the same vertex rows, with ring 0 of each polygon as its shell.
+
+def scan_zone_shapes(spark: SparkSession, path: str, crs: str | None = None) -> DataFrame:
+    """Read boundary vertices: feature_id, LocationID, ring, is_hole, seq, x, y, crs.
+
+    Parquet vertex tables are read as they are; ``crs`` adds their coordinate
+    system where they do not state one.  GeoJSON features of type Polygon or
+    MultiPolygon (property ``LocationID``) become the same vertex rows, with
+    the first ring of each polygon as its shell.  They come as collections
+    (``.json``, ``.geojson``) or one a line (``.geojsonl``), and hold longitude
+    and latitude in degrees unless ``crs`` or the file says otherwise.
     """
-    if not path.lower().endswith((".json", ".geojson")):
-        return spark.read.parquet(path)
-    # Coordinates nest one level deeper in a MultiPolygon, so they are read as text first.
-    raw = spark.read.option("multiLine", True).schema(GEOJSON_SCHEMA).json(path)
-    feats = raw.select(F.posexplode("features").alias("feature_id", "f"))
-    geom = F.col("f.geometry")
-    polys = feats.select(
-        "feature_id", F.col("f.properties.LocationID").cast("int").alias("LocationID"),
-        F.when(geom["type"] == "Polygon", F.array(F.from_json(geom["coordinates"], "array<array<array<double>>>")))
-        .otherwise(F.from_json(geom["coordinates"], "array<array<array<array<double>>>>")).alias("polys"))
-    rings = (polys.select("feature_id", "LocationID", F.posexplode("polys").alias("part", "poly"))
-             .select("feature_id", "LocationID", "part", F.posexplode("poly").alias("pring", "coords")))
-    verts = rings.select(
-        "feature_id", "LocationID", "part", "pring",
-        F.posexplode("coords").alias("seq", "xy"))
-    return verts.select(
-        (F.col("feature_id") + 1).cast("int").alias("feature_id"), "LocationID",
-        (F.col("part") * 10000 + F.col("pring")).cast("int").alias("ring"),
-        (F.col("pring") > 0).alias("is_hole"), F.col("seq").cast("int").alias("seq"),
-        F.col("xy")[0].cast("double").alias("x"), F.col("xy")[1].cast("double").alias("y"))
+    kind = path.rstrip("/").lower()
+    if kind.endswith(FEATURE_LINES):
+        lines = spark.read.text(path).select(F.from_json("value", FEATURE_SCHEMA).alias("f"))
+        features = lines.select("f", F.lit(crs or DEGREES).alias("crs"))
+    elif kind.endswith((".json", ".geojson")):
+        raw = spark.read.option("multiLine", True).schema(COLLECTION_SCHEMA).json(path)
+        stated = F.lit(crs) if crs else _named_crs(F.col("crs.properties.name"))
+        features = raw.select(stated.alias("crs"), F.explode("features").alias("f"))
+    else:
+        vertices = spark.read.parquet(path)
+        return vertices.withColumn("crs", F.lit(crs)) if crs else vertices
+    geometry = F.col("f.geometry")
+    polygons = features.select(
+        # A feature is known by its content, so a repeated one counts once.
+        F.xxhash64("f.properties.LocationID", geometry["type"], geometry["coordinates"]).alias("feature_id"),
+        F.col("f.properties.LocationID").cast("int").alias("LocationID"), "crs",
+        F.when(geometry["type"] == "Polygon", F.array(F.from_json(geometry["coordinates"], "array<array<array<double>>>")))
+        .otherwise(F.from_json(geometry["coordinates"], "array<array<array<array<double>>>>")).alias("polygons"))
+    key = ["feature_id", "LocationID", "crs"]
+    rings = (polygons.select(*key, F.posexplode("polygons").alias("part", "rings"))
+             .select(*key, "part", F.posexplode("rings").alias("place", "points")))
+    return (rings.select(*key, "part", "place", F.posexplode("points").alias("seq", "point"))
+            .select("feature_id", "LocationID", (F.col("part") * 10000 + F.col("place")).cast("int").alias("ring"),
+                    (F.col("place") > 0).alias("is_hole"), F.col("seq").cast("int").alias("seq"),
+                    F.col("point")[0].alias("x"), F.col("point")[1].alias("y"), "crs"))

@@ -15,18 +15,19 @@ cells (dates x hours x zone pairs), not with the number of trips.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from odflow.functions.calendar import DEFAULT_YEARS
 from odflow.operators.cleaning import keep_rule
 from odflow.plans import stages
 from odflow.plans.incremental import CubeStore
 from odflow.session import file_status, scratch_path
+from odflow.sources.published import add_entries, read_entries
 from odflow.sources.tables import write_table
 from odflow.sources.trips import reconcile_trips
 
@@ -35,6 +36,9 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("PULocationID", T.IntegerType(), True),
     T.StructField("trips", T.LongType(), True),
 ])
+HOURLY_COMMIT_SCHEMA = "version long, batch string, level int, folder string"
+# Tables of one level that are merged into one of the next.
+FANOUT = 8
 
 
 def trip_stream(spark: SparkSession, paths: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
@@ -96,28 +100,52 @@ def streaming_trip_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 class HourlyPickupStore:
     """Trips per (pickup hour window, pickup zone), merged batch by batch.
 
-    Each batch's partial counts are written under ``batches/batch_id=N``
-    (overwritten on replay, so a batch counts once) and the table is their
-    sum, compacted on read.
+    Each batch writes a small table of partial counts.  As soon as a level has
+    ``FANOUT`` tables they are added up into one table of the next level, so
+    readers open few tables and each count is rewritten a few times only.  A
+    batch commits by listing all tables that are valid from then on, together
+    with its own name; a batch that is replayed finds its name and changes
+    nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write_batch(self, partial: DataFrame, batch_id: int) -> None:
-        write_table(partial, f"{self.root}/batches/batch_id={batch_id}")
+    def _commits(self) -> DataFrame:
+        return read_entries(self.spark, f"{self.root}/commits", HOURLY_COMMIT_SCHEMA)
 
-    def current(self) -> DataFrame:
-        try:
-            parts = self.spark.read.schema(HOURLY_SCHEMA).parquet(f"{self.root}/batches/*")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # No batch written yet.
+    def _live(self, commits: DataFrame) -> tuple[int, list[tuple[int, str]]]:
+        """The newest version and its tables (level, folder), a few per level."""
+        version = commits.agg(F.max("version")).first()[0] or 0
+        return version, [tuple(row) for row in commits.where(F.col("version") == version).select("level", "folder").collect()]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], HOURLY_SCHEMA)
-        return (parts.groupBy("window_start", "PULocationID")
-                .agg(F.sum("trips").cast("long").alias("trips")))
+        parts = self.spark.read.schema(HOURLY_SCHEMA).parquet(*(f"{self.root}/counts/{folder}" for folder in folders))
+        return parts.groupBy("window_start", "PULocationID").agg(F.sum("trips").alias("trips"))
+
+    def _write(self, counts: DataFrame) -> str:
+        folder = uuid.uuid4().hex[:12]
+        write_table(counts, f"{self.root}/counts/{folder}")
+        return folder
+
+    def write_batch(self, partial: DataFrame, batch: str) -> None:
+        """Add the counts of a batch, unless a batch of that name is in already."""
+        commits = self._commits()
+        if not commits.where(F.col("batch") == batch).isEmpty():
+            return
+        version, live = self._live(commits)
+        live.append((0, self._write(partial)))
+        level = 0
+        while len(full := [folder for at, folder in live if at == level]) >= FANOUT:
+            live = [table for table in live if table[0] != level] + [(level + 1, self._write(self._read(full)))]
+            level += 1
+        add_entries(self.spark, f"{self.root}/commits", [(version + 1, batch, *table) for table in live], HOURLY_COMMIT_SCHEMA)
+
+    def current(self) -> DataFrame:
+        return self._read([folder for _, folder in self._live(self._commits())[1]])
 
 
 def hourly_pickups(trips: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
@@ -137,7 +165,7 @@ def run_hourly_stream(spark: SparkSession, paths: Sequence[str], store_root: str
     store = HourlyPickupStore(spark, store_root)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(hourly_pickups(batch), batch_id)
+        store.write_batch(hourly_pickups(batch), f"{checkpoint}#{batch_id}")
 
     writer = (trip_stream(spark, paths).writeStream
               .foreachBatch(write_batch)

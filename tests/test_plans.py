@@ -5,13 +5,12 @@ import contextlib
 import io
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows
 from odflow.plans import queries
-from odflow.sources.tables import read_table
+from odflow.sources.published import ResultFolder
 from odflow.sources.trips import scan_trips
 
 
@@ -44,13 +43,21 @@ def test_cluster_labels_are_broadcast(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
-def test_result_tables_are_readable_from_their_folder(spark, small_dir, scratch):
-    names = queries.write_results(spark, small_dir, f"{scratch}/results")
-    tables = {name: read_table(spark, f"{scratch}/results/{name}", name) for name in names}
-    trips = tables["trip_cube"].agg(F.sum("count")).first()[0]
-    assert trips > 0
-    assert 0 < tables["od_network"].agg(F.sum("total_trips")).first()[0] <= trips
-    assert 0 < tables["hub_routes"].agg(F.sum("num_trips")).first()[0] <= trips
-    assert tables["hub_strength"].count() == tables["hub_centers"].count() > 0
-    with pytest.raises(AnalysisException):
-        queries.write_results(spark, small_dir, f"{scratch}/results")
+def test_result_tables_replace_those_of_an_earlier_run(spark, small_dir, scratch):
+    first = {r.table_name: r for r in queries.write_results(spark, small_dir, f"{scratch}/results").collect()}
+    results = ResultFolder(spark, f"{scratch}/results")
+    before = results.tables()
+    assert len(first) == 10 and set(before) == set(first)
+    located = first["od_network"].trips
+    assert 0 < located == first["od_profile"].trips == first["cluster_flows"].trips <= first["trip_cube"].trips
+    assert 0 < first["hub_routes"].trips == first["hub_strength"].trips == first["hub_members"].trips <= first["trip_cube"].trips
+    assert first["hub_centers"].trips is None and first["hub_centers"].rows == first["hub_strength"].rows > 0
+
+    stopped = ResultFolder(spark, f"{scratch}/results")
+    stopped.write("trip_cube", queries.cube(spark, small_dir).limit(1))  # a run that ends before it publishes
+    assert results.tables() == before and results.read("trip_cube").count() == first["trip_cube"].rows
+
+    assert {r.table_name: r for r in queries.write_results(spark, small_dir, f"{scratch}/results").collect()} == first
+    assert not set(results.tables().values()) & set(before.values())
+    with pytest.raises(ValueError, match="no table zones"):
+        results.read("zones")
