@@ -116,6 +116,16 @@ def fit(sample: np.ndarray, count: int = NEAREST, recall: float = RECALL) -> Rou
     return router
 
 
+def _fitted(sample: DataFrame, width: int, count: int, recall: float) -> Router:
+    """The router learned from a sample of bounded size, in a task of its own."""
+    def run(table: pa.Table) -> pa.Table:
+        router = fit(_table(table["vector"].combine_chunks().flatten(), width), count, recall)
+        return pa.table({"weights": pa.array([router.weights.tobytes()], pa.binary()), "cover": [router.cover]})
+
+    weights, cover = sample.groupBy(F.lit(0)).applyInArrow(run, "weights binary, cover double").first()
+    return Router(np.frombuffer(weights).reshape(width + 1, -1), cover)
+
+
 def nearest_in(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray,
                count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, vector and inner product of the nearest pairs, ties to smaller ids."""
@@ -182,9 +192,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, recall
         return vectors.sparkSession.createDataFrame([], result).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
     width, total = widths
     usable, asked = (rows.where(F.size("vector") == width) for rows in (usable, asked))
-    sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < SAMPLE).toArrow().combine_chunks()
-    id_type = sample.schema.field("vec_id").type
-    router = fit(_table(sample["vector"].combine_chunks().flatten(), width), count, recall)
+    id_type = usable.limit(0).toArrow().schema.field("vec_id").type
+    router = _fitted(usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < SAMPLE), width, count, recall)
     placed, sent = _tiles(usable, router, width, False), _tiles(asked, router, width, True)
     counts = [side.select("part", F.col("tiles").alias("others")).distinct() for side in (sent, placed)]
     work = None
