@@ -43,6 +43,12 @@ def scratch_path(spark: SparkSession, tag: str) -> str:
     return f"{checkpoint_root(spark)}/odflow-{tag}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder below a ``scratch_path`` of this run that nothing reads any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and forget its plan.
 
