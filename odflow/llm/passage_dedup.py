@@ -29,10 +29,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odflow.llm.tables import stored
+from odflow.session import remove_scratch, scratch_path
 
 WINDOW = 400
 TRIGGER = 16
 SORTED_BYTES = 2 << 20
+COMMON_PHRASES = 10_000
 
 _A, _B, _C = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -145,8 +147,8 @@ def _partly_repeated(dictionary: DataFrame, window: int) -> DataFrame:
             .sortWithinPartitions("trigger").mapInArrow(run, f"doc_id {kind}, first long, end long"))
 
 
-def halves(content: bytes, top: int, low: int, high: int, window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int, bytes]]:
-    """The two parts of a phrase: key, first window, ``top``, ``low``, ``high``, content.
+def halves(content: bytes, top: int, low: int, high: int, window: int = WINDOW) -> Iterator[tuple[int, ...]]:
+    """The two parts of a phrase: key, hash, first window, length, ``top``, ``low``, ``high``.
 
     ``top`` is how far the trigger lies behind the start of the phrase; -1 if
     not known yet.  The phrase has windows with distances from ``low`` to
@@ -161,49 +163,63 @@ def halves(content: bytes, top: int, low: int, high: int, window: int = WINDOW)
         far, near = min(b, top), max(a, last)
         if far >= near:
             key = xxhash.xxh3_64_intdigest(content[top - a:top - b + window], b << 16 | a)
-            yield key, top - far, far, a, b, content[top - far:top - near + window]
+            part = content[top - far:top - near + window]
+            yield key, xxhash.xxh3_64_intdigest(part), top - far, len(part), far, a, b
 
 
 def _halved(phrases: DataFrame, window: int) -> DataFrame:
+    """The parts of phrases without their bytes; ``whole`` is where the phrase itself starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             copies, starts, *phrase = (column.to_pylist() for column in batch.columns[1:])
-            parts = [(i, key, xxhash.xxh3_64_intdigest(content), copies[i], starts[i] + skip, top, low, high, content)
-                     for i, row in enumerate(zip(*phrase)) for key, skip, top, low, high, content in halves(*row, window)]
+            parts = [(i, key, piece, copies[i], starts[i], starts[i] + skip, *others)
+                     for i, row in enumerate(zip(*phrase)) for key, piece, skip, *others in halves(*row, window)]
             if parts:
-                at, key, piece, *others, content = zip(*parts)
+                at, key, piece, *others = zip(*parts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), *(pa.array(np.array(side, np.uint64).view(np.int64)) for side in (key, piece)),
-                     *(pa.array(side, pa.int64()) for side in others), pa.array(content, pa.binary())],
-                    ["doc_id", "key", "piece", "copies", "start", "top", "low", "high", "content"])
+                     *(pa.array(side, pa.int64()) for side in others)],
+                    ["doc_id", "key", "piece", "copies", "whole", "start", "size", "top", "low", "high"])
 
     kind = phrases.schema["doc_id"].dataType.simpleString()
-    return (phrases.select("doc_id", "copies", "start", "content", "top", "low", "high")
-            .mapInArrow(run, f"doc_id {kind}, key long, piece long, copies long, start long, top long, low long, high long, content binary"))
+    return (phrases.select("doc_id", "copies", "start", "content", "top", "low", "high").mapInArrow(
+        run, f"doc_id {kind}, key long, piece long, copies long, whole long, start long, size long, top long, low long, high long"))
 
 
 def _parted(phrases: DataFrame, window: int) -> tuple[list[DataFrame], list[DataFrame]]:
     """Part the phrases of triggers too large for one sort.
 
     Returns the covered bytes (doc_id, first, end) of parts that repeat as a
-    whole, and a dictionary of the other parts by keys of bounded size.
+    whole, and a dictionary of the other parts by keys of bounded size.  Only
+    parts that are still open keep their bytes, from one step to the next.
     """
-    covered, dictionaries = [], []
-    open_ = phrases.withColumns({"top": F.lit(-1), "low": F.lit(0), "high": F.lit(0)})
+    spark = phrases.sparkSession
+    covered, dictionaries, folder = [], [], scratch_path(spark, "parted")
+    phrases = phrases.withColumns({"key": F.lit(0).cast("long"), **{c: F.lit(v).cast("long") for c, v in (("top", -1), ("low", 0), ("high", 0))}})
+    columns = ["key", "copies", "doc_id", "start", "top", "low", "high", "content", "large"]
+    open_ = phrases.withColumn("large", F.lit(True)).select(columns)
+    step, schema = 0, open_.schema
     while True:
-        parts = stored(_halved(open_, window), "parts")
-        pieces = stored(parts.groupBy("key", "piece").agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "start")).alias("place"),
-                                                          F.max(F.length("content")).alias("size")), "pieces")
-        keys = stored(pieces.groupBy("key").agg((F.sum("size") > SORTED_BYTES).alias("large"), (F.min("piece") < F.max("piece")).alias("differ"))
-                      .where("differ").drop("differ"), "keys")
-        covered.append(parts.where("copies = 1").join(pieces.where("total > 1").select("key", "piece"), ["key", "piece"])
-                       .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.length("content")).alias("end")))
-        one = pieces.join(keys, "key").select("key", "piece", "total", "large", "place.*")
-        known = stored(parts.drop("copies").join(one, ["key", "piece", "doc_id", "start"]).withColumnRenamed("total", "copies"), "known")
+        open_.write.partitionBy("large").parquet(f"{folder}/{step}")
+        if step:
+            remove_scratch(spark, f"{folder}/{step - 1}/large=true")
+        known = spark.read.schema(schema).parquet(f"{folder}/{step}")
         dictionaries.append(known.where("not large").select(F.col("key").alias("trigger"), "copies", "doc_id", "start", "content"))
-        open_ = known.where("large")
-        if open_.isEmpty():
+        phrases = known.where("large")
+        if phrases.isEmpty():
             return covered, dictionaries
+        parts = stored(_halved(phrases, window), "parts")
+        pieces = stored(parts.groupBy("key", "piece").agg(
+            F.sum("copies").alias("total"), F.min(F.struct("doc_id", "start", "whole", "size", "top", "low", "high")).alias("place")), "pieces")
+        keys = stored(pieces.groupBy("key").agg((F.sum("place.size") > SORTED_BYTES).alias("large"), (F.min("piece") < F.max("piece")).alias("differ"))
+                      .where("differ").drop("differ"), "keys")
+        covered.append(parts.where("copies = 1").join(pieces.where("total > 1").select("key", "piece"), ["key", "piece"])
+                       .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("size")).alias("end")))
+        wanted = pieces.join(keys, "key").select("key", F.col("total").alias("copies"), "large", "place.*")
+        open_ = (phrases.select("doc_id", F.col("start").alias("whole"), F.col("content").alias("bytes")).join(wanted, ["doc_id", "whole"])
+                 .withColumn("content", F.substring("bytes", (F.col("start") - F.col("whole") + 1).cast("int"), F.col("size").cast("int")))
+                 .select(columns))
+        step += 1
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
@@ -219,10 +235,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        F.struct(F.lit(True).alias("_"), *carry).alias("carried"))
-    phrases = stored(_parsed(rows.select("doc_id", "text"), window), "phrases")
+    spark, found = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
+    phrases = _parsed(rows.select("doc_id", "text"), window)
+    phrases.write.parquet(found)
+    phrases = spark.read.schema(phrases.schema).parquet(found)
     triggers = stored(phrases.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") == F.max("phrase")).alias("alike"))
                       .where("n > 1").drop("n"), "triggers")
     shared = stored(phrases.join(triggers, "trigger"), "shared")
+    remove_scratch(spark, found)
     distinct = stored(shared.where("not alike").groupBy("trigger", "phrase")
                       .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("place"))
                       .select("trigger", "phrase", "copies", "place.*"), "dictionary")
@@ -240,9 +260,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     else:
         parted, dictionaries = _parted(with_content(distinct.join(large, "trigger", "left_semi")), window)
         dictionary = reduce(DataFrame.unionByName, dictionaries, with_content(distinct.join(large, "trigger", "left_anti")))
+    # No more than ``COMMON_PHRASES`` phrases can each have a larger share of all places than this.
+    common = F.col("copies") > (shared.count() // COMMON_PHRASES + 1)
+    again, key = distinct.where("copies > 1").select("trigger", "phrase", common.alias("common")), ["trigger", "phrase"]
+    often = F.broadcast(again.where("common"))
+    differing = shared.where("not alike")
     whole = (shared.where("alike").select("doc_id", "start", "windows")
-             .unionByName(shared.where("not alike").join(distinct.where("copies > 1").select("trigger", "phrase"), ["trigger", "phrase"])
-                          .select("doc_id", "start", "windows"))
+             .unionByName(differing.join(often, key).select("doc_id", "start", "windows"))
+             .unionByName(differing.join(often, key, "left_anti").join(again.where("not common"), key).select("doc_id", "start", "windows"))
              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + window - 1).alias("end")))
     covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(_partly_repeated(dictionary, window)).groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("covered")))
