@@ -122,7 +122,7 @@ def _fitted(sample: DataFrame, width: int, count: int, recall: float) -> Router:
         router = fit(_table(table["vector"].combine_chunks().flatten(), width), count, recall)
         return pa.table({"weights": pa.array([router.weights.tobytes()], pa.binary()), "cover": [router.cover]})
 
-    weights, cover = sample.groupBy(F.lit(0)).applyInArrow(run, "weights binary, cover double").first()
+    weights, cover = sample.withColumn("all", F.lit(0)).groupBy("all").applyInArrow(run, "weights binary, cover double").first()
     return Router(np.frombuffer(weights).reshape(width + 1, -1), cover)
 
 
