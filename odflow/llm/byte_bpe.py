@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from odflow.llm.tables import joined_words, texts
+from odflow.llm.tables import joined_words, sliced, texts
 
 # The public split pattern of the rank files this module reads.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,11 +29,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A space at either end of a text or beside other white space of any script.
 WIDE_GAP = r"^ | $| [\s\x0b\x1c-\x1f\x{85}\p{Z}]|[\s\x0b\x1c-\x1f\x{85}\p{Z}] "
 
-# Pieces and token pairs remembered per Python worker; beyond it the memory is
+# Entries in each of a worker's four memories of words, pieces and token pairs.
+# Only short ones enter, so the four stay below 200 MB together; a full one is
 # emptied and fills again, which costs time but changes no result.
-REMEMBERED = 500_000
-# Texts encoded together: enough to share their words, few enough for the memory.
-ROWS_AT_ONCE = 2_000
+REMEMBERED = 200_000
+# Bytes of text encoded together, enough to share many words.
+BYTES_AT_ONCE = 4 << 20
+DECODED_ROWS = 500
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -171,7 +173,7 @@ def encode(docs: DataFrame, rank_path: str, pattern: str = SPLIT,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value, pattern)
-        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
+        for batch in (part for whole in batches for part in sliced(whole, 1, BYTES_AT_ONCE)):
             ids = encoder.encode(batch.column(1))
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
@@ -194,7 +196,7 @@ def decode(encoded: DataFrame, rank_path: str, ids_col: str = "token_ids", out:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _encoder(ranks.value, SPLIT).pairs
-        for batch in batches:
+        for batch in (whole.slice(at, DECODED_ROWS) for whole in batches for at in range(0, len(whole), DECODED_ROWS)):
             column = batch.column(place)
             decoded = [None if not ids.is_valid else pairs.decode(ids.values.to_numpy(zero_copy_only=False).tolist())
                        for ids in column]
