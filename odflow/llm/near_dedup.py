@@ -23,11 +23,14 @@ from odflow.llm.tables import connected_components, stored, texts
 
 WORDS_PER_SHINGLE = 5
 # Trees start with three minwise shingles: a common passage then keeps fewer
-# documents together, and the deepest level decides the recall anyway.
-TREES, FIRST, DEPTH = 24, 3, 4
-SIGNATURE = 128  # minwise values per document; the first TREES * DEPTH choose the paths
+# documents together.
+TREES, FIRST, DEPTH = 24, 3, 8
+SIGNATURE = 128  # minwise values per document, which also choose the paths
+# The path of each tree starts this many values after that of the tree before.
+STRIDE = 4
 # Larger nodes branch on, which parts documents that only share a passage.  What
-# is still together after the last level is dealt into larger parts.
+# is still together after the last level is near copies for the most part; it is
+# dealt into larger parts.
 NODE_DOCUMENTS, DEALT_DOCUMENTS = 40, 1_000
 # A node proposes pairs whose signatures agree this much less than the
 # threshold: over four standard deviations of 128 minwise values.
@@ -83,9 +86,9 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def _nodes(documents: DataFrame) -> DataFrame:
     """Distinct groups of documents that meet in a leaf of some tree."""
-    step = 4 * DEPTH
+    values = F.concat("minwise", "minwise")
     paths = documents.select("doc_id", F.posexplode(F.array(
-        *(F.substring("minwise", 1 + step * tree, step) for tree in range(TREES)))).alias("tree", "path"))
+        *(F.substring(values, 1 + 4 * STRIDE * tree, 4 * DEPTH) for tree in range(TREES)))).alias("tree", "path"))
     open_, leaves = paths.withColumn("node", F.xxhash64("tree", F.substring("path", 1, 4 * FIRST))), []
     for level in range(FIRST + 1, DEPTH + 2):
         large = stored(open_.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") > NODE_DOCUMENTS), "nodes")

@@ -83,6 +83,18 @@ def test_near_duplicates_match_all_pairs(documents, monkeypatch, block):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_near_copies_among_many_documents_that_share_half_their_text(documents):
+    """Made-up documents with one common passage; every hundredth has a copy with two words changed."""
+    rng, common = random.Random(8), " ".join(words(7, 60))
+    texts = [(i, common + " " + " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(60))) for i in range(5000)]
+    for i in range(0, 5000, 100):
+        copy = texts[i][1].split()
+        copy[rng.randrange(5, 55)] = copy[rng.randrange(65, 115)] = "changed"
+        texts.append((10_000 + i, " ".join(copy)))
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(documents(texts)).collect()}
+    assert found == {i: i - 10_000 if i >= 10_000 else i for i, _ in texts}
+
+
 def check_passages(found, texts, window=400):
     data = {i: (t or "").encode() for i, t in texts}
     times = Counter(d[i:i + window] for d in data.values() for i in range(len(d) - window + 1))
