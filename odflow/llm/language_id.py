@@ -14,10 +14,10 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odflow.llm.tables import stored, texts
+from odflow.llm.tables import texts
 
 WORDS = re.compile(r"[^\W\d_]+").findall
 LONGEST_GRAM = 5
@@ -87,7 +87,7 @@ class LanguageModel:
         long texts merely because they are long.
         """
         words = WORDS(text.lower())
-        if not words or not self.languages:
+        if not self.languages or not any(map(str.isalpha, "".join(words))):
             return "und", 0.0
         mean = self.score_words(words).mean(axis=0)
         odds = np.exp(mean - mean.max())
@@ -96,15 +96,17 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
-          max_texts: int = 20_000, max_words: int = 50_000) -> LanguageModel:
-    """Fit a model on about ``max_texts`` rows with a language and a text.
+          max_texts: int = 5_000, max_words: int = 50_000) -> LanguageModel:
+    """Fit a model on about ``max_texts`` rows of each language.
 
-    The rows are drawn by a hash of their id.  Of each language the
-    ``max_words`` most frequent words are kept, so the model has a fixed size.
+    The rows are drawn by a hash of their id, so a rare language keeps all of
+    its texts.  Of each language the ``max_words`` most frequent words are
+    kept.  Rows without a language or text are left out.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_texts / max(1, rows.count()))
-    drawn = rows.where(F.pmod(F.xxhash64(F.col(id_col).cast("string"), F.lit("language")), F.lit(1 << 20)) < share * (1 << 20))
+    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string"), F.lit("language")).alias("draw"))
+    shares = rows.groupBy("lang").agg((F.lit(max_texts << 20) / F.count("*")).alias("share"))
+    drawn = rows.join(shares, "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = defaultdict(Counter)
@@ -115,13 +117,12 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", i
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["lang", "word", "n"])
 
-    counts = stored(drawn.select(lang_col, text_col).mapInArrow(count_words, "lang string, word string, n long")
-                    .groupBy("lang", "word").agg(F.sum("n").alias("n")), "words")
+    counts = (drawn.select("lang", "text").mapInArrow(count_words, "lang string, word string, n long")
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
     by_language: dict[str, dict[str, int]] = defaultdict(dict)
-    languages = [r.lang for r in counts.select("lang").distinct().collect()]
-    for lang in languages:
-        for r in counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(max_words).collect():
-            by_language[lang][r.word] = r.n
+    for lang, word, n in counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_words).drop("rank").toLocalIterator():
+        by_language[lang][word] = n
     return LanguageModel(by_language)
 
 

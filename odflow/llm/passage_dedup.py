@@ -222,8 +222,15 @@ def _parted(phrases: DataFrame, window: int) -> tuple[list[DataFrame], list[Data
         step += 1
 
 
+def _whole(data: bytes, edge: int, step: int) -> int:
+    """The nearest place from ``edge`` on where a character of UTF-8 text starts."""
+    while 0 < edge < len(data) and data[edge] & 0xC0 == 0x80:
+        edge += step
+    return edge
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text",
-                   carry: Sequence[str] = ()) -> DataFrame:
+                   carry: Sequence[str] = (), characters: bool = False) -> DataFrame:
     """Rows (doc_id, n_bytes, spans, kept, carried) for every text.
 
     ``spans`` lists the maximal runs (first, end) of bytes covered by a string
@@ -231,7 +238,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     same text or another; ``kept`` holds the other bytes.  Null texts count as
     empty.  Texts shorter than ``window`` stay whole.  Rows that share an id
     should share their text; such rows repeat each other.  ``carried`` is a
-    struct with the columns named in ``carry``.
+    struct with the columns named in ``carry``.  With ``characters`` a
+    character that a run would cut in half goes with the run as a whole.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
                        F.struct(F.lit(True).alias("_"), *carry).alias("carried"))
@@ -282,6 +290,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
                         merged[-1][1] = max(merged[-1][1], span["end"])
                     else:
                         merged.append([span["first"], span["end"]])
+                if characters:
+                    merged = [[_whole(data, first, -1), _whole(data, end, 1)] for first, end in merged]
                 edges = [0, *(edge for span in merged for edge in span), len(data)]
                 sizes.append(len(data))
                 spans.append([{"first": a, "end": b} for a, b in merged])

@@ -149,7 +149,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col
     """Fit on about ``max_texts`` labelled rows, drawn by a hash of their id.
 
     Only features and labels of those rows reach the machine that fits.
-    Null labels are left out; without both labels an error is raised.
+    Null labels are left out; without both labels an error is raised.  An
+    empty table of documents gives a field that knows nothing.
     """
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("doc_id"),
                                                               F.col(label_col).cast("int").alias("label"))
@@ -166,6 +167,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col
     rows = (texts(docs, id_col, text_col).join(F.broadcast(drawn), "doc_id").select("text", "label")
             .mapInArrow(describe, "features array<double>, length array<double>, label int").toArrow())
     answers = rows.column("label").to_pylist()
+    if not answers and docs.isEmpty():
+        return LineField(np.zeros(3 + 3 * FEATURES), np.zeros((2, 2)))
     if len(set(answers)) < 2:
         raise ValueError("training needs texts of both labels")
     documents = [(np.array(f.values).reshape(-1, 3 + 3 * FEATURES), np.array(n.values))

@@ -128,3 +128,10 @@ def test_marginals_agree_with_all_labelings():
         total += p
         weight += p * labels
     assert np.allclose(good, weight / total)
+
+
+def test_a_rare_language_is_learned_and_numbers_have_none(spark):
+    rows = [(i, "the river runs to the sea", "en") for i in range(400)] + [(1000 + i, "der fluss ist sehr breit", "de") for i in range(3)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_texts=20)
+    assert model.predict("fluss breit")[0] == "de" and model.predict("river")[0] == "en"
+    assert [model.predict(text) for text in ("\u00bd \u00b2", "12", "")] == [("und", 0.0)] * 3
