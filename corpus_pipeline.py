@@ -18,6 +18,8 @@ from odflow.llm.tables import stored
 from odflow.session import scratch_path
 
 ROWS_PER_FILE = 1 << 40
+# About fifty words: a passage this long that stands in several places goes.
+PASSAGE_BYTES = 256
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -63,10 +65,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A character cut in half at the edge of a passage goes with the passage.
     """
     rest = [c for c in docs.columns if c not in ("text", "n_chars")]
-    found = passage_dedup.remove_repeats(_numbered(docs), id_col="__row", carry=rest)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return (found.select(text.alias("text"), "carried.*")
-            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    found = passage_dedup.remove_repeats(_numbered(docs), PASSAGE_BYTES, id_col="__row", carry=rest, characters=True)
+    kept = found.select(F.col("kept").cast("string").alias("text"), "carried.*")
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
