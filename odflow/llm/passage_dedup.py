@@ -187,17 +187,17 @@ def _halved(phrases: DataFrame, window: int) -> DataFrame:
 
 
 def _parted(phrases: DataFrame, window: int) -> tuple[list[DataFrame], list[DataFrame]]:
-    """Part the phrases of triggers too large for one sort.
+    """Part the phrases of keys that are too ``large`` for one sort.
 
     Returns the covered bytes (doc_id, first, end) of parts that repeat as a
-    whole, and a dictionary of the other parts by keys of bounded size.  Only
-    parts that are still open keep their bytes, from one step to the next.
+    whole, and a dictionary of all other phrases and parts by keys of bounded
+    size.  Only parts that are still open keep their bytes, from one step to
+    the next.
     """
     spark = phrases.sparkSession
     covered, dictionaries, folder = [], [], scratch_path(spark, "parted")
-    phrases = phrases.withColumns({"key": F.lit(0).cast("long"), **{c: F.lit(v).cast("long") for c, v in (("top", -1), ("low", 0), ("high", 0))}})
     columns = ["key", "copies", "doc_id", "start", "top", "low", "high", "content", "large"]
-    open_ = phrases.withColumn("large", F.lit(True)).select(columns)
+    open_ = phrases.withColumns({c: F.lit(v).cast("long") for c, v in (("top", -1), ("low", 0), ("high", 0))}).select(columns)
     step, schema = 0, open_.schema
     while True:
         open_.write.partitionBy("large").parquet(f"{folder}/{step}")
@@ -257,17 +257,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
     large = stored(distinct.groupBy("trigger").agg(F.sum(F.col("windows") + window - 1).alias("size"))
                    .where(F.col("size") > SORTED_BYTES).select("trigger"), "large")
 
-    def with_content(places: DataFrame) -> DataFrame:
-        wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("trigger", "copies", "start", "windows")).alias("wanted"))
-        return (rows.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
-                .select("doc_id", "w.trigger", "w.copies", "w.start",
-                        F.substring("text", (F.col("w.start") + 1).cast("int"), (F.col("w.windows") + window - 1).cast("int")).alias("content")))
-
-    if large.isEmpty():
-        dictionary, parted = with_content(distinct), []
-    else:
-        parted, dictionaries = _parted(with_content(distinct.join(large, "trigger", "left_semi")), window)
-        dictionary = reduce(DataFrame.unionByName, dictionaries, with_content(distinct.join(large, "trigger", "left_anti")))
+    wanted = (distinct.join(large.withColumn("large", F.lit(True)), "trigger", "left").groupBy("doc_id").agg(F.collect_list(
+        F.struct(F.col("trigger").alias("key"), "copies", "start", "windows", F.coalesce("large", F.lit(False)).alias("large"))).alias("wanted")))
+    content = F.substring("text", (F.col("w.start") + 1).cast("int"), (F.col("w.windows") + window - 1).cast("int"))
+    parted, dictionaries = _parted(rows.join(wanted, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
+                                   .select("doc_id", "w.*", content.alias("content")), window)
     # No more than ``COMMON_PHRASES`` phrases can each have a larger share of all places than this.
     common = F.col("copies") > (shared.count() // COMMON_PHRASES + 1)
     again, key = distinct.where("copies > 1").select("trigger", "phrase", common.alias("common")), ["trigger", "phrase"]
@@ -277,7 +271,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
              .unionByName(differing.join(often, key).select("doc_id", "start", "windows"))
              .unionByName(differing.join(often, key, "left_anti").join(again.where("not common"), key).select("doc_id", "start", "windows"))
              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + window - 1).alias("end")))
-    covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(_partly_repeated(dictionary, window)).groupBy("doc_id")
+    covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(_partly_repeated(reduce(DataFrame.unionByName, dictionaries), window)).groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("covered")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
