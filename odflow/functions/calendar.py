@@ -78,6 +78,13 @@ def weekday_index(date: Column | str) -> Column:
     return F.weekday(d)
 
 
+def wall_clock_micros(timestamp: str) -> Column:
+    """Microseconds from 1970 to a wall-clock time, whatever the session's time zone."""
+    day = F.datediff(F.to_date(timestamp), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (day * 24 + F.hour(timestamp)) * 60 + F.minute(timestamp)
+    return minutes * 60_000_000 + (F.extract(F.lit("second"), F.col(timestamp)) * 1_000_000).cast("long")
+
+
 def weekday_name(date: Column | str) -> Column:
     """Full English day name, 'Monday' .. 'Sunday'."""
     d = F.col(date) if isinstance(date, str) else date

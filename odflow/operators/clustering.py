@@ -28,7 +28,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.session import DEFAULT_BROADCAST_ROWS, broadcast_checked, cut_lineage, sized_partitions
@@ -400,6 +400,41 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> Dat
     raise RuntimeError("connected components did not converge")
 
 
+# Parts of a crowded cell whose outer points are found apart, before those of the whole.
+OUTER_PARTS = 32
+# The sides of a cell: towards its right (1), left (-1) or neither, and up, down or neither.
+SIDES = [(i, j) for i in (-1, 0, 1) for j in (-1, 0, 1) if (i, j) != (0, 0)]
+
+
+def outer_points(points: DataFrame, side: float) -> DataFrame:
+    """The points of each grid cell that can be nearest to a point beyond one of its sides.
+
+    ``points`` have a cell (``cx``, ``cy``) of width ``side`` and a place in it;
+    the result has one row per remaining point and side (``to_x``, ``to_y``).
+    Beyond a corner, a point is out of question if another one lies further out
+    in both directions.  Beyond an edge, it is if another one is nearer to both
+    ends of the edge.  Distances that differ by rounding alone rule out nothing,
+    so whether two cells have points within reach of each other stays exact.
+    """
+    x, y = F.col("__x") - F.col("cx") * side, F.col("__y") - F.col("cy") * side
+
+    def ranks(i: int, j: int) -> tuple[Column, Column]:
+        if i and j:
+            return x * -i / side, y * -j / side
+        ends = [(max(i, 0), 0), (max(i, 0), 1)] if i else [(0, max(j, 0)), (1, max(j, 0))]
+        first, second = (((x / side - a) ** 2 + (y / side - b) ** 2) for a, b in ends)
+        return first, second
+
+    ranked = points.withColumn("__side", F.explode(F.array(*(
+        F.struct(F.lit(i).alias("to_x"), F.lit(j).alias("to_y"), *(F.floor(r * 1e9).alias(n) for r, n in zip(ranks(i, j), ("r1", "r2"))))
+        for i, j in SIDES)))).select("*", "__side.*").drop("__side")
+    cell = [GROUP, "cx", "cy", "to_x", "to_y"]
+    for key in ([*cell, F.pmod(F.xxhash64("rep"), F.lit(OUTER_PARTS))], cell):
+        nearer = Window.partitionBy(*key).orderBy("r1").rangeBetween(Window.unboundedPreceding, -2)
+        ranked = ranked.withColumn("__best", F.min("r2").over(nearer)).where("__best is null or __best > r2 - 2").drop("__best")
+    return ranked.drop("r1", "r2")
+
+
 def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
            x: str = "z_lat", y: str = "z_lon", id_col: str = "LocationID",
            by: Sequence[str] = ()) -> DataFrame:
@@ -432,16 +467,16 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
     offs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"))
                      for i in range(-2, 3) for j in range(-2, 3) if (i, j) != (0, 0)])
 
-    def probe(src: DataFrame) -> DataFrame:
-        return (src.select(GROUP, F.col("rep").alias("a"), F.col("__x").alias("ax"),
+    def probe(src: DataFrame, *more: str) -> DataFrame:
+        return (src.select(*more, GROUP, F.col("rep").alias("a"), F.col("__x").alias("ax"),
                            F.col("__y").alias("ay"), F.explode(offs).alias("o"),
                            F.col("cx").alias("acx"), F.col("cy").alias("acy"))
-                .select(GROUP, "a", "ax", "ay", "acx", "acy",
+                .select(*more, GROUP, "a", "ax", "ay", "acx", "acy",
                         (F.col("acx") + F.col("o.i")).alias("ncx"),
                         (F.col("acy") + F.col("o.j")).alias("ncy")))
 
-    def targets(dst: DataFrame) -> DataFrame:
-        return dst.select(GROUP, F.col("rep").alias("b"), F.col("__x").alias("bx"),
+    def targets(dst: DataFrame, *more: str) -> DataFrame:
+        return dst.select(*more, GROUP, F.col("rep").alias("b"), F.col("__x").alias("bx"),
                           F.col("__y").alias("by_"), F.col("mult").alias("bm"),
                           F.col("dense").alias("b_dense"),
                           F.col("cx").alias("ncx"), F.col("cy").alias("ncy"))
@@ -470,10 +505,14 @@ def dbscan(points: DataFrame, eps: float = 0.08, min_samples: int = 10,
                             F.struct(GROUP, F.greatest("a", "b").alias("rep")).alias("b"))
                     .distinct())
     # Two neighbouring dense cells are one component as soon as any pair of
-    # their points is within eps; one edge per cell pair is kept.
-    dense = reps.where(F.col("dense"))
-    dense_edges = (probe(dense).join(targets(dense), [GROUP, "ncx", "ncy"])
-                   .where(d2 <= eps * eps)
+    # their points is within eps, and the nearest pair is one of outer points;
+    # one edge per cell pair is kept.
+    outer = cut_lineage(outer_points(reps.where(F.col("dense")), side))
+    facing = [F.signum(F.col("acx") - F.col("ncx")) == F.col("to_x"), F.signum(F.col("acy") - F.col("ncy")) == F.col("to_y")]
+    away = probe(outer, "to_x", "to_y").where((F.signum(F.col("ncx") - F.col("acx")) == F.col("to_x"))
+                                              & (F.signum(F.col("ncy") - F.col("acy")) == F.col("to_y"))).drop("to_x", "to_y")
+    dense_edges = (away.join(targets(outer, "to_x", "to_y"), [GROUP, "ncx", "ncy"])
+                   .where(facing[0] & facing[1] & (d2 <= eps * eps))
                    .groupBy(GROUP, "acx", "acy", "ncx", "ncy")
                    .agg(F.min("a").alias("a"), F.min("b").alias("b"))
                    .select(F.struct(GROUP, F.col("a").alias("rep")).alias("a"),

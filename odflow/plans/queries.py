@@ -9,6 +9,7 @@ are stored once per application and folder, see ``odflow.plans.stages``.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from hashlib import md5
 from pathlib import Path
@@ -17,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.calendar import DAYPART_NAMES, TIME_PERIOD_NAMES
-from odflow.operators import clustering, corridors, explore, geometry, hubs, network, reports, volumes
+from odflow.operators import clustering, corridors, explore, forecast, geometry, hubs, network, reports, rides, volumes
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows, stack_methods
 from odflow.plans import stages
 from odflow.session import checkpoint_root, scratch_path
 from odflow.sources.published import ResultFolder
 from odflow.sources.tables import read_table, write_table
+from odflow.sources.trips import scan_trips
 from odflow.sources.zones import scan_zone_shapes, zone_coordinates
 
 TRIP_CUBE_SQL = (Path(__file__).parent / "sql" / "trip_cube.sql").read_text()
@@ -116,6 +118,16 @@ def approx_daily_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_daily_zone_pairs(cube(spark, tables_dir))
 
 
+def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone pairs per time period: how many trips start close enough together to share a ride."""
+    return rides.ride_sharing(scan_trips(spark, stages.trip_paths(tables_dir), copies=False))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 9, 3)) -> DataFrame:
+    """Expected hourly pickups per zone for four weeks, beside what happened."""
+    return forecast.demand_forecast(cube(spark, tables_dir), first_day)
+
+
 # ---------------------------------------------------------------------------
 # Zones and geometry
 # ---------------------------------------------------------------------------

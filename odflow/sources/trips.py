@@ -102,14 +102,15 @@ def file_layouts(spark: SparkSession, path: str) -> list[tuple[StructType, list[
     return list(layouts.values())
 
 
-def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[str] = (), copies: bool = True) -> DataFrame:
     """Read every trip input and union them in one layout.
 
     Each path is a Parquet file, a folder of files, or a glob.  Files are read
     with their own schema, so integer and floating columns never meet in one
     reader and a column that one file lacks is not taken for null.  An error
     names every file without a required column and what it lacks.  Folders are
-    read non-recursively and only their ``*.parquet`` files are taken.
+    read non-recursively and only their ``*.parquet`` files are taken.  Without
+    ``copies``, rows of an input that are equal in all columns count once.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -122,7 +123,8 @@ def scan_trips(spark: SparkSession, paths: str | Sequence[str], keep: Sequence[s
             if missing:
                 faults += [f"{file}: {missing}" for file in files]
             else:
-                parts.append(reconcile_trips(spark.read.schema(schema).parquet(*files), path, keep))
+                rows = spark.read.schema(schema).parquet(*files)
+                parts.append(reconcile_trips(rows if copies else rows.distinct(), path, keep))
     if faults:
         raise MissingColumnsError("Missing columns in " + "; ".join(faults))
     if not parts:

@@ -1,10 +1,12 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from odflow.operators.clustering import _lloyd, dbscan, kmeans, kmeans_counts, standardize
+from odflow.operators.clustering import _lloyd, dbscan, kmeans, kmeans_counts, outer_points, standardize
 
 
 def test_standardize_population_deviation(spark):
@@ -158,6 +160,32 @@ def test_dbscan_dense_cells_match_all_pairs(spark, seed):
     assert got == brute_dbscan(pts, eps, min_samples)
 
 
+@pytest.mark.parametrize("to", [(1, 0), (2, 0), (0, -1), (1, 1), (-2, 1), (-1, -2)])
+def test_crowded_cells_touch_exactly_when_their_nearest_points_do(spark, to):
+    side, rng = 0.1, np.random.default_rng(abs(hash(to)))
+    clouds = np.concatenate([rng.random((400, 2)) * side * 0.999 + side * np.array(cell) for cell in ((5, 5), (5 + to[0], 5 + to[1]))])
+    rows = [(i, *map(float, p), int(p[0] // side), int(p[1] // side)) for i, p in enumerate(clouds)]
+    points = spark.createDataFrame([("", *row) for row in rows], "__g string, rep long, __x double, __y double, cx long, cy long")
+    found = outer_points(points, side).collect()
+    sign = np.sign(to)
+    ours, theirs = ([r.rep for r in found if (r.to_x, r.to_y) == tuple(way) and (r.rep < 400) == first] for way, first in ((sign, True), (-sign, False)))
+    gap = np.sqrt(((clouds[:400, None] - clouds[400:]) ** 2).sum(axis=2)).min()
+    assert np.sqrt(((clouds[ours][:, None] - clouds[theirs]) ** 2).sum(axis=2)).min() == gap
+    assert len(ours) + len(theirs) < 100
+
+
+def test_two_cells_with_100000_points(spark):
+    side, rng = 0.1, np.random.default_rng(9)
+    eps = side * math.sqrt(2)
+    clouds = [rng.random((50_000, 2)) * side * 0.999 + side * np.array(cell) for cell in ((5, 5), (7, 5))]
+    table = pa.table({"LocationID": np.arange(100_000), "x": np.concatenate(clouds)[:, 0], "y": np.concatenate(clouds)[:, 1]})
+    points = spark.createDataFrame(table)
+    cells = points.select(F.lit("").alias("__g"), F.col("LocationID").alias("rep"), F.col("x").alias("__x"), F.col("y").alias("__y"),
+                          F.floor(F.col("x") / side).alias("cx"), F.floor(F.col("y") / side).alias("cy"))
+    assert outer_points(cells, side).count() < 10_000  # for eight sides of two cells
+    assert dbscan(points, eps=eps, min_samples=10, x="x", y="y").select("cluster").distinct().count() == 1
+
+
 def test_kmeans_has_no_more_clusters_than_positions(spark):
     df = spark.createDataFrame([(i, float(i % 3), 0.0, 1.0) for i in range(12)], "LocationID int, x double, y double, w double")
     got = kmeans(df, k=5, x="x", y="y", weight="w", n_init=3, max_iter=20).collect()
