@@ -27,7 +27,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -226,6 +226,46 @@ def _kmeans_parallel(pr: DataFrame, ks: dict[str, int], seed: int, rounds: int =
     return chosen
 
 
+# A group is summed up by at most this many weighted points, one per cell of a grid.
+SUMMARY_POINTS = 250_000
+
+
+def _settled_on_summary(points: DataFrame, bounds: DataFrame, centres: Centres, max_iter: int) -> Centres:
+    """Centres after Lloyd rounds over a summary of each group, all of them in one job.
+
+    ``bounds`` has the corners of each group.  Where no two positions share a
+    cell of the grid the summary is the group itself, so the rounds over all
+    points that follow only confirm the result.
+    """
+    cells = int(math.sqrt(SUMMARY_POINTS))
+
+    def cell(at: str) -> Column:
+        low, high = F.col(f"{at}_low"), F.col(f"{at}_high")
+        return F.coalesce(F.floor(F.try_divide(F.col(f"__{at}") - low, high - low) * (cells - 1)), F.lit(0)).alias(f"{at}_cell")
+
+    summary = (points.join(F.broadcast(bounds), GROUP)  # one row per group
+               .groupBy(GROUP, cell("x"), cell("y"))
+               .agg(F.sum("__w").alias("w"), *(F.coalesce(F.try_divide(F.sum(F.col("__w") * F.col(f"__{at}")), F.sum("__w")), F.avg(f"__{at}")).alias(at)
+                                               for at in ("x", "y")))
+               .withColumn("__r", F.explode(F.array(*map(F.lit, sorted({r for _, r in centres}))))))
+
+    def rounds(table: pa.Table) -> pa.Table:
+        group, restart = table[GROUP][0].as_py(), table["__r"][0].as_py()
+        now = np.array(centres[group, restart], dtype=float)
+        places, weights = np.stack([table["x"].to_numpy(), table["y"].to_numpy()], axis=1), table["w"].to_numpy()
+        for _ in range(max_iter):
+            label = ((places[:, None] - now) ** 2).sum(axis=2).argmin(axis=1)
+            mass, *moments = (np.bincount(label, weights * side, len(now)) for side in (1, places[:, 0], places[:, 1]))
+            moved = np.where(mass[:, None] > 0, np.stack(moments, axis=1) / np.maximum(mass, 1e-300)[:, None], now)
+            if np.array_equal(moved, now):
+                break
+            now = moved
+        return pa.table({GROUP: [group], "__r": pa.array([restart], pa.int32()), "at": [now.tolist()]})
+
+    found = summary.groupBy(GROUP, "__r").applyInArrow(rounds, f"{GROUP} string, __r int, at array<array<double>>")
+    return {(group, restart): [tuple(centre) for centre in at] for group, restart, at in found.collect()}
+
+
 def _lloyd(pr: DataFrame, centres: Centres, max_iter: int, tol: float,
            near: F.Column | None = None):
     """Weighted Lloyd rounds until no centre moves more than ``tol`` (squared).
@@ -316,8 +356,9 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
                          (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("__w"),
                          kcol.alias("__kreq"))
     sizes = (base.groupBy(GROUP, "__x", "__y").agg(F.count(F.lit(1)).alias("n"), F.max("__kreq").alias("k"))
-             .groupBy(GROUP).agg(F.sum("n").alias("__n_pts"), F.max("k").alias("__kmax"),
-                                 F.count(F.lit(1)).alias("__places")))
+             .groupBy(GROUP).agg(F.sum("n").alias("__n_pts"), F.max("k").alias("__kmax"), F.count(F.lit(1)).alias("__places"),
+                                 *(edge(f"__{at}").alias(f"{at}_{name}") for at in ("x", "y") for name, edge in (("low", F.min), ("high", F.max)))))
+    sizes = cut_lineage(sizes)
     # One row per group (bounded by the number of groups): the driver learns
     # each group's k, and fails early on a group too small to split.
     ks: dict[str, int] = {}
@@ -338,6 +379,7 @@ def kmeans(points: DataFrame, k: int | str = 15, x: str = "z_lat", y: str = "z_l
                                       n_points * n_init))
     near = _nearest(F.col("__c"))
     centres = _kmeans_parallel(pr, ks, seed, near=near)
+    centres = _settled_on_summary(pts, sizes, centres, max_iter)
     centres, cost = _lloyd(pr, centres, max_iter, tol, near)
     best: dict[str, tuple[float, int]] = {}
     for (g, r), c in cost.items():

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from odflow.operators import clustering
 from odflow.operators.clustering import _lloyd, dbscan, kmeans, kmeans_counts, outer_points, standardize
 
 
@@ -192,6 +193,27 @@ def test_kmeans_has_no_more_clusters_than_positions(spark):
     assert {(r["cluster"], r["cx"]) for r in got} == {(0, 0.0), (1, 1.0), (2, 2.0)}
 
 
+def test_the_summary_leaves_little_to_do_for_the_rounds_over_all_points(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    places = rng.standard_normal((6, 2))[rng.integers(0, 6, 900)] * 4 + rng.standard_normal((900, 2))
+    df = spark.createDataFrame([(i, float(x), float(y), float(i % 5), i % 2) for i, (x, y) in enumerate(places)],
+                               "LocationID int, x double, y double, w double, side int")
+    rounds, settle = [], clustering._with_nearest
+    monkeypatch.setattr(clustering, "_with_nearest", lambda *given: rounds.append(1) or settle(*given))
+    for size, most in ((250_000, 10), (900, 40)):  # a cell per position, then several in most cells
+        monkeypatch.setattr(clustering, "SUMMARY_POINTS", size)
+        rounds.clear()
+        got = kmeans(df, k=6, x="x", y="y", weight="w", by=["side"], n_init=4).collect()
+        assert len(rounds) <= most
+        centres = {(r.side, r.cluster): (r.cx, r.cy) for r in got}
+        for r in got:
+            mine = (r.x - r.cx) ** 2 + (r.y - r.cy) ** 2
+            assert mine <= min((r.x - x) ** 2 + (r.y - y) ** 2 for (side, _), (x, y) in centres.items() if side == r.side) + 1e-9
+        for key, centre in centres.items():
+            own = np.array([(r.x, r.y, r.w) for r in got if (r.side, r.cluster) == key])
+            assert centre == pytest.approx(np.average(own[:, :2], axis=0, weights=own[:, 2]), abs=1e-5)
+
+
 def test_kmeans_tells_when_it_does_not_converge(spark):
     df = spark.createDataFrame([(i, float(i * i % 37), float(i % 7), 1.0) for i in range(60)],
                                "LocationID int, x double, y double, w double")
