@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odflow.functions.calendar import DAYPART_NAMES, TIME_PERIOD_NAMES
-from odflow.operators import clustering, corridors, explore, forecast, geometry, hubs, network, reports, rides, volumes
+from odflow.operators import clustering, corridors, explore, fleet, forecast, geometry, hubs, network, reports, rides, volumes
 from odflow.operators.cube import trip_cube
 from odflow.operators.flows import cluster_flows, stack_methods
 from odflow.plans import stages
@@ -123,6 +123,16 @@ def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides.ride_sharing(scan_trips(spark, stages.trip_paths(tables_dir), copies=False))
 
 
+def vehicles_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips underway at once in every clock hour."""
+    return fleet.vehicles_in_service(scan_trips(spark, stages.trip_paths(tables_dir), copies=False))
+
+
+def unusual_demand_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a zone's pickups break with the weeks around them."""
+    return fleet.unusual_days(cube(spark, tables_dir))
+
+
 def zone_demand_forecast(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 9, 3)) -> DataFrame:
     """Expected hourly pickups per zone for four weeks, beside what happened."""
     return forecast.demand_forecast(cube(spark, tables_dir), first_day)
