@@ -128,14 +128,17 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when they agree after deleting blanks; null counts as
     empty, and empty texts equal each other.  Of equal texts the longest
-    original (in code points) stays, then the smallest id.  Rows that repeat
-    an id each count and each get a result.  Extra columns are ignored.
+    original (in code points) stays, then the smallest id; ids are numbers or
+    texts, and a missing one comes last.  Rows that repeat an id each count and
+    each get a result.  Extra columns are ignored.
     """
-    local = pa.schema([("group_id", pa.int64()), ("content", pa.binary()), ("members", pa.list_(pa.int64())),
-                       ("longest", pa.int64()), ("keep_id", pa.int64())])
+    ids = docs.select(F.col(id_col).alias("doc_id")).limit(0)
+    kind, id_type = ids.schema["doc_id"].dataType.simpleString(), ids.toArrow().schema.field(0).type
+    local = pa.schema([("group_id", pa.int64()), ("content", pa.binary()), ("members", pa.list_(id_type)),
+                       ("longest", pa.int64()), ("keep_id", id_type)])
 
-    def better(state: list, length: int, doc_id: int) -> None:
-        if length > state[1] or length == state[1] and doc_id < state[2]:
+    def better(state: list, length: int, doc_id) -> None:
+        if length > state[1] or length == state[1] and doc_id is not None and (state[2] is None or doc_id < state[2]):
             state[1:3] = length, doc_id
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +153,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         groups = group_records(records, lambda: [[], -1, 0], add, table_bytes)
         yield from _batches(((next(numbers), content, *state) for content, state in groups), local)
 
-    merged = pa.schema([("group_id", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64()),
+    merged = pa.schema([("group_id", pa.int64()), ("keep_id", id_type), ("group_size", pa.int64()),
                         ("text_sha256", pa.string())])
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,11 +172,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     rows = texts(docs, id_col, text_col).select("doc_id", F.col("text").cast("binary"),
                                                 F.char_length("text").cast("long"))
-    groups = stored(rows.mapInArrow(within, "group_id long, content binary, members array<long>, longest long, keep_id long"),
+    groups = stored(rows.mapInArrow(within, f"group_id long, content binary, members array<{kind}>, longest long, keep_id {kind}"),
                     "texts")
     winners = (groups.select("content", "group_id", F.size("members").cast("long"), "longest", "keep_id")
                .repartition("content")
-               .mapInArrow(across, "group_id long, keep_id long, group_size long, text_sha256 string"))
+               .mapInArrow(across, f"group_id long, keep_id {kind}, group_size long, text_sha256 string"))
     return (groups.select("group_id", "members").join(winners, "group_id")
             .select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "text_sha256")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

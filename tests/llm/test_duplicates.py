@@ -59,6 +59,13 @@ def test_exact_duplicates_of_an_empty_table(documents, spark):
     assert exact_dedup.exact_duplicates(documents([(1, "a")]).limit(0)).count() == 0
 
 
+def test_exact_duplicates_with_text_ids_and_without_ids(spark):
+    rows = [("b", "one two"), ("a", "onetwo"), ("c", "one two"), (None, "one two"), (None, None), ("d", "x")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id string, text string")).drop("text_sha256")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("a", "b", 4, False), ("b", "b", 4, True), ("c", "b", 4, False), (None, "b", 4, False), (None, None, 1, True), ("d", "d", 1, True)], key=str)
+
+
 def near_table():
     base = words(1, 300)
     texts = [(0, " ".join(base))]
