@@ -146,6 +146,10 @@ def hub_stability(members: DataFrame, periods=TIME_PERIOD_NAMES) -> DataFrame:
             .orderBy(order[F.col("from_period")]))
 
 
+# Zones times periods stay far below this.
+MATCHED_ROWS = 1_000_000
+
+
 def match_hubs(members: DataFrame, names=TIME_PERIOD_NAMES) -> DataFrame:
     """Number the hubs alike in all periods: (time_period, cluster_id, hub, hub_zones).
 
@@ -153,10 +157,14 @@ def match_hubs(members: DataFrame, names=TIME_PERIOD_NAMES) -> DataFrame:
     day, the pair of hubs from neighbouring periods that shares most zones gets
     one number, then the next such pair, and hubs left over get new numbers;
     the lowest zone breaks ties.  The member table has at most one row per
-    period and zone, so it is matched where the job starts.
+    period and zone, so it is matched where the job starts; a table of more
+    than ``MATCHED_ROWS`` is an error.
     """
     zones: dict[str, dict[int, set[int]]] = {}
-    for r in members.select("time_period", "cluster_id", "PULocationID").distinct().collect():
+    found = members.select("time_period", "cluster_id", "PULocationID").distinct().limit(MATCHED_ROWS + 1).collect()
+    if len(found) > MATCHED_ROWS:
+        raise ValueError(f"more than {MATCHED_ROWS} hub members to match")
+    for r in found:
         zones.setdefault(r.time_period, {}).setdefault(r.cluster_id, set()).add(r.PULocationID)
     rows, before, unused = [], {}, 0
     for period in (n for n in names if n in zones):

@@ -25,7 +25,7 @@ from odflow.plans import stages
 from odflow.session import checkpoint_root, scratch_path
 from odflow.sources.published import ResultFolder
 from odflow.sources.tables import read_table, write_table
-from odflow.sources.trips import scan_trips
+from odflow.sources.trips import file_layouts, scan_trips
 from odflow.sources.zones import scan_zone_shapes, zone_coordinates
 
 TRIP_CUBE_SQL = (Path(__file__).parent / "sql" / "trip_cube.sql").read_text()
@@ -85,12 +85,9 @@ def late_filing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_trip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows repeating another row exactly, per delivered file (each layout on its own columns)."""
-    parts = [reports.duplicate_trip_report(df)
-             for _, df in [(p, spark.read.parquet(p)) for p in stages.trip_paths(tables_dir)]]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [reports.duplicate_trip_report(spark.read.schema(schema).parquet(*files))
+             for path in stages.trip_paths(tables_dir) for schema, files in file_layouts(spark, path)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
