@@ -1,13 +1,16 @@
-"""Licence notices found by their rarest words and those words' positions.
+"""Licence texts found by their rarest words and those words' positions.
 
-Each notice is indexed by where its words stand in it.  In a file, the two
-rarest words of a notice vote for the places where it may start; where both
-agree, the notice's mandatory phrase is verified word by word.
+Each licence text is indexed by where its rarest words stand in it.  In a file,
+every such word votes for the place where the text would start; where two
+agree, the text's mandatory phrase is verified word by word, and the rest tells
+how much of the licence is there.
 """
 
 from __future__ import annotations
 
+import re
 from math import log
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +45,18 @@ NOTICES = (
     Notice("mit", "released under the mit license", "mit license"),
     Notice("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
 )
+# Licence texts and file headers in the folder beside this module, each with its mandatory phrase.
+TEXTS = tuple(Notice(label, " ".join(re.findall("[a-z0-9]+", (Path(__file__).parent / "license_texts" / f"{label}.txt").read_text().lower())), required)
+              for label, required in (
+    ("apache-2.0", "except in compliance with the license"),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software"),
+    ("gpl-3.0", "gnu general public license as published by the free software foundation either version 3"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+))
+# Words of a text that vote for its place, the rarest in the files first.
+VOTING_WORDS = 6
 
 
 def words_of(text: Column) -> Column:
@@ -54,7 +69,7 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(plain), SEPARATORS), "")
 
 
-def rarity(files: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES) -> dict[str, float]:
+def rarity(files: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES + TEXTS) -> dict[str, float]:
     """Inverse document frequency of every word in ``notices``, over all files."""
     vocabulary = sorted({word for notice in notices for word in notice.text.split()})
     shown = files.select(F.explode(F.array_append(F.array_intersect("words", F.array(*map(F.lit, vocabulary))), F.lit(""))).alias("word"))
@@ -62,24 +77,27 @@ def rarity(files: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES) ->
     return {word: log((1 + found.get("", 0)) / (1 + found.get(word, 0))) for word in vocabulary}
 
 
+def _voting(notice: Notice, idf: dict[str, float]) -> list[int]:
+    """Where the rarest words of a text stand in it; repeated words come last."""
+    words = notice.text.split()
+    return sorted(range(len(words)), key=lambda i: (words.index(words[i]) < i, -idf[words[i]], i))[:VOTING_WORDS]
+
+
 def _starts(notice: Notice, idf: dict[str, float]) -> Column:
-    """Places (from 0) where the notice aligns and its required phrase stands."""
+    """Places (from 0) where two rare words of the text agree and its required phrase stands."""
     words, required = notice.text.split(), notice.required.split()
     shift = next(i for i in range(len(words)) if words[i:i + len(required)] == required)
-    anchors = sorted(range(len(required)), key=lambda i: (-idf[required[i]], i))[:2]
 
     def votes(i: int) -> Column:
-        return F.transform(F.filter("postings", lambda p: p["word"] == required[i]), lambda p: p["at"] - i)
+        return F.transform(F.filter("postings", lambda p: p["word"] == words[i]), lambda p: p["at"] - i)
 
-    places = votes(anchors[0])
-    for i in anchors[1:]:
-        places = F.array_intersect(places, votes(i))
+    ordered = F.array_sort(F.concat(*map(votes, _voting(notice, idf))))
+    agreed = F.array_distinct(F.filter(ordered, lambda at, i: at == F.get(ordered, i + 1)))
     phrase = F.array(*map(F.lit, required))
-    held = F.filter(places, lambda at: (at >= 0) & (F.slice("words", F.greatest(at, F.lit(0)) + 1, len(required)) == phrase))
-    return held if not shift else F.transform(held, lambda at: at - shift)
+    return F.filter(agreed, lambda at: (at + shift >= 0) & (F.slice("words", F.greatest(at + shift, F.lit(0)) + 1, len(required)) == phrase))
 
 
-def scan_licenses(files: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice, ...] = NOTICES,
+def scan_licenses(files: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notices: tuple[Notice, ...] = NOTICES + TEXTS,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per file: doc_id, n_words, hits, phrase_hits and score.
 
@@ -93,18 +111,19 @@ def scan_licenses(files: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notic
     """
     rows = texts(files, id_col, text_col).select("doc_id", words_of(F.col("text")).alias("words"))
     idf = rarity(rows, phrases + notices)
-    rare = sorted({word for notice in phrases + notices
-                   for word in sorted(notice.required.split(), key=lambda w: -idf[w])[:2]})
+    rare = sorted({notice.text.split()[i] for notice in phrases + notices for i in _voting(notice, idf)})
     postings = F.when(F.arrays_overlap("words", F.array(*map(F.lit, rare))),
                       F.filter(F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word"))),
                                lambda p: p["word"].isin(rare)))
 
     def hits(notice: Notice) -> Column:
         words = notice.text.split()
+        text = F.array(*map(F.lit, words))
 
         def agreement(start: Column) -> Column:
-            same = [(F.get("words", start + i).eqNullSafe(word)).cast("int") for i, word in enumerate(words)]
-            return sum(same[1:], same[0]) / len(words)
+            here = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.least(start, F.lit(0)) + len(words))
+            there = F.slice(text, F.greatest(-start, F.lit(0)) + 1, len(words))
+            return F.size(F.filter(F.zip_with(here, there, lambda a, b: a == b), lambda same: same)) / len(words)
 
         return F.transform(_starts(notice, idf), lambda at: F.struct(
             F.lit(notice.label).alias("label"), at.cast("long").alias("start"), agreement(at).alias("agreement")))

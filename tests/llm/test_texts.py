@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import tiktoken
@@ -99,6 +100,22 @@ def test_licence_phrases_with_positions(documents):
     assert "cc-by-nc" in [h.label for h in found[2].hits] and found[2].score == 1.0
 
 
+def test_licence_texts_in_comments_changed_and_cut_off(documents):
+    whole = {notice.label: (Path(licenses.__file__).parent / "license_texts" / f"{notice.label}.txt").read_text() for notice in licenses.TEXTS}
+    comment = "Copyright (c) 2020 Nobody\n * " + whole["mit"].replace("\n", "\n * ")
+    texts = [(i, text) for i, text in enumerate(whole.values())] + [
+        (10, comment), (11, whole["isc"].replace("THE AUTHOR", "NOBODY ELSE", 1) + comment), (12, whole["gpl-3.0"][20:]),
+        (13, " ".join(sorted(whole["mit"].split()))), (14, "copy of software")]
+    found = {r.doc_id: r for r in licenses.scan_licenses(documents(texts), notices=licenses.TEXTS).collect()}
+    hits = {i: {(h.label, h.start): h.agreement for h in r.hits if h.label in whole} for i, r in found.items()}
+    assert [hits[i] for i in range(len(whole))] == [{(label, 0): 1.0} for label in whole]
+    assert hits[10] == {("mit", 4): 1.0}
+    assert 0.2 < hits[11].pop(("isc", 0)) <= 1.0 and list(hits[11].values()) == [1.0]
+    (((label, start), share),) = hits[12].items()
+    assert label == "gpl-3.0" and start < 0 and 0.9 < share < 1
+    assert hits[13] == hits[14] == {}
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     found = queries.document_languages(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang"), "doc_id")
     held = [r.lang == r.lang_pred for r in found.where("held_out").collect()]
