@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from odflow.operators.cube import trip_cube
 from odflow.operators.forecast import demand_forecast
 from odflow.operators.rides import ride_sharing
-from odflow.plans import queries, stages
+from odflow.plans import queries, reference_sql, stages
 
 SCHEMA = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
           "PULocationID int, DOLocationID int, fare_amount double, trip_distance double, "
@@ -81,3 +82,15 @@ def test_a_forecast_from_a_few_days(spark):
     cube = trip_cube(spark.createDataFrame(rows, SCHEMA))
     found = demand_forecast(cube, dt.date(2024, 1, 4), days=7).where("pickup_hour = 8").collect()
     assert len(found) == 7 and all(0 < r.predicted < 1 and r.actual == 0 for r in found)
+
+
+@pytest.mark.parametrize("name", ["shared_ride_potential", "unusual_demand_days"])
+def test_queries_match_their_reference_sql(spark, small_dir, name):
+    con = duckdb.connect()
+    for table in ("taxi_trips", "taxi_trips_early"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{small_dir}/{table}.parquet')")
+    found = getattr(queries, name)(spark, small_dir)
+    expected = con.sql(reference_sql.statement(name))
+    assert found.columns == expected.columns
+    found, expected = ({tuple(row[:3]): row[3:] for row in rows} for rows in (found.collect(), expected.fetchall()))
+    assert found.keys() == expected.keys() and all(tuple(found[key]) == pytest.approx(expected[key]) for key in expected)
