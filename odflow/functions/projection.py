@@ -127,3 +127,11 @@ def mercator_to_geographic(x: Column | str, y: Column | str,
     lon = F.degrees(_col(x) / radius)
     lat = F.degrees(F.atan(F.exp(_col(y) / radius)) * 2 - math.pi / 2)
     return lon, lat
+
+
+def great_circle_km(lat: Column | str, lon: Column | str, to_lat: Column | str, to_lon: Column | str, radius: float = 6371.0) -> Column:
+    """Distance between two places in degrees, on a sphere."""
+    north, to_north = F.radians(_col(lat)), F.radians(_col(to_lat))
+    half = (F.pow(F.sin((to_north - north) / 2), 2)
+            + F.cos(north) * F.cos(to_north) * F.pow(F.sin(F.radians(_col(to_lon) - _col(lon)) / 2), 2))
+    return F.asin(F.sqrt(F.least(half, F.lit(1.0)))) * (2 * radius)

@@ -120,6 +120,16 @@ def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides.ride_sharing(scan_trips(spark, stages.trip_paths(tables_dir), copies=False))
 
 
+def travel_time_table(spark: SparkSession, tables_dir: str, first_day: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Expected ride time between any two zones in each time period."""
+    return rides.travel_times(stages.trips(spark, tables_dir), centroids(spark, tables_dir), first_day)
+
+
+def shuttle_line_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty shuttle lines that together serve most trips of each time period."""
+    return rides.shuttle_lines(cube(spark, tables_dir), centroids(spark, tables_dir))
+
+
 def vehicles_in_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips underway at once in every clock hour."""
     return fleet.vehicles_in_service(scan_trips(spark, stages.trip_paths(tables_dir), copies=False))

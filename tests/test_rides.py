@@ -1,6 +1,7 @@
 """Shared rides against all pairs of trips, and the forecast against the naive one."""
 
 import datetime as dt
+import math
 import random
 from collections import defaultdict
 
@@ -9,9 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from odflow.functions.calendar import time_period
+from odflow.operators.cleaning import clean_trips
 from odflow.operators.cube import trip_cube
 from odflow.operators.forecast import demand_forecast
-from odflow.operators.rides import ride_sharing
+from odflow.operators.rides import ride_sharing, shuttle_lines, travel_times
 from odflow.plans import queries, reference_sql, stages
 
 SCHEMA = ("tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -94,3 +97,47 @@ def test_queries_match_their_reference_sql(spark, small_dir, name):
     assert found.columns == expected.columns
     found, expected = ({tuple(row[:3]): row[3:] for row in rows} for rows in (found.collect(), expected.fetchall()))
     assert found.keys() == expected.keys() and all(tuple(found[key]) == pytest.approx(expected[key]) for key in expected)
+
+
+def test_travel_times_for_all_pairs_from_known_rides_only(spark, mid_dir):
+    first, zones = dt.date(2025, 7, 1), queries.centroids(spark, mid_dir).count()
+    trips = stages.trips(spark, mid_dir)
+    table = queries.travel_time_table(spark, mid_dir).cache()
+    assert table.count() == table.select("PULocationID", "DOLocationID", "time_period").distinct().count() == zones * zones * 7
+    assert table.where("minutes is null or isnan(minutes) or minutes <= 0").count() == 0
+    known = trips.where(F.col("tpep_pickup_datetime") < F.lit(first).cast("timestamp_ntz"))
+    assert table.exceptAll(travel_times(known, queries.centroids(spark, mid_dir), first)).isEmpty()
+    length = (F.unix_timestamp(F.col("tpep_dropoff_datetime").cast("timestamp")) - F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp"))) / 60
+    rides = clean_trips(trips).select("PULocationID", "DOLocationID", "tpep_pickup_datetime", time_period(F.hour("tpep_pickup_datetime")).alias("time_period"),
+                                      length.alias("length")).where("length <= 720").join(table, ["PULocationID", "DOLocationID", "time_period"])
+    early = F.col("tpep_pickup_datetime") < F.lit(first).cast("timestamp_ntz")
+    plain = rides.where(early).groupBy("PULocationID").agg(F.median("length").alias("plain"))
+    error, naive = rides.where(~early).join(plain, "PULocationID").agg(F.sum(F.abs(F.col("length") - F.col("minutes"))), F.sum(F.abs(F.col("length") - F.col("plain")))).first()
+    assert 0 < error <= 0.6 * naive
+
+
+def test_travel_times_without_known_rides(spark, small_dir):
+    found = travel_times(stages.trips(spark, small_dir), queries.centroids(spark, small_dir), dt.date(2020, 1, 1))
+    assert found.where("minutes > 0 and known_trips = 0").count() == found.count() > 0
+
+
+def test_lines_are_chosen_greedily(spark):
+    rng = random.Random(3)
+    places = {zone: (40.7 + rng.random() * 0.03, -74 + rng.random() * 0.03) for zone in range(1, 31)}
+    cells = [(period, rng.randrange(1, 33), rng.randrange(1, 33), rng.randrange(1, 40)) for period in ("night", "lunch") for _ in range(300)]
+    centroids = spark.createDataFrame([(z, *p) for z, p in places.items()], "LocationID int, latitude double, longitude double")
+    found = shuttle_lines(spark.createDataFrame(cells, "time_period string, PULocationID int, DOLocationID int, count long"), centroids, lines=6).collect()
+
+    def km(a, b):
+        (p, q), (r, s) = (map(math.radians, places[z]) for z in (a, b))
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))
+
+    near = {z: {other for other in places if km(z, other) <= 0.8} for z in places}
+    for period in ("night", "lunch"):
+        left, total, covered = [c[1:] for c in cells if c[0] == period], sum(c[3] for c in cells if c[0] == period), 0
+        for rank in range(1, 7):
+            trips, start, end = min((-sum(n for p, q, n in left if p in near[a] and q in near[b]), a, b) for a in places for b in places if km(a, b) > 1.6)
+            covered -= trips
+            assert (period, rank, start, end, -trips, pytest.approx(covered / total)) in [tuple(r) for r in found]
+            left = [c for c in left if not (c[0] in near[start] and c[1] in near[end])]
+    assert len(found) == 12
