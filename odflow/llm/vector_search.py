@@ -31,7 +31,7 @@ PARTS, SAMPLED_PER_PART = 32, 256
 SPREADS, STEPS, RATE = 40, 150, 0.05
 # A unit of work compares up to about this many vectors and queries.
 TILE_ROWS = 4096
-PAIRS_AT_ONCE = 1 << 18
+QUERIES_AT_ONCE, PAIRS_AT_ONCE = 256, 1 << 16
 
 
 def neighbours(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
@@ -40,7 +40,7 @@ def neighbours(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, count:
     for at in range(0, len(queries), 128):
         product = queries[at:at + 128] @ vectors.T
         product[np.arange(len(product)), own[at:at + 128]] = -np.inf
-        found.append(np.argpartition(-product, count - 1, axis=1)[:, :count])
+        found.append(np.argpartition(-product, count - 1, axis=1)[:, :count].copy())
     return np.concatenate(found)
 
 
@@ -205,7 +205,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, recall
     def compare(table: pa.Table) -> pa.Table:
         sides = {asks.as_py(): (_table(values.values, width), np.array(ids.values))
                  for asks, ids, values in zip(table.column("asks"), table.column("ids"), table.column("values"))}
-        found = nearest_in(*sides[True], *sides[False], count) if len(sides) == 2 else ([], [], [])
+        found = ([], [], [])
+        if len(sides) == 2:
+            asked, asked_ids = sides[True]
+            parts = [nearest_in(asked[at:at + QUERIES_AT_ONCE], asked_ids[at:at + QUERIES_AT_ONCE], *sides[False], count)
+                     for at in range(0, len(asked), QUERIES_AT_ONCE)]
+            found = [np.concatenate(side) for side in zip(*parts)]
         return pa.table([pa.array(side, kind) for side, kind in zip(found, (id_type, id_type, pa.float64()))], ["query_id", "vec_id", "score"])
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
