@@ -130,9 +130,11 @@ def _blocks(dictionary: DataFrame, buckets: int, longest: int) -> DataFrame:
         ends, data, counts = np.frombuffer(ends, np.int64), memoryview(data), memoryview(counts.tobytes())
         edges = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(bucket)]
         pairs = list(zip(edges, edges[1:]))
-        packed = ([zstandard.compress(data[ends[a]:ends[b]], 1) for a, b in pairs], [zstandard.compress(counts[8 * a:8 * b], 1) for a, b in pairs])
-        return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array([lang] * len(pairs)), *(pa.array(side, pa.binary()) for side in packed)],
-                                          ["bucket", "lang", "phrases", "counts"])
+        packed = ([zstandard.compress(data[ends[a]:ends[b]], 1) for a, b in pairs],
+                  [zstandard.compress(counts[8 * a:8 * b], 1) for a, b in pairs])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[edges[:-1]]), pa.array([lang] * len(pairs)), *(pa.array(side, pa.binary()) for side in packed)],
+            ["bucket", "lang", "phrases", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[list, list]] = {}
@@ -206,8 +208,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
               .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")))
     inner = [F.when(F.col("words") >= start + size, F.array_join(F.slice(words, start + 1, size), " "))
              for size in range(2, longest) for start in range(longest - size + 1)]
-    inside = (phrases.where("words > 2").select("lang", F.explode(F.array(*inner)).alias("phrase"), F.col("a").alias("longer"))
-              .groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))) if inner else phrases.select("lang", "phrase", F.col("a").alias("longer")).limit(0)
+    inside = (phrases.where("words > 2").select("lang", F.explode(F.array(F.lit(None), *inner)).alias("phrase"), F.col("a").alias("longer"))
+              .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
     left = (scored.join(inside, ["lang", "phrase"], "left")
             .where(F.col("longer").isNull() | (100 * F.col("longer") < inside_percent * F.col("a"))))
     totals = grams.where("phrase = ''").select("lang", F.col("f").alias("n"))

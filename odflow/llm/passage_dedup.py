@@ -271,7 +271,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id"
              .unionByName(differing.join(often, key).select("doc_id", "start", "windows"))
              .unionByName(differing.join(often, key, "left_anti").join(again.where("not common"), key).select("doc_id", "start", "windows"))
              .select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + window - 1).alias("end")))
-    covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(_partly_repeated(reduce(DataFrame.unionByName, dictionaries), window)).groupBy("doc_id")
+    in_part = _partly_repeated(reduce(DataFrame.unionByName, dictionaries), window)
+    covered = (reduce(DataFrame.unionByName, parted, whole).unionByName(in_part).groupBy("doc_id")
                .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).alias("covered")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -144,8 +144,10 @@ def _search_block(docs: DataFrame, block: list[tuple], kind: DataType, top: int,
     queries = [{vocabulary.setdefault(word, len(vocabulary)) for word in words} for _, words in block]
     postings = stored(_postings(docs, vocabulary, id_col, text_col), "postings")
     n_docs, n_terms = postings.agg(F.count("*"), F.sum("n")).first()
-    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1))) for df in _document_counts(postings, len(vocabulary)).tolist()])
-    items = docs.sparkSession.createDataFrame([(item,) for item, _ in block], StructType([StructField("item_id", kind)])).toArrow()["item_id"].combine_chunks()
+    weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df + 1)))
+                        for df in _document_counts(postings, len(vocabulary)).tolist()])
+    listed = docs.sparkSession.createDataFrame([(item,) for item, _ in block], StructType([StructField("item_id", kind)]))
+    items = listed.toArrow()["item_id"].combine_chunks()
     plan = docs.sparkSession.sparkContext.broadcast((share(queries, len(vocabulary)), weights, items))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
