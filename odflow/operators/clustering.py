@@ -245,8 +245,8 @@ def _settled_on_summary(points: DataFrame, bounds: DataFrame, centres: Centres,
 
     summary = (points.join(F.broadcast(bounds), GROUP)  # one row per group
                .groupBy(GROUP, cell("x"), cell("y"))
-               .agg(F.sum("__w").alias("w"), *(F.coalesce(F.try_divide(F.sum(F.col("__w") * F.col(f"__{at}")), F.sum("__w")), F.avg(f"__{at}")).alias(at)
-                                               for at in ("x", "y")))
+               .agg(F.sum("__w").alias("w"), *(
+                   F.coalesce(F.try_divide(F.sum(F.col("__w") * F.col(f"__{at}")), F.sum("__w")), F.avg(f"__{at}")).alias(at) for at in ("x", "y")))
                .withColumn("__r", F.explode(F.array(*map(F.lit, sorted({r for _, r in centres}))))))
 
     def rounds(table: pa.Table) -> pa.Table:

@@ -24,7 +24,8 @@ def vehicles_in_service(trips: DataFrame, longest_hours: int = 12, years=DEFAULT
     minute by minute, so a busy hour is spread over sixty groups.
     """
     begun, ended = wall_clock_micros("tpep_pickup_datetime"), wall_clock_micros("tpep_dropoff_datetime")
-    rides = clean_trips(trips, years).select(begun.alias("begun"), ended.alias("ended")).where(F.col("ended") - F.col("begun") <= longest_hours * HOUR)
+    rides = (clean_trips(trips, years).select(begun.alias("begun"), ended.alias("ended"))
+             .where(F.col("ended") - F.col("begun") <= longest_hours * HOUR))
     pieces = (rides.withColumn("hour", F.explode(F.sequence(F.floor(F.col("begun") / HOUR), F.floor((F.col("ended") - 1) / HOUR))))
               .withColumn("start", F.col("hour") * HOUR).withColumn("end", F.col("start") + HOUR))
     hours = pieces.groupBy("hour").agg(
@@ -32,12 +33,14 @@ def vehicles_in_service(trips: DataFrame, longest_hours: int = 12, years=DEFAULT
         (F.sum(F.least("ended", "end") - F.greatest("begun", "start")) / HOUR).alias("busy_hours"))
     change = F.explode(F.array(F.struct(F.when(F.col("begun") >= F.col("start"), F.col("begun")).alias("at"), F.lit(1).alias("by")),
                                F.struct(F.when(F.col("ended") < F.col("end"), F.col("ended")).alias("at"), F.lit(-1).alias("by"))))
-    changes = pieces.select("hour", change.alias("change")).where("change.at is not null").groupBy("hour", "change.at").agg(F.sum("change.by").alias("by"))
+    changes = (pieces.select("hour", change.alias("change")).where("change.at is not null")
+               .groupBy("hour", "change.at").agg(F.sum("change.by").alias("by")))
     minute = ["hour", F.floor(F.col("at") / MINUTE)]
     minutes = (changes.withColumn("underway", F.sum("by").over(Window.partitionBy(*minute).orderBy("at")))
                .groupBy("hour", minute[1].alias("minute")).agg(F.sum("by").alias("by"), F.max("underway").alias("most")))
     earlier = Window.partitionBy("hour").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    peaks = minutes.withColumn("most", F.col("most") + F.coalesce(F.sum("by").over(earlier), F.lit(0))).groupBy("hour").agg(F.max("most").alias("most"))
+    peaks = (minutes.withColumn("most", F.col("most") + F.coalesce(F.sum("by").over(earlier), F.lit(0)))
+             .groupBy("hour").agg(F.max("most").alias("most")))
     return hours.join(peaks, "hour", "left").select(
         F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, cast(hour as int), 0, 0)").alias("hour_start"), "started",
         (F.col("carried") + F.greatest(F.coalesce("most", F.lit(0)), F.lit(0))).alias("peak"), "busy_hours")
@@ -67,4 +70,5 @@ def unusual_days(cube: DataFrame, weeks: int = 4, threshold: float = 4) -> DataF
     middle = (F.get("ordered", F.floor((F.col("n") - 1) / 2).cast("int")) + F.get("ordered", F.floor(F.col("n") / 2).cast("int"))) / 2
     return (known.select("PULocationID", "trip_date", "trips", F.when(F.col("n") > 0, middle).alias("expected"))
             .where((F.col("trips") > 0) | (F.col("expected") > 0))
-            .withColumn("is_unusual", F.coalesce(F.abs(F.col("trips") - F.col("expected")) > threshold * F.sqrt(F.greatest("expected", F.lit(1.0))), F.lit(False))))
+            .withColumn("is_unusual", F.coalesce(
+                F.abs(F.col("trips") - F.col("expected")) > threshold * F.sqrt(F.greatest("expected", F.lit(1.0))), F.lit(False))))

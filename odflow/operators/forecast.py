@@ -24,7 +24,8 @@ def demand_forecast(cube: DataFrame, first_day: dt.date, days: int = 28, weeks:
     """
     start = F.lit(first_day)
     past = cube.where(F.col("trip_date") < start)
-    known = past.agg(F.datediff(start, F.min("trip_date")).alias("days")).select(F.greatest(F.least(F.col("days") / 7, F.lit(float(weeks))), F.lit(1.0)).alias("weeks"))
+    known = (past.agg((F.datediff(start, F.min("trip_date")) / 7).alias("weeks"))
+             .select(F.greatest(F.least("weeks", F.lit(float(weeks))), F.lit(1.0)).alias("weeks")))
     recent = past.where(F.col("trip_date") >= F.date_sub(start, 7 * weeks))
     key, hour = ["PULocationID", "weekday", "pickup_hour"], ["PULocationID", "pickup_hour"]
     same_day = recent.groupBy("PULocationID", weekday_index("trip_date").alias("weekday"), "pickup_hour").agg(F.sum("count").alias("same_day"))
