@@ -1,9 +1,9 @@
 """Licence texts found by their rarest words and those words' positions.
 
-Each licence text is indexed by where its rarest words stand in it.  In a file,
-every such word votes for the place where the text would start; where two
-agree, the text's mandatory phrase is verified word by word, and the rest tells
-how much of the licence is there.
+Each licence text is indexed by where the rarest words of its mandatory phrase
+stand in it.  In a file, every such word votes for the place where the text
+would start; where two agree, the phrase is verified word by word, and the rest
+tells how much of the licence is there.
 """
 
 from __future__ import annotations
@@ -55,8 +55,6 @@ TEXTS = tuple(Notice(label, " ".join(re.findall("[a-z0-9]+", (Path(__file__).par
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
 ))
-# Words of a text that vote for its place, the rarest in the files first.
-VOTING_WORDS = 6
 
 
 def words_of(text: Column) -> Column:
@@ -78,9 +76,11 @@ def rarity(files: DataFrame, notices: tuple[Notice, ...] = PHRASES + NOTICES + T
 
 
 def _voting(notice: Notice, idf: dict[str, float]) -> list[int]:
-    """Where the rarest words of a text stand in it; repeated words come last."""
-    words = notice.text.split()
-    return sorted(range(len(words)), key=lambda i: (words.index(words[i]) < i, -idf[words[i]], i))[:VOTING_WORDS]
+    """Where the two rarest words of the required phrase stand in the text."""
+    words, required = notice.text.split(), notice.required.split()
+    shift = next(i for i in range(len(words)) if words[i:i + len(required)] == required)
+    rarest = sorted(dict.fromkeys(required), key=lambda word: -idf[word])[:2]
+    return [shift + required.index(word) for word in rarest]
 
 
 def _starts(notice: Notice, idf: dict[str, float]) -> Column:
