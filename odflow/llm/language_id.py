@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from odflow.llm.tables import texts
+from odflow.session import broadcast_checked
 
 WORDS = re.compile(r"[^\W\d_]+").findall
 LONGEST_GRAM = 5
@@ -106,7 +107,7 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", i
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col).cast("string"), F.lit("language")).alias("draw"))
     shares = rows.groupBy("lang").agg((F.lit(max_texts << 20) / F.count("*")).alias("share"))
-    drawn = rows.join(shares, "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share"))
+    drawn = rows.join(broadcast_checked(shares), "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = defaultdict(Counter)
