@@ -30,6 +30,20 @@ def test_bytes_pairs_agree_with_the_library_and_round_trip(documents, tokenizers
         assert bytes(found[i].decoded) == (text or "").encode()
 
 
+def test_words_are_merged_together_not_one_by_one(tokenizers_dir, monkeypatch):
+    """Made-up words of 1 to 80 bytes; only those over the short size may take the way of single pieces."""
+    with open(os.path.join(tokenizers_dir, "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = byte_bpe.parse_ranks(f.read())
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng, pairs, single = random.Random(5), byte_bpe.BytePairs(ranks), []
+    whole = byte_bpe.BytePairs.encode
+    monkeypatch.setattr(byte_bpe.BytePairs, "encode", lambda self, piece: single.append(len(piece)) or whole(self, piece))
+    words = ["".join(rng.choices("abcdeéstñи", k=rng.randint(1, 40))) for _ in range(3000)] + ["a" * 80, ""]
+    found = pairs.encode_all([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in found] == [library.encode_ordinary(word) for word in words]
+    assert single[0] > byte_bpe.SHORT and len(single) < 1000
+
+
 def test_pieces_hold_the_tokenizers_ids(documents, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
