@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from odflow.llm import embedding_dedup, exact_dedup, near_dedup, passage_dedup
-from odflow.llm.tables import connected_components
+from odflow.llm.tables import BYTES_AT_ONCE, connected_components, in_slices
 
 
 def words(seed, n):
@@ -137,6 +138,21 @@ def test_a_very_common_passage_is_sorted_in_small_parts(documents, monkeypatch):
     check_passages(passage_dedup.remove_repeats(documents(texts), carry=["kept"]), texts)
 
 
+def test_sorts_of_small_triggers_stay_within_their_size():
+    rows = [(trigger, 1, trigger, 0, b"x" * 400) for trigger in range(50) for _ in range(trigger % 4 + 1)]
+    held = list(passage_dedup.sorted_together(iter(rows), 2_000))
+    assert [row for part in held for row in part] == rows
+    assert max(sum(len(row[4]) for row in part) for part in held) <= 2_000
+    assert all(a[-1][0] != b[0][0] for a, b in zip(held, held[1:]))
+
+
+def test_workers_take_large_batches_in_slices():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(["ab " * 2000] * 3000)], ["doc_id", "text"])
+    parts = list(in_slices([batch, batch]))
+    assert max(len("".join(part.column(1).to_pylist())) for part in parts) <= BYTES_AT_ONCE + 6000
+    assert [i for part in parts for i in part.column(0).to_pylist()] == [*range(3000)] * 2
+
+
 @pytest.mark.parametrize("tile_rows", [2048, 20])
 def test_similar_vectors_match_all_pairs(spark, tile_rows):
     rng = np.random.default_rng(1)
