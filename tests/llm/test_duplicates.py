@@ -124,6 +124,15 @@ def test_repeated_passages_match_every_window(documents):
     check_passages(passage_dedup.remove_repeats(documents(texts), carry=["kept"]), texts)
 
 
+def test_a_line_repeated_over_and_over_is_one_entry_of_the_parse(documents):
+    """Made-up texts that hold one line, or one letter, many times in a row."""
+    assert len(passage_dedup.parse(b"Same line.\n" * 5_000)[0]) <= 3
+    assert len(passage_dedup.parse(b"-" * 50_000)[0]) <= 3
+    texts = [(i, " ".join(words(i, 30 + i)) + " Same line." * (20 + 9 * i) + " ".join(words(70 + i // 2, 80))) for i in range(12)]
+    texts += [(20, "-" * 900), (21, "=" * 401), (22, "=+" * 200), (23, "x" + "-" * 400), (24, " ".join(words(99, 80)) + "ab cd " * 90)]
+    check_passages(passage_dedup.remove_repeats(documents(texts), carry=["kept"]), texts)
+
+
 def test_a_very_common_passage_is_sorted_in_small_parts(documents, monkeypatch):
     whole_sort = passage_dedup.repeated_windows
 
